@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderly.functions.events import epoch_ms_floor, event_time, normalise_key, reject_reason
 from orderly.operators.keyed_scan import running_values, with_bucket
-from orderly.plans.common import GAP_MS, valid_msg_events
+from orderly.plans.common import GAP_MS, VALID_EVENTS_CTE, ts_sql, valid_msg_events
 from orderly.sources.tables import read_msg_events
 
 MSG_COLUMNS = ["msg_id", "msg_key", "value", "event_timestamp", "is_last_msg", "ingest_ts",
@@ -44,11 +44,15 @@ def first_copies(df: DataFrame) -> DataFrame:
     """One row per msg_id: its earliest-landed copy, plus ``n_copies``.
 
     Copies of one message are few, so grouping by msg_id is balanced; ``min_by`` is
-    combined map-side before the shuffle.
+    combined map-side before the shuffle. Copies landed at the same instant are
+    told apart by event time, value, marker flag, key and headers, so the choice is stable.
     """
     cols = [c for c in MSG_COLUMNS if c != "msg_id"]
+    first = F.struct(F.col("ingest_ts"), F.col("event_timestamp"), F.col("value"),
+                     F.coalesce(F.col("is_last_msg").cast("int"), F.lit(-1)), F.col("msg_key"),
+                     F.col("headers"))
     g = df.groupBy("msg_id").agg(
-        F.min_by(F.struct(*cols), F.col("ingest_ts")).alias("_first"),
+        F.min_by(F.struct(*cols), first).alias("_first"),
         F.count(F.lit(1)).alias("n_copies"))
     return g.select("msg_id", *[F.col(f"_first.{c}").alias(c) for c in cols], "n_copies")
 
@@ -208,3 +212,71 @@ def late_rows_for_delay(spark: SparkSession, base_dir: str,
         F.coalesce(F.col(f"_g{d}"), F.lit(0)).cast("long").alias("n_late_gap"))
         for d in delays_s]))
     return r.select(per_delay.alias("_r")).select("_r.*")
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``orderly.plans.common``.
+ASSIGN_EVENT_TIME_SQL = f"""SELECT *, {ts_sql('event_timestamp')} AS event_time
+FROM msg_events"""
+
+KEY_BY_SQL = """SELECT msg_key AS key,
+       {'msg_id': msg_id, 'msg_key': msg_key, 'value': value, 'event_timestamp': event_timestamp,
+        'is_last_msg': is_last_msg, 'ingest_ts': ingest_ts, 'headers': headers} AS event
+FROM msg_events"""
+
+VALIDATE_EVENTS_SQL = """SELECT msg_id, msg_key, event_timestamp, ingest_ts,
+       CASE WHEN msg_key IS NULL OR msg_key = '' THEN 'no_key'
+            WHEN event_timestamp IS NULL OR event_timestamp <= 0 THEN 'no_time'
+            ELSE 'future_time' END AS reason
+FROM msg_events
+WHERE msg_key IS NULL OR msg_key = '' OR event_timestamp IS NULL OR event_timestamp <= 0
+   OR event_timestamp > floor(epoch_us(ingest_ts) / 1000)"""
+
+DROP_REDELIVERIES_SQL = """SELECT * EXCLUDE (rn, n), n AS n_copies FROM (
+  SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY ingest_ts, event_timestamp NULLS FIRST,
+           value, is_last_msg NULLS FIRST, msg_key NULLS FIRST, headers NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY msg_id) AS n
+  FROM msg_events) WHERE rn = 1"""
+
+REDELIVERY_REPORT_SQL = """WITH d AS (
+  SELECT msg_key, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM msg_events) GROUP BY msg_key)
+SELECT e.msg_key, count(*) AS n_rows, count(DISTINCT msg_id) AS n_messages,
+       count(*) - count(DISTINCT msg_id) AS n_extra_copies,
+       count(*) - any_value(d.distinct_rows) AS n_exact_repeats
+FROM msg_events e JOIN d ON e.msg_key IS NOT DISTINCT FROM d.msg_key
+GROUP BY e.msg_key"""
+
+LARGEST_KEYS_SQL = f"""WITH {VALID_EVENTS_CTE},
+k AS (SELECT msg_key, count(*) AS n_rows FROM v GROUP BY msg_key)
+SELECT CAST(row_number() OVER (ORDER BY n_rows DESC, msg_key) AS INTEGER) AS rank, msg_key,
+       n_rows, n_rows / (SELECT sum(n_rows) FROM k) AS share
+FROM k ORDER BY n_rows DESC, msg_key LIMIT 20"""
+
+ARRIVAL_DISORDER_SQL = f"""WITH {VALID_EVENTS_CTE},
+p AS (SELECT msg_key, event_timestamp, lag(event_timestamp) OVER (
+        PARTITION BY msg_key ORDER BY ingest_ts, msg_id, event_timestamp) AS prev
+      FROM v)
+SELECT msg_key, count(*) AS n_rows,
+       CAST(sum(CASE WHEN prev > event_timestamp THEN 1 ELSE 0 END) AS BIGINT) AS n_reversed,
+       CASE WHEN count(*) > 1 THEN sum(CASE WHEN prev > event_timestamp THEN 1 ELSE 0 END)
+                                   / (count(*) - 1) END AS reversed_fraction
+FROM p GROUP BY msg_key"""
+
+MAX_LATENESS_SQL = f"""WITH {VALID_EVENTS_CTE},
+p AS (SELECT msg_key, greatest(coalesce(max(event_timestamp) OVER (
+        PARTITION BY msg_key ORDER BY ingest_ts, msg_id, event_timestamp
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - event_timestamp, 0), 0) AS late
+      FROM v)
+SELECT msg_key, count(*) AS n_rows, CAST(sum(CASE WHEN late > 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_late,
+       max(late) AS max_lateness_ms
+FROM p GROUP BY msg_key"""
+
+LATE_ROWS_FOR_DELAY_SQL = f"""WITH {VALID_EVENTS_CTE},
+w AS (SELECT event_timestamp, max(event_timestamp) OVER (
+        ORDER BY epoch_us(ingest_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m
+      FROM v),
+d AS (SELECT unnest([0, 60, 600, 3600, 21600, 172800]) AS delay_seconds)
+SELECT CAST(delay_seconds AS BIGINT) AS delay_seconds, count(*) AS n_rows,
+       CAST(sum(CASE WHEN event_timestamp <= m - delay_seconds * 1000 THEN 1 ELSE 0 END) AS BIGINT) AS n_late,
+       CAST(sum(CASE WHEN event_timestamp + 30000 <= m - delay_seconds * 1000 THEN 1 ELSE 0 END) AS BIGINT)
+         AS n_late_gap
+FROM w, d GROUP BY delay_seconds"""

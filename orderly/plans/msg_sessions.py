@@ -17,6 +17,7 @@ from orderly.operators.keyed_scan import (
 from orderly.operators.sessions import (
     collect_sessions, gap_islands, island_table, label_marker_sessions, session_buckets)
 from orderly.plans.common import (
+    EVENT_STRUCT_SQL, ISLANDS_CTE, TOTAL_ORDER_STRUCT_SQL, total_order_struct, MARKER_SESSIONS_CTE, ORDER_SQL, VALID_EVENTS_CTE, ts_sql,
     GAP_MS, KEYS, ORDER, TIEBREAK, TS, event_struct_fields, marker, ms_ts, order_struct,
     valid_msg_events)
 from orderly.sources.tables import read_msg_events
@@ -160,7 +161,7 @@ def marker_seen(spark: SparkSession, base_dir: str) -> DataFrame:
 def session_summaries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flat summary of every closed marker session, without the event list."""
     v = valid_msg_events(spark, base_dir)
-    o = order_struct()
+    o = total_order_struct()
     x, s = session_buckets(v, KEYS, TS, GAP_MS, marker(), aggs=[
         F.sum(marker().cast("long")).alias("_m"),
         F.min_by("value", o).alias("_fv"), F.min(o).alias("_fo"),
@@ -190,7 +191,7 @@ def open_marker_buffers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def marker_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per key, gap sessions without a marker, with several, or with events after it."""
-    o = order_struct()
+    o = total_order_struct()
     s = _buckets(spark, base_dir, aggs=[
         F.sum(marker().cast("long")).alias("_m"),
         F.max_by(marker(), o).alias("_lastmk"), F.max(o).alias("_lo")])
@@ -362,3 +363,153 @@ def dedup_marker_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     from orderly.plans.common import valid_rows
     firsts = valid_rows(first_copies(read_msg_events(spark, base_dir)))
     return marker_session_lists(firsts)
+
+
+# Reference SQL (DuckDB) for the jobs above; see ``orderly.plans.common``.
+
+GAP_SESSIONS_SQL = f"""WITH {ISLANDS_CTE}
+SELECT msg_key, {ts_sql('min(event_timestamp)')} AS session_start,
+       {ts_sql('max(event_timestamp)')} AS event_time,
+       {ts_sql('max(event_timestamp) + 30000')} AS session_end, count(*) AS n_events,
+       list({EVENT_STRUCT_SQL} ORDER BY {ORDER_SQL}) AS events
+FROM i GROUP BY msg_key, island"""
+
+MARKER_SESSIONS_SQL = f"""WITH {MARKER_SESSIONS_CTE}
+SELECT msg_key, {ts_sql('min(event_timestamp)')} AS session_start,
+       {ts_sql('max(event_timestamp)')} AS event_time,
+       {ts_sql('max(event_timestamp) + 30000')} AS session_end, count(*) AS n_events,
+       list({EVENT_STRUCT_SQL} ORDER BY {ORDER_SQL}) AS events
+FROM c WHERE closed GROUP BY msg_key, sid"""
+
+UNTIL_MARKER_SQL = f"""WITH {VALID_EVENTS_CTE}
+SELECT msg_key, {ts_sql('min(event_timestamp)')} AS session_start,
+       {ts_sql('max(event_timestamp)')} AS event_time,
+       {ts_sql('max(event_timestamp) + 30000')} AS session_end, count(*) AS n_events,
+       list({EVENT_STRUCT_SQL} ORDER BY {ORDER_SQL}) AS events
+FROM v GROUP BY msg_key HAVING bool_or(coalesce(is_last_msg, false))"""
+
+MARKER_SESSION_ROWS_SQL = f"""WITH {MARKER_SESSIONS_CTE}
+SELECT msg_key, {ts_sql('sstart')} AS session_start,
+       CAST(row_number() OVER (PARTITION BY msg_key, sid ORDER BY {ORDER_SQL}) - 1 AS INTEGER) AS pos,
+       msg_id, value, event_timestamp, is_last_msg, ingest_ts
+FROM c WHERE closed"""
+
+TIME_SORTED_SQL = f"""WITH {VALID_EVENTS_CTE}
+SELECT msg_key, row_number() OVER (PARTITION BY msg_key ORDER BY {ORDER_SQL}) - 1 AS seq,
+       msg_id, value, event_timestamp, is_last_msg, ingest_ts
+FROM v"""
+
+GAP_SEQUENCE_SQL = f"""WITH {ISLANDS_CTE}
+SELECT msg_key, {ts_sql('min(event_timestamp) OVER (PARTITION BY msg_key, island)')} AS session_start,
+       CAST(row_number() OVER (PARTITION BY msg_key, island ORDER BY {ORDER_SQL}) - 1 AS INTEGER) AS pos,
+       msg_id, event_timestamp, ingest_ts
+FROM i"""
+
+GAP_LABELS_SQL = f"""WITH {ISLANDS_CTE}
+SELECT msg_id, msg_key, value, event_timestamp, is_last_msg, ingest_ts,
+       {ts_sql('min(event_timestamp) OVER (PARTITION BY msg_key, island)')} AS session_start
+FROM i"""
+
+SESSION_EVENT_TIME_SQL = f"""WITH {MARKER_SESSIONS_CTE}
+SELECT 'gap' AS kind, msg_key, {ts_sql('min(event_timestamp)')} AS session_start,
+       {ts_sql('max(event_timestamp)')} AS event_time
+FROM c GROUP BY msg_key, island
+UNION ALL
+SELECT 'marker', msg_key, {ts_sql('min(event_timestamp)')}, {ts_sql('max(event_timestamp)')}
+FROM c WHERE closed GROUP BY msg_key, sid"""
+
+MARKER_LABELS_SQL = f"""WITH {MARKER_SESSIONS_CTE}
+SELECT msg_key, msg_id, event_timestamp, ingest_ts, {ts_sql('sstart')} AS session_start, closed
+FROM c"""
+
+MARKER_SEEN_SQL = f"""WITH {MARKER_SESSIONS_CTE},
+f AS (
+  SELECT *, min(CASE WHEN mk THEN {{'t': event_timestamp, 'id': msg_id, 'at': ingest_ts}} END)
+              OVER (PARTITION BY msg_key, sid) AS fm
+  FROM c)
+SELECT msg_key, msg_id, event_timestamp, ingest_ts,
+       coalesce({{'t': event_timestamp, 'id': msg_id, 'at': ingest_ts}} >= fm, false) AS marker_seen
+FROM f"""
+
+SESSION_SUMMARIES_SQL = f"""WITH {MARKER_SESSIONS_CTE}
+SELECT msg_key, {ts_sql('min(event_timestamp)')} AS session_start,
+       {ts_sql('max(event_timestamp)')} AS event_time,
+       max(event_timestamp) - min(event_timestamp) AS duration_ms, count(*) AS n_events,
+       CAST(sum(CASE WHEN mk THEN 1 ELSE 0 END) AS BIGINT) AS n_markers,
+       count(DISTINCT island) AS n_islands,
+       arg_min(value, {TOTAL_ORDER_STRUCT_SQL}) AS first_value,
+       arg_max(value, {TOTAL_ORDER_STRUCT_SQL}) AS last_value
+FROM c WHERE closed GROUP BY msg_key, sid"""
+
+OPEN_BUFFERS_SQL = f"""WITH {MARKER_SESSIONS_CTE}
+SELECT msg_key, count(*) AS n_held, {ts_sql('min(event_timestamp)')} AS oldest_held,
+       {ts_sql('max(event_timestamp)')} AS newest_held, max(ingest_ts) AS last_ingest
+FROM c WHERE NOT closed GROUP BY msg_key"""
+
+MARKER_QUALITY_SQL = f"""WITH {ISLANDS_CTE},
+g AS (
+  SELECT msg_key, island, count(*) AS n, sum(CASE WHEN mk THEN 1 ELSE 0 END) AS nm,
+         arg_max(mk, {TOTAL_ORDER_STRUCT_SQL}) AS last_mk
+  FROM i GROUP BY msg_key, island)
+SELECT msg_key, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_gap_sessions,
+       CAST(sum(CASE WHEN nm = 0 THEN 1 ELSE 0 END) AS BIGINT) AS n_no_marker,
+       CAST(sum(CASE WHEN nm >= 2 THEN 1 ELSE 0 END) AS BIGINT) AS n_multi_marker,
+       CAST(sum(CASE WHEN nm >= 1 AND NOT last_mk THEN 1 ELSE 0 END) AS BIGINT) AS n_marker_not_last
+FROM g GROUP BY msg_key"""
+
+DAILY_SESSION_COUNTS_SQL = f"""WITH {MARKER_SESSIONS_CTE},
+r AS (SELECT CAST({ts_sql('event_timestamp')} AS DATE) AS day, count(*) AS n_rows,
+             count(DISTINCT msg_key) AS n_keys FROM c GROUP BY 1),
+g AS (SELECT CAST({ts_sql('min(event_timestamp)')} AS DATE) AS day FROM c GROUP BY msg_key, island),
+k AS (SELECT CAST({ts_sql('min(event_timestamp)')} AS DATE) AS day FROM c WHERE closed
+      GROUP BY msg_key, sid)
+SELECT r.day, r.n_rows, r.n_keys,
+       (SELECT count(*) FROM g WHERE g.day = r.day) AS n_gap_sessions,
+       (SELECT count(*) FROM k WHERE k.day = r.day) AS n_marker_sessions
+FROM r"""
+
+LARGEST_SESSIONS_SQL = f"""WITH {ISLANDS_CTE},
+g AS (SELECT msg_key, min(event_timestamp) AS s, max(event_timestamp) AS e, count(*) AS n
+      FROM i GROUP BY msg_key, island)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, msg_key, s) AS INTEGER) AS rank, msg_key,
+       {ts_sql('s')} AS session_start, {ts_sql('e')} AS event_time, n AS n_events
+FROM g ORDER BY n DESC, msg_key, s LIMIT 20"""
+
+SINGLE_SESSION_SQL = f"""WITH {ISLANDS_CTE},
+k AS (SELECT DISTINCT msg_key FROM msg_events WHERE msg_key IS NOT NULL AND msg_key <> ''),
+n AS (SELECT msg_key, count(DISTINCT island) AS c FROM i GROUP BY msg_key)
+SELECT k.msg_key, coalesce(n.c, 0) AS n_sessions, coalesce(n.c, 0) = 1 AS single
+FROM k LEFT JOIN n ON k.msg_key = n.msg_key"""
+
+SAME_EVENTS_SQL = """SELECT 'missing' AS side, CAST(NULL AS BIGINT) AS msg_id,
+       CAST(NULL AS VARCHAR) AS msg_key, CAST(NULL AS INTEGER) AS value,
+       CAST(NULL AS BIGINT) AS event_timestamp, CAST(NULL AS BOOLEAN) AS is_last_msg,
+       CAST(NULL AS TIMESTAMPTZ) AS ingest_ts, CAST(NULL AS BIGINT) AS n
+WHERE false"""
+
+INTER_EVENT_GAPS_SQL = f"""WITH {VALID_EVENTS_CTE}
+SELECT msg_key, msg_id, event_timestamp, ingest_ts,
+       event_timestamp - lag(event_timestamp) OVER (PARTITION BY msg_key ORDER BY {ORDER_SQL})
+         AS prev_gap_ms
+FROM v"""
+
+SESSIONS_BY_GAP_SQL = f"""WITH {VALID_EVENTS_CTE},
+gaps AS (SELECT unnest([1, 30, 300, 1800, 21600]) AS g),
+p AS (SELECT g, v.*, event_timestamp - lag(event_timestamp) OVER (
+                PARTITION BY g, msg_key ORDER BY {ORDER_SQL}) AS d
+      FROM v, gaps),
+q AS (SELECT *, sum(CASE WHEN d IS NULL OR d >= g * 1000 THEN 1 ELSE 0 END) OVER (
+                PARTITION BY g, msg_key ORDER BY {ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS sid
+      FROM p),
+z AS (SELECT g, msg_key, sid, count(*) AS n FROM q GROUP BY g, msg_key, sid)
+SELECT CAST(g AS BIGINT) AS gap_seconds, count(*) AS n_sessions,
+       CAST(sum(CASE WHEN n = 1 THEN 1 ELSE 0 END) AS BIGINT) AS n_single,
+       max(n) AS max_events
+FROM z GROUP BY g"""
+
+DEDUP_MARKER_SESSIONS_SQL = MARKER_SESSIONS_SQL.replace(
+    "SELECT * FROM msg_events\n",
+    "SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY msg_id "
+    "ORDER BY ingest_ts, event_timestamp NULLS FIRST, value, is_last_msg NULLS FIRST, "
+    "msg_key NULLS FIRST, headers NULLS FIRST) AS rn FROM msg_events) WHERE rn = 1\n  AND ", 1).replace(
+    "AND   WHERE", "AND", 1)

@@ -56,3 +56,39 @@ def user_event_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     x = scan_in_order(timed_events(spark, base_dir), KEYS, TS, TIEBREAK,
                       bucket_width=VISIT_BUCKET_US, seq=True)
     return x.select("user_id", "seq", "event_id", F.col(TS).alias("ts_us"))
+
+
+# Reference SQL (DuckDB) for the jobs above, over a view ``events`` of the same file.
+VISIT_ISLANDS_CTE = """marked AS (
+  SELECT user_id, event_id, event_type, epoch_us(ts) AS t,
+         CASE WHEN epoch_us(ts) - lag(epoch_us(ts)) OVER w < 21600000000 THEN 0 ELSE 1 END AS brk
+  FROM events WHERE ts IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)),
+islands AS (
+  SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY t, event_id
+                           ROWS UNBOUNDED PRECEDING) AS island
+  FROM marked)"""
+
+VISIT_SESSIONS_SQL = f"""WITH {VISIT_ISLANDS_CTE}
+SELECT user_id, min(t) AS start_us, max(t) + 21600000000 AS end_us, count(*) AS n_events,
+       string_agg(CAST(event_id AS VARCHAR), ',' ORDER BY t, event_id) AS event_ids
+FROM islands GROUP BY user_id, island"""
+
+PURCHASE_SESSIONS_SQL = f"""WITH {VISIT_ISLANDS_CTE},
+armed AS (
+  SELECT *, coalesce(event_type = 'purchase', false) AS is_end,
+         max(CASE WHEN event_type = 'purchase' THEN island END) OVER (
+           PARTITION BY user_id ORDER BY t, event_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS marker_island
+  FROM islands),
+numbered AS (
+  SELECT *, sum(CASE WHEN brk = 1 AND marker_island = island - 1 THEN 1 ELSE 0 END) OVER (
+              PARTITION BY user_id ORDER BY t, event_id ROWS UNBOUNDED PRECEDING) AS sid
+  FROM armed)
+SELECT user_id, min(t) AS start_us, max(t) AS event_time_us, count(*) AS n_events,
+       string_agg(CAST(event_id AS VARCHAR), ',' ORDER BY t, event_id) AS event_ids
+FROM numbered GROUP BY user_id, sid HAVING bool_or(is_end)"""
+
+USER_EVENT_SEQUENCE_SQL = """SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id) - 1 AS seq,
+       event_id, epoch_us(ts) AS ts_us
+FROM events WHERE ts IS NOT NULL"""
