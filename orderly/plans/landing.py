@@ -280,3 +280,9 @@ SELECT CAST(delay_seconds AS BIGINT) AS delay_seconds, count(*) AS n_rows,
        CAST(sum(CASE WHEN event_timestamp + 30000 <= m - delay_seconds * 1000 THEN 1 ELSE 0 END) AS BIGINT)
          AS n_late_gap
 FROM w, d GROUP BY delay_seconds"""
+
+KEY_VARIANTS_SQL = """WITH k AS (
+  SELECT msg_key, lower(regexp_replace(msg_key, '^\\s+|\\s+$', '', 'g')) AS norm_key, count(*) AS n
+  FROM msg_events WHERE msg_key IS NOT NULL GROUP BY msg_key)
+SELECT norm_key, list_sort(list(msg_key)) AS variants, sum(n) AS n_rows
+FROM k GROUP BY norm_key HAVING count(*) >= 2"""

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from orderly.plans import landing, msg_sessions, visits
+from orderly.plans import batches, landing, msg_sessions, raw, visits
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -44,6 +44,14 @@ CASES = [
     (landing.arrival_disorder, landing.ARRIVAL_DISORDER_SQL),
     (landing.max_lateness, landing.MAX_LATENESS_SQL),
     (landing.late_rows_for_delay, landing.LATE_ROWS_FOR_DELAY_SQL),
+    (landing.key_variants, landing.KEY_VARIANTS_SQL),
+    (batches.flatten_event_batches, batches.FLATTEN_EVENT_BATCHES_SQL),
+    (batches.is_sorted, batches.IS_SORTED_SQL),
+    (batches.sort_events, batches.SORT_EVENTS_SQL),
+    (batches.batch_order_report, batches.BATCH_ORDER_REPORT_SQL),
+    (batches.duplicate_uploads, batches.DUPLICATE_UPLOADS_SQL),
+    (batches.batch_upload_sessions, batches.BATCH_UPLOAD_SESSIONS_SQL),
+    (raw.duplicate_deliveries, raw.DUPLICATE_DELIVERIES_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
