@@ -21,10 +21,10 @@ whole-stage code generation; no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderly.functions.events import col, not_after
+from orderly.functions.events import not_after
 
 MALFORMED = "malformed"
 BAD_FIELD = "bad_field"
@@ -64,46 +64,46 @@ def _integer(field: Column, kind: Column) -> Column:
     return F.when(is_int, as_number).when(is_digits, as_text.try_cast("decimal(38,0)"))
 
 
-def parse_event_body(body: str | Column = "body",
-                     received: str | Column = "received_ts") -> Column:
-    """Struct ``(msg_key, value, event_timestamp, is_last_msg, reason)`` of a body.
+def parse_event_bodies(df: DataFrame, body: str = "body",
+                       received: str = "received_ts") -> DataFrame:
+    """Add the parsed fields ``msg_key``, ``value``, ``event_timestamp``,
+    ``is_last_msg`` and ``reason`` (null for an accepted body) to ``df``.
 
-    ``reason`` is null for an accepted body; the typed fields are only meaningful
-    then.
+    The work is staged in three projections so that each body is parsed once and
+    each field is extracted once, however often the rules look at it.
     """
-    b = col(body)
-    keys = F.json_object_keys(b)
-    v = F.try_parse_json(b)
-    counts = {f: _occurrences(keys, n) for f, n in FIELD_NAMES.items()}
-    repeated = F.greatest(*counts.values()) > 1
-    malformed = b.isNull() | keys.isNull() | (v.isNull() & ~repeated)
-
-    fields = {f: _field(v, n) for f, n in FIELD_NAMES.items()}
-    kinds = {f: F.schema_of_variant(fields[f]) for f in FIELD_NAMES}
-    present = {f: counts[f] >= 1 for f in FIELD_NAMES}
-    absent_or_null = {f: ~present[f] | (kinds[f] == "VOID") for f in FIELD_NAMES}
-
-    key = F.try_variant_get(fields["key"], "$", "string")
-    key_bad = present["key"] & ~kinds["key"].isin("STRING", "VOID")
-
-    value_num = _integer(fields["value"], kinds["value"])
+    stage = df.withColumn("_keys", F.json_object_keys(F.col(body))).withColumn(
+        "_v", F.try_parse_json(F.col(body)))
+    stage = stage.select("*", *[
+        _occurrences(F.col("_keys"), n).alias(f"_c_{f}") for f, n in FIELD_NAMES.items()], *[
+        _field(F.col("_v"), n).alias(f"_f_{f}") for f, n in FIELD_NAMES.items()])
+    stage = stage.select("*", *[F.schema_of_variant(F.col(f"_f_{f}")).alias(f"_k_{f}")
+                                for f in FIELD_NAMES])
+    stage = stage.select(
+        "*", _integer(F.col("_f_value"), F.col("_k_value")).alias("_n_value"),
+        _integer(F.col("_f_time"), F.col("_k_time")).alias("_n_time"),
+        F.try_variant_get(F.col("_f_key"), "$", "string").alias("_key"))
+    count, kind = (lambda f: F.col(f"_c_{f}")), (lambda f: F.col(f"_k_{f}"))
+    present = {f: count(f) >= 1 for f in FIELD_NAMES}
+    absent_or_null = {f: ~present[f] | (kind(f) == "VOID") for f in FIELD_NAMES}
+    repeated = F.greatest(*[count(f) for f in FIELD_NAMES]) > 1
+    malformed = F.col(body).isNull() | F.col("_keys").isNull() | (F.col("_v").isNull() & ~repeated)
+    key_bad = present["key"] & ~kind("key").isin("STRING", "VOID")
+    value_num, time_num = F.col("_n_value"), F.col("_n_time")
     value_bad = present["value"] & (value_num.isNull() | ~value_num.between(INT_MIN, INT_MAX))
-
-    time_num = _integer(fields["time"], kinds["time"])
-    time_bad = (~absent_or_null["time"]
-                & (time_num.isNull() | ~time_num.between(LONG_MIN, LONG_MAX)))
-
-    marker_bad = ~absent_or_null["marker"] & (kinds["marker"] != "BOOLEAN")
-
+    time_bad = ~absent_or_null["time"] & (time_num.isNull()
+                                          | ~time_num.between(LONG_MIN, LONG_MAX))
+    marker_bad = ~absent_or_null["marker"] & (kind("marker") != "BOOLEAN")
     ts = time_num.try_cast("long")
     reason = (F.when(malformed, F.lit(MALFORMED))
               .when(repeated | key_bad | value_bad | time_bad | marker_bad, F.lit(BAD_FIELD))
-              .when(absent_or_null["key"] | (key == ""), F.lit(NO_KEY))
+              .when(absent_or_null["key"] | (F.col("_key") == ""), F.lit(NO_KEY))
               .when(absent_or_null["time"] | (ts <= 0), F.lit(NO_TIME))
-              .when(~not_after(ts, received), F.lit(FUTURE_TIME)))
-    return F.struct(
-        key.alias("msg_key"),
+              .when(~not_after(ts, F.col(received)), F.lit(FUTURE_TIME)))
+    internal = [c for c in stage.columns if c.startswith("_") and c not in df.columns]
+    return stage.select(
+        "*", F.col("_key").alias("msg_key"),
         F.when(present["value"], value_num.try_cast("int")).otherwise(F.lit(0)).alias("value"),
         ts.alias("event_timestamp"),
-        F.try_variant_get(fields["marker"], "$", "boolean").alias("is_last_msg"),
-        reason.alias("reason"))
+        F.try_variant_get(F.col("_f_marker"), "$", "boolean").alias("is_last_msg"),
+        reason.alias("reason")).drop(*internal)

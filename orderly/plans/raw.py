@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderly.functions.events import is_marker
-from orderly.functions.json_events import ACCEPTED, parse_event_body
+from orderly.functions.json_events import ACCEPTED, parse_event_bodies
 from orderly.operators.keyed_scan import unpack_key
 from orderly.operators.sessions import collect_sessions, session_buckets
 from orderly.plans.common import GAP_MS, ms_ts
@@ -19,8 +19,7 @@ EVENT_COLUMNS = ["delivery_id", "received_ts", "topic", "msg_key", "value", "eve
 
 def parse_messages(raw: DataFrame) -> DataFrame:
     """Every delivery with its parsed fields and ``reason`` (null when accepted)."""
-    return raw.withColumn("_p", parse_event_body("body", "received_ts")).select(
-        "delivery_id", "received_ts", "topic", "body", "_p.*")
+    return parse_event_bodies(raw.select("delivery_id", "received_ts", "topic", "body"))
 
 
 def split_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:

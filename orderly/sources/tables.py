@@ -44,9 +44,24 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a batch input at least as many partitions as the cluster has cores.
+
+    A small table stored as one file is read as a single split, which would run the
+    whole job in one task. Large inputs already have many more splits than cores,
+    so for them this is a no-op and adds no shuffle.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read landing table ``name`` under ``base_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name)))
 
 
 def read_msg_events(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,0 +1,222 @@
+"""Stateful processors for ``transformWithStateInPandas`` (event-time timers).
+
+Each processor keeps one key's not-yet-final events in a ``ListState`` buffer and
+emits one row per event when its result can no longer change: Spark drops rows
+at or behind the watermark before they reach a processor, so every future row of
+the key is later than the current watermark.
+
+- :class:`MarkerSessionProcessor`: a marker session is final once the watermark has
+  passed the end of its marker-holding island plus the gap.
+- :class:`TimeOrderProcessor`: an event can be released once the watermark has
+  reached it; positions count per key across the whole stream.
+- :class:`ArrivalBufferProcessor`: everything buffered is flushed when the gap
+  timer fires after an end marker (the timer follows the latest event time).
+
+Buffered rows are ``(t, id, at, v, m)``: event time (ms), id, landing time (µs),
+value and marker flag. The processors only sort and scan one key's buffer; the
+grouping, shuffling and state storage are Spark's.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+BUFFER_SCHEMA = "t long, id long, at long, v int, m boolean"
+
+# One output row per event: the key, its session (or run) start, its position, and
+# the event's own fields.
+ROW_COLUMNS = ["msg_key", "session_start", "pos", "msg_id", "value", "event_timestamp",
+               "is_last_msg", "ingest_ts"]
+ROW_SCHEMA = ("msg_key string, session_start timestamp, pos long, msg_id long, value int, "
+              "event_timestamp long, is_last_msg boolean, ingest_ts timestamp")
+
+
+def _sort_key(r: tuple) -> tuple:
+    t, i, at, v, m = r
+    return (t, i, at, v, -1 if m is None else int(m))
+
+
+def _input_tuples(rows: Iterator[pd.DataFrame]) -> list[tuple]:
+    out: list[tuple] = []
+    for pdf in rows:
+        at = pd.to_datetime(pdf["ingest_ts"], utc=True).astype("int64") // 1000
+        flags = pdf["is_last_msg"].astype(object).where(pdf["is_last_msg"].notna(), None)
+        out.extend(zip(pdf["event_timestamp"].astype("int64").tolist(),
+                       pdf["msg_id"].astype("int64").tolist(), at.tolist(),
+                       pdf["value"].astype("int64").tolist(), flags.tolist()))
+    return out
+
+
+def _rows_frame(key: str, rows: list[tuple], starts: list[int], positions: list[int]) -> pd.DataFrame:
+    return pd.DataFrame({
+        "msg_key": [key] * len(rows),
+        "session_start": pd.to_datetime(starts, unit="ms", utc=True),
+        "pos": positions,
+        "msg_id": [r[1] for r in rows],
+        "value": pd.array([r[3] for r in rows], dtype="int32"),
+        "event_timestamp": [r[0] for r in rows],
+        "is_last_msg": pd.array([r[4] for r in rows], dtype="boolean"),
+        "ingest_ts": pd.to_datetime([r[2] for r in rows], unit="us", utc=True),
+    }, columns=ROW_COLUMNS)
+
+
+def _reset_timer(handle: StatefulProcessorHandle, at_ms: int | None) -> None:
+    for t in list(handle.listTimers()):
+        handle.deleteTimer(t)
+    if at_ms is not None:
+        handle.registerTimer(int(at_ms))
+
+
+class MarkerSessionProcessor(StatefulProcessor):
+    """Emit each closed marker session, one row per event with its position.
+
+    Islands are runs of the key's events with less than ``gap_ms`` between
+    neighbours; a session spans islands up to and including the first holding a
+    marker. A session is emitted once the watermark has reached the end of its last
+    island plus the gap, and never revised. Buffers without a marker are only
+    appended to, not re-read.
+    """
+
+    def __init__(self, gap_ms: int):
+        self.gap_ms = gap_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", BUFFER_SCHEMA)
+        self.markers = handle.getValueState("markers", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = _input_tuples(rows)
+        if new:
+            self.buffer.appendList(new)
+        n = (self.markers.get() or (0,))[0] + sum(1 for r in new if r[4])
+        self.markers.update((n,))
+        if n > 0:
+            yield from self._flush(key[0], timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._flush(key[0], timerValues.getCurrentWatermarkInMs())
+
+    def _flush(self, key: str, watermark: int) -> Iterator[pd.DataFrame]:
+        rows = sorted(self.buffer.get(), key=_sort_key)
+        if not rows:
+            return
+        gap = self.gap_ms
+        # Session boundaries: an island starts a session when the island before it
+        # held a marker. ``closes`` records (index after the session, deadline).
+        closes = []
+        island_marker = False
+        for i, r in enumerate(rows):
+            if i > 0 and r[0] - rows[i - 1][0] >= gap:
+                if island_marker:
+                    closes.append((i, rows[i - 1][0] + gap))
+                island_marker = False
+            island_marker = island_marker or bool(r[4])
+        if island_marker:
+            closes.append((len(rows), rows[-1][0] + gap))
+        done, starts, positions, start = 0, [], [], 0
+        next_deadline = None
+        for end, deadline in closes:
+            if deadline > watermark:
+                next_deadline = deadline
+                break
+            for j in range(start, end):
+                starts.append(rows[start][0])
+                positions.append(j - start)
+            start = done = end
+        _reset_timer(self.handle, next_deadline)
+        if done == 0:
+            return
+        rest = rows[done:]
+        if rest:
+            self.buffer.put(rest)
+        else:
+            self.buffer.clear()
+        self.markers.update((sum(1 for r in rest if r[4]),))
+        yield _rows_frame(key, rows[:done], starts, positions)
+
+    def close(self) -> None:
+        pass
+
+
+class TimeOrderProcessor(StatefulProcessor):
+    """Release a key's events in event-time order as the watermark reaches them.
+
+    ``pos`` is the event's 0-based position within its key over the whole stream
+    (kept in state, so it continues across restarts); ``session_start`` is unused
+    and null.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", BUFFER_SCHEMA)
+        self.next_seq = handle.getValueState("next_seq", "n long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = _input_tuples(rows)
+        if new:
+            self.buffer.appendList(new)
+        yield from self._release(key[0], timerValues.getCurrentWatermarkInMs())
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        yield from self._release(key[0], timerValues.getCurrentWatermarkInMs())
+
+    def _release(self, key: str, watermark: int) -> Iterator[pd.DataFrame]:
+        rows = sorted(self.buffer.get(), key=_sort_key)
+        ready = [r for r in rows if r[0] <= watermark]
+        rest = rows[len(ready):]
+        _reset_timer(self.handle, rest[0][0] if rest else None)
+        if not ready:
+            return
+        if rest:
+            self.buffer.put(rest)
+        else:
+            self.buffer.clear()
+        first = (self.next_seq.get() or (0,))[0]
+        self.next_seq.update((first + len(ready),))
+        yield _rows_frame(key, ready, [None] * len(ready),
+                          list(range(first, first + len(ready))))
+
+    def close(self) -> None:
+        pass
+
+
+class ArrivalBufferProcessor(StatefulProcessor):
+    """Buffer a key's events as they arrive; once an end marker has arrived, each
+    event (re)sets one gap timer at the latest event time plus the gap. When it
+    fires, the whole buffer is emitted in time order and the key starts afresh."""
+
+    def __init__(self, gap_ms: int):
+        self.gap_ms = gap_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.buffer = handle.getListState("buffer", BUFFER_SCHEMA)
+        self.armed = handle.getValueState("armed", "marker boolean, latest long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        new = _input_tuples(rows)
+        if new:
+            self.buffer.appendList(new)
+            marker, latest = self.armed.get() or (False, None)
+            marker = marker or any(bool(r[4]) for r in new)
+            newest = max(r[0] for r in new)
+            latest = newest if latest is None else max(latest, newest)
+            self.armed.update((marker, latest))
+            if marker:
+                _reset_timer(self.handle, latest + self.gap_ms)
+        yield from ()
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        rows = sorted(self.buffer.get(), key=_sort_key)
+        self.buffer.clear()
+        self.armed.clear()
+        _reset_timer(self.handle, None)
+        if rows:
+            yield _rows_frame(key[0], rows, [rows[0][0]] * len(rows), list(range(len(rows))))
+
+    def close(self) -> None:
+        pass

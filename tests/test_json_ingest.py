@@ -11,7 +11,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from orderly.functions.json_events import FIELD_NAMES, parse_event_body
+from orderly.functions.json_events import FIELD_NAMES, parse_event_bodies
 from orderly.plans import raw
 from tests.conftest import data_root
 
@@ -103,8 +103,7 @@ def test_hand_written_bodies(spark):
     received = dt.datetime(1970, 1, 1, 0, 0, 2, tzinfo=dt.timezone.utc)
     rows = [(i, b, received) for i, b in enumerate(HAND_WRITTEN)]
     df = spark.createDataFrame(rows, "i int, body string, received_ts timestamp")
-    got = {r["i"]: r for r in df.select("i", parse_event_body().alias("p")).select(
-        "i", "p.*").collect()}
+    got = {r["i"]: r for r in parse_event_bodies(df).collect()}
     for i, body in enumerate(HAND_WRITTEN):
         reason, fields = reference_parse(body, 2000)
         assert got[i]["reason"] == reason, (body, got[i])
