@@ -286,3 +286,10 @@ KEY_VARIANTS_SQL = """WITH k AS (
   FROM msg_events WHERE msg_key IS NOT NULL GROUP BY msg_key)
 SELECT norm_key, list_sort(list(msg_key)) AS variants, sum(n) AS n_rows
 FROM k GROUP BY norm_key HAVING count(*) >= 2"""
+
+
+def disorder_events(spark: SparkSession, base_dir: str, seed: int = 42,
+                    rows_per_batch: int = 10_000, max_delay_ms: int | None = None) -> DataFrame:
+    """Landed rows unchanged, in a seeded random arrival order with arrival batches."""
+    from orderly.sources.disorder import disorder
+    return disorder(read_msg_events(spark, base_dir), seed, rows_per_batch, max_delay_ms)
