@@ -176,9 +176,11 @@ CANDIDATE_DELAYS_S = [0, 60, 600, 3600, 21600, 172800]
 GLOBAL_BUCKET_US = 1_000_000
 
 
-def behind_global_max(valid: DataFrame) -> DataFrame:
-    """Each valid row with ``_behind``: the greatest event time among rows landed
-    strictly earlier (any key) minus its own event time; null for the first landing.
+def behind_global_max(valid: DataFrame, tiebreak: list[str] | None = None) -> DataFrame:
+    """Each valid row with ``_m``, the greatest event time among rows landed strictly
+    earlier (any key), and ``_behind = _m - event_timestamp``; null for the first
+    landing. With ``tiebreak``, rows landed at the same instant are ordered by those
+    columns and ``_m`` covers the rows before in that order instead.
 
     The running maximum is a two-level scan over one-second landing buckets: the
     rows stay spread over all buckets and only the per-bucket maxima are ordered
@@ -186,8 +188,9 @@ def behind_global_max(valid: DataFrame) -> DataFrame:
     """
     x = valid.withColumn(ARRIVAL_TS, F.unix_micros("ingest_ts")).withColumn("_all", F.lit(0))
     x = with_bucket(x, ["_all"], ARRIVAL_TS, GLOBAL_BUCKET_US)
-    x = running_values(x, ARRIVAL_TS, [], [("event_timestamp", "max", "_m", "before")],
-                       strictly_earlier=True)
+    x = running_values(x, ARRIVAL_TS, tiebreak or [],
+                       [("event_timestamp", "max", "_m", "before")],
+                       strictly_earlier=tiebreak is None)
     return x.withColumn("_behind", F.col("_m") - F.col("event_timestamp"))
 
 
@@ -293,3 +296,105 @@ def disorder_events(spark: SparkSession, base_dir: str, seed: int = 42,
     """Landed rows unchanged, in a seeded random arrival order with arrival batches."""
     from orderly.sources.disorder import disorder
     return disorder(read_msg_events(spark, base_dir), seed, rows_per_batch, max_delay_ms)
+
+
+# Watermark delay assumed by reorder_buffer_peak: 10 minutes.
+REORDER_DELAY_MS = 10 * 60 * 1000
+# Buckets of the event-time scan in reorder_buffer_peak: one minute.
+VALUE_BUCKET_MS = 60_000
+
+
+def reorder_buffer_peak(spark: SparkSession, base_dir: str,
+                        delay_ms: int = REORDER_DELAY_MS) -> DataFrame:
+    """Per key, the most events a reorder buffer holds at once under a global
+    watermark of (greatest event time processed) minus ``delay_ms``.
+
+    Rows are processed in arrival order. A row at or behind the watermark is
+    dropped; otherwise it is held until the watermark reaches it. The watermark only
+    rises, so after row r's step (watermark ``T(r)``) every held row processed later
+    is newer than ``T(r)``; the key's buffer after that step is therefore
+
+        held rows of the key up to r (arrival order)
+        - held rows of the key with event time <= T(r).
+
+    Both are per-key prefix counts, one in arrival order and one in event-time
+    order, computed with bucketed scans; the global running maximum is a scan over
+    one-second landing buckets. No step is simulated row by row.
+    """
+    x = behind_global_max(valid_msg_events(spark, base_dir), tiebreak=ARRIVAL_TIEBREAK)
+    et = F.col("event_timestamp")
+    x = x.withColumn("_held", ~(F.col("_m").isNotNull() & (et <= F.col("_m") - delay_ms)))
+    x = x.withColumn("_T", F.greatest(F.col("_m"), et) - delay_ms)
+    k = with_bucket(x.drop("_key", "_bucket"), ["msg_key"], ARRIVAL_TS, ARRIVAL_BUCKET_US)
+    held = F.col("_held").cast("long")
+    k = running_values(k, ARRIVAL_TS, ARRIVAL_TIEBREAK, [(held, "sum", "_hb", "before")])
+    k = k.withColumn("_H", F.col("_hb") + held)
+    per_key = k.groupBy("msg_key").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum((~F.col("_held")).cast("long")).alias("n_dropped"))
+    hk = k.filter(F.col("_held"))
+    rows = hk.select("msg_key", et.alias("_val"), F.lit(0).alias("_kind"),
+                     F.lit(None).cast("long").alias("_H"))
+    queries = hk.select("msg_key", F.col("_T").alias("_val"), F.lit(1).alias("_kind"), "_H")
+    u = with_bucket(rows.unionByName(queries), ["msg_key"], "_val", VALUE_BUCKET_MS)
+    u = running_values(u, "_val", ["_kind"],
+                       [((F.col("_kind") == 0).cast("long"), "sum", "_rel", "before")])
+    peaks = (u.filter(F.col("_kind") == 1)
+             .groupBy("msg_key").agg(F.max(F.col("_H") - F.col("_rel")).alias("peak_held")))
+    out = per_key.join(peaks, "msg_key", "left")
+    return out.select("msg_key", F.col("n_rows").cast("long"), F.col("n_dropped").cast("long"),
+                      F.coalesce("peak_held", F.lit(0)).cast("long").alias("peak_held"))
+
+
+# Fan-out of the merge levels in arrival_inversions.
+INVERSION_FANOUT = 8
+
+
+def arrival_inversions(spark: SparkSession, base_dir: str,
+                       fanout: int = INVERSION_FANOUT) -> DataFrame:
+    """Per key, the pairs of rows that arrived in the wrong event-time order.
+
+    Each row gets its position ``seq`` in the key's arrival order. Two rows are
+    counted at the one level where their positions first fall in the same group of
+    ``fanout ** (level + 1)``: there they sit in different sub-groups, and the later
+    one counts the earlier rows of its group with a strictly greater event time,
+    sub-group by sub-group, in one bucketed scan in descending event-time order.
+    Levels grow with log(rows of the largest key); no group is ever scanned by a
+    single task, and no pair is formed.
+    """
+    v = valid_msg_events(spark, base_dir).withColumn(ARRIVAL_TS, F.unix_micros("ingest_ts"))
+    from orderly.operators.keyed_scan import scan_in_order
+    s = scan_in_order(v, ["msg_key"], ARRIVAL_TS, ARRIVAL_TIEBREAK,
+                      bucket_width=ARRIVAL_BUCKET_US, seq=True)
+    s = s.select("msg_key", "seq", (-F.col("event_timestamp")).alias("_neg"))
+    n_max = s.agg(F.max("seq")).first()[0]
+    totals = s.groupBy("msg_key").agg(F.count(F.lit(1)).alias("n_rows"))
+    level, span = 0, 1
+    per_level = []
+    while n_max is not None and span <= n_max:
+        digit = (F.floor(F.col("seq") / F.lit(span)) % fanout).cast("int")
+        group = F.floor(F.col("seq") / F.lit(span * fanout)).cast("long")
+        x = with_bucket(s.withColumn("_d", digit).withColumn("_g", group),
+                        ["msg_key", "_g"], "_neg", VALUE_BUCKET_MS)
+        specs = [(F.when(F.col("_d") == i, 1).otherwise(0), "sum", f"_c{i}", "before")
+                 for i in range(fanout - 1)]
+        x = running_values(x, "_neg", [], specs, strictly_earlier=True)
+        earlier = sum(F.when(F.col("_d") > i, F.col(f"_c{i}")).otherwise(0)
+                      for i in range(fanout - 1))
+        per_level.append(x.groupBy("msg_key").agg(F.sum(earlier).alias("_inv")))
+        level, span = level + 1, span * fanout
+    out = totals.withColumn("n_inversions", F.lit(0).cast("long"))
+    for inv in per_level:
+        out = (out.join(inv, "msg_key", "left")
+               .withColumn("n_inversions", F.col("n_inversions") + F.coalesce("_inv", F.lit(0)))
+               .drop("_inv"))
+    return out.select("msg_key", F.col("n_rows").cast("long"),
+                      F.col("n_inversions").cast("long"))
+
+ARRIVAL_INVERSIONS_SQL = f"""WITH {VALID_EVENTS_CTE},
+p AS (SELECT msg_key, event_timestamp AS t,
+             row_number() OVER (PARTITION BY msg_key ORDER BY ingest_ts, msg_id, event_timestamp) AS s
+      FROM v)
+SELECT x.msg_key, count(DISTINCT x.s) AS n_rows, count(b.s) AS n_inversions
+FROM p x LEFT JOIN p b ON b.msg_key = x.msg_key AND b.s > x.s AND b.t < x.t
+GROUP BY x.msg_key"""
