@@ -69,10 +69,15 @@ def _parquet_sink(path: str) -> Callable[[DataFrame, str], object]:
 def _batch_sink(path: str, shape: Callable[[DataFrame, int], DataFrame]):
     """A ``foreachBatch`` writer: each micro-batch, shaped, overwrites its own folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        shape(batch, batch_id).write.mode("overwrite").parquet(f"{path}/batch={batch_id:09d}")
+        shape(batch, batch_id).write.mode("overwrite").parquet(f"{path}/b{batch_id:09d}")
     return write
 
 
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Everything written by a :func:`_batch_sink` below ``path``."""
+    return spark.read.parquet(f"{path}/*")
+
+
 def _quarantine(path: str):
     def build(df: DataFrame, checkpoint: str):
         bad = df.withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull())
@@ -136,7 +141,7 @@ def run_gap_sessions_stream(spark: SparkSession, base_dir: str,
     report = rp.replay({"sessions": _gap_sessions_writer(sink, delay=delay)},
                        drain=_msg_drain(spark, latest),
                        once={"quarantine": _quarantine(quarantine)})
-    return spark.read.parquet(sink).filter(F.col("msg_key") != DRAIN_KEY), report
+    return read_batches(spark, sink).filter(F.col("msg_key") != DRAIN_KEY), report
 
 
 def sort_gap_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -207,14 +212,17 @@ def _run_processor(spark, base_dir, name, processor, shape):
     report = rp.replay({"results": _processor_writer(sink, processor, shape)},
                        drain=_msg_drain(spark, latest),
                        once={"quarantine": _quarantine(quarantine)})
-    return spark.read.parquet(sink).filter(F.col("msg_key") != DRAIN_KEY), report
+    return read_batches(spark, sink).filter(F.col("msg_key") != DRAIN_KEY), report
+
+
+SESSION_COLUMNS = ["msg_key", "session_start", "event_time", "session_end", "n_events", "events"]
 
 
 def sort_marker_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed marker sessions, each emitted once when the watermark passes its end."""
     out, _ = _run_processor(spark, base_dir, "marker-sessions",
                             MarkerSessionProcessor(GAP_MS), _as_lists)
-    return out
+    return out.select(*SESSION_COLUMNS)
 
 
 def index_marker_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -236,7 +244,7 @@ def sort_until_marker_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrival-order buffers flushed sorted when the gap timer fires after a marker."""
     out, _ = _run_processor(spark, base_dir, "until-marker",
                             ArrivalBufferProcessor(GAP_MS), _as_lists)
-    return out
+    return out.select(*SESSION_COLUMNS)
 
 
 # ---------------------------------------------------------------- stateless streams
@@ -327,4 +335,32 @@ def raw_message_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame
                               ("topic", "string"), ("body", "string")],
                       {"delivery_id": -1, "received_ts": at, "topic": "drain", "body": body})
     rp.replay({"sessions": build}, drain=drain, once={"quarantine": _rejected(rejected)})
-    return spark.read.parquet(sink).filter(F.col("msg_key") != DRAIN_KEY)
+    return read_batches(spark, sink).filter(F.col("msg_key") != DRAIN_KEY).select(
+        *SESSION_COLUMNS)
+
+
+# ---------------------------------------------------------------- redeliveries
+
+# Copies landing within this window of the previous copy are redeliveries: 24 hours.
+REDELIVERY_WINDOW_MS = 24 * 3600 * 1000
+
+
+def drop_redeliveries_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed rows without copies that land within 24 hours of the previous copy.
+
+    State is one landing time per message id, forgotten 24 hours after its latest
+    copy. The watermark on landing time allows an hour of disorder between files.
+    """
+    from orderly.streaming.processors import RedeliveryFilter
+    rp = _msg_replay(spark, base_dir, "redeliveries")
+    sink = rp.path("kept")
+    schema = MSG_EVENTS_SCHEMA
+
+    def build(df: DataFrame, checkpoint: str):
+        rows = df.drop(ARRIVAL_BATCH).withWatermark("ingest_ts", "1 hour")
+        out = rows.groupBy("msg_id").transformWithStateInPandas(
+            statefulProcessor=RedeliveryFilter(REDELIVERY_WINDOW_MS), outputStructType=schema,
+            outputMode="Append", timeMode="EventTime")
+        return _parquet_sink(sink)(out, checkpoint)
+    rp.replay({"kept": build})
+    return spark.read.schema(schema).parquet(sink)

@@ -220,3 +220,41 @@ class ArrivalBufferProcessor(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+class RedeliveryFilter(StatefulProcessor):
+    """Keep a message's first copy; drop copies landing at most ``window_ms`` after
+    the previous copy read (equal landing times included). The message id is
+    forgotten ``window_ms`` after its latest copy, by an event-time timer on the
+    landing time."""
+
+    def __init__(self, window_ms: int, arrived: str = "ingest_ts"):
+        self.window_us = window_ms * 1000
+        self.arrived = arrived
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last = handle.getValueState("last", "at long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(rows), ignore_index=True)
+        at = pd.to_datetime(pdf[self.arrived], utc=True).astype("int64") // 1000
+        order = at.sort_values(kind="stable").index
+        last = (self.last.get() or (None,))[0]
+        keep = []
+        for i in order:
+            a = int(at[i])
+            if last is None or a - last > self.window_us:
+                keep.append(i)
+            last = a if last is None else max(last, a)
+        self.last.update((last,))
+        _reset_timer(self.handle, last // 1000 + self.window_us // 1000)
+        if keep:
+            yield pdf.loc[keep]
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        self.last.clear()
+        yield from ()
+
+    def close(self) -> None:
+        pass
