@@ -55,15 +55,25 @@ def _field(v: Column, names: tuple[str, ...]) -> Column:
     return F.coalesce(*[F.try_variant_get(v, f"$.{n}", "variant") for n in names])
 
 
-def _integer(field: Column, kind: Column) -> Column:
-    """The field as decimal(38,0) when it is an integer number or a digit string."""
+def _integer(field: Column, kind: Column, raw: Column) -> Column:
+    """The field as decimal(38,0) when it is an integer number or a digit string.
+
+    VARIANT stores ``1.0`` as a decimal of scale 0; such a number only counts as an
+    integer when its JSON text (``raw``, read only in that case) has no point or
+    exponent.
+    """
     as_number = F.try_variant_get(field, "$", "decimal(38,0)")
     as_text = F.try_variant_get(field, "$", "string")
-    is_int = kind.isin(*_INTEGER_TYPES) | (kind.startswith("DECIMAL(") & kind.endswith(",0)"))
+    whole = kind.startswith("DECIMAL(") & kind.endswith(",0)") & raw.rlike("^-?[0-9]+$")
+    is_int = kind.isin(*_INTEGER_TYPES) | whole
     is_digits = (kind == "STRING") & as_text.rlike("^[0-9]+$")
     return F.when(is_int, as_number).when(is_digits, as_text.try_cast("decimal(38,0)"))
 
 
+def _raw_text(body: Column, names: tuple[str, ...]) -> Column:
+    return F.coalesce(*[F.get_json_object(body, f"$.{n}") for n in names])
+
+
 def parse_event_bodies(df: DataFrame, body: str = "body",
                        received: str = "received_ts") -> DataFrame:
     """Add the parsed fields ``msg_key``, ``value``, ``event_timestamp``,
@@ -80,14 +90,20 @@ def parse_event_bodies(df: DataFrame, body: str = "body",
     stage = stage.select("*", *[F.schema_of_variant(F.col(f"_f_{f}")).alias(f"_k_{f}")
                                 for f in FIELD_NAMES])
     stage = stage.select(
-        "*", _integer(F.col("_f_value"), F.col("_k_value")).alias("_n_value"),
-        _integer(F.col("_f_time"), F.col("_k_time")).alias("_n_time"),
+        "*", _integer(F.col("_f_value"), F.col("_k_value"),
+                      _raw_text(F.col(body), FIELD_NAMES["value"])).alias("_n_value"),
+        _integer(F.col("_f_time"), F.col("_k_time"),
+                 _raw_text(F.col(body), FIELD_NAMES["time"])).alias("_n_time"),
         F.try_variant_get(F.col("_f_key"), "$", "string").alias("_key"))
     count, kind = (lambda f: F.col(f"_c_{f}")), (lambda f: F.col(f"_k_{f}"))
     present = {f: count(f) >= 1 for f in FIELD_NAMES}
     absent_or_null = {f: ~present[f] | (kind(f) == "VOID") for f in FIELD_NAMES}
     repeated = F.greatest(*[count(f) for f in FIELD_NAMES]) > 1
-    malformed = F.col(body).isNull() | F.col("_keys").isNull() | (F.col("_v").isNull() & ~repeated)
+    # A JSON object's text starts with "{" and ends with "}"; anything after the
+    # closing brace makes the body malformed.
+    closed = F.col(body).rlike(r"^\s*\{[\s\S]*\}\s*$")
+    malformed = (F.col(body).isNull() | F.col("_keys").isNull() | ~closed
+                 | (F.col("_v").isNull() & ~repeated))
     key_bad = present["key"] & ~kind("key").isin("STRING", "VOID")
     value_num, time_num = F.col("_n_value"), F.col("_n_time")
     value_bad = present["value"] & (value_num.isNull() | ~value_num.between(INT_MIN, INT_MAX))

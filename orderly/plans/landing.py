@@ -398,3 +398,8 @@ p AS (SELECT msg_key, event_timestamp AS t,
 SELECT x.msg_key, count(DISTINCT x.s) AS n_rows, count(b.s) AS n_inversions
 FROM p x LEFT JOIN p b ON b.msg_key = x.msg_key AND b.s > x.s AND b.t < x.t
 GROUP BY x.msg_key"""
+
+FIRST_COPIES_SQL = """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY ingest_ts, event_timestamp NULLS FIRST,
+           value, is_last_msg NULLS FIRST, msg_key NULLS FIRST, headers NULLS FIRST) AS rn
+  FROM msg_events) WHERE rn = 1"""

@@ -88,3 +88,85 @@ DUPLICATE_DELIVERIES_SQL = """SELECT topic, arg_min(delivery_id, {'r': received_
        CAST(floor((epoch_us(max(received_ts)) - epoch_us(min(received_ts))) / 1000000) AS BIGINT)
          AS span_seconds
 FROM raw_messages GROUP BY topic, body HAVING count(*) >= 2"""
+
+# The acceptance rules of :mod:`orderly.functions.json_events` in DuckDB's JSON
+# functions: ``json_type`` tells integers, strings, booleans and nulls apart and
+# ``json_keys`` lists repeated fields.
+PARSED_MESSAGES_CTE = """r AS (
+  SELECT *, coalesce(json_valid(body), false) AND try(json_type(body)) = 'OBJECT' AS is_obj
+  FROM raw_messages),
+k AS (SELECT *, CASE WHEN is_obj THEN try(json_keys(body)) END AS ks FROM r),
+f AS (
+  SELECT *,
+    len(list_filter(ks, lambda x: x IN ('msgKey', 'msg_key'))) AS ck,
+    len(list_filter(ks, lambda x: x = 'value')) AS cv,
+    len(list_filter(ks, lambda x: x IN ('eventTimestamp', 'event_timestamp'))) AS ct,
+    len(list_filter(ks, lambda x: x IN ('isLastMsg', 'is_last_msg'))) AS cm,
+    CASE WHEN is_obj THEN coalesce(json_type(body, '$.msgKey'), json_type(body, '$.msg_key')) END AS tk,
+    CASE WHEN is_obj THEN json_type(body, '$.value') END AS tv,
+    CASE WHEN is_obj THEN coalesce(json_type(body, '$.eventTimestamp'),
+                                   json_type(body, '$.event_timestamp')) END AS tt,
+    CASE WHEN is_obj THEN coalesce(json_type(body, '$.isLastMsg'), json_type(body, '$.is_last_msg')) END AS tm,
+    CASE WHEN is_obj THEN coalesce(json_extract_string(body, '$.msgKey'),
+                                   json_extract_string(body, '$.msg_key')) END AS sk,
+    CASE WHEN is_obj THEN json_extract_string(body, '$.value') END AS sv,
+    CASE WHEN is_obj THEN coalesce(json_extract_string(body, '$.eventTimestamp'),
+                                   json_extract_string(body, '$.event_timestamp')) END AS st,
+    CASE WHEN is_obj THEN coalesce(json_extract_string(body, '$.isLastMsg'),
+                                   json_extract_string(body, '$.is_last_msg')) END AS sm
+  FROM k),
+n AS (
+  SELECT *,
+    CASE WHEN tv IN ('BIGINT', 'UBIGINT') OR (tv = 'VARCHAR' AND regexp_full_match(sv, '[0-9]+'))
+         THEN try_cast(sv AS HUGEINT) END AS nv,
+    CASE WHEN tt IN ('BIGINT', 'UBIGINT') OR (tt = 'VARCHAR' AND regexp_full_match(st, '[0-9]+'))
+         THEN try_cast(st AS HUGEINT) END AS nt
+  FROM f),
+p AS (
+  SELECT delivery_id, received_ts, topic, body, sk, nv, nt, tm, sm,
+    CASE WHEN NOT is_obj THEN 'malformed'
+         WHEN greatest(ck, cv, ct, cm) > 1
+           OR (ck = 1 AND tk NOT IN ('VARCHAR', 'NULL'))
+           OR (cv = 1 AND (nv IS NULL OR nv NOT BETWEEN -2147483648 AND 2147483647))
+           OR (ct = 1 AND tt <> 'NULL' AND (nt IS NULL
+               OR nt NOT BETWEEN -9223372036854775808 AND 9223372036854775807))
+           OR (cm = 1 AND tm NOT IN ('BOOLEAN', 'NULL')) THEN 'bad_field'
+         WHEN ck = 0 OR tk = 'NULL' OR sk = '' THEN 'no_key'
+         WHEN ct = 0 OR tt = 'NULL' OR nt <= 0 THEN 'no_time'
+         WHEN nt > floor(epoch_us(received_ts) / 1000) THEN 'future_time'
+    END AS reason
+  FROM n)"""
+
+ACCEPTED_MESSAGES_SQL = f"""WITH {PARSED_MESSAGES_CTE}
+SELECT delivery_id, received_ts, topic, sk AS msg_key,
+       CAST(CASE WHEN nv IS NULL THEN 0 ELSE nv END AS INTEGER) AS value,
+       CAST(nt AS BIGINT) AS event_timestamp,
+       CASE WHEN tm = 'BOOLEAN' THEN sm = 'true' END AS is_last_msg
+FROM p WHERE reason IS NULL"""
+
+QUARANTINE_REASONS_SQL = f"""WITH {PARSED_MESSAGES_CTE}
+SELECT topic, coalesce(reason, 'accepted') AS reason, count(*) AS n_rows
+FROM p GROUP BY 1, 2"""
+
+MESSAGE_SESSIONS_SQL = f"""WITH a AS ({ACCEPTED_MESSAGES_SQL}),
+m AS (
+  SELECT *, coalesce(is_last_msg, false) AS mk,
+         CASE WHEN event_timestamp - lag(event_timestamp) OVER w < 30000 THEN 0 ELSE 1 END AS brk
+  FROM a WINDOW w AS (PARTITION BY msg_key ORDER BY event_timestamp, delivery_id)),
+i AS (SELECT *, sum(brk) OVER (PARTITION BY msg_key ORDER BY event_timestamp, delivery_id
+                               ROWS UNBOUNDED PRECEDING) AS island FROM m),
+b AS (SELECT *, max(CASE WHEN mk THEN island END) OVER (
+                  PARTITION BY msg_key ORDER BY event_timestamp, delivery_id
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mi FROM i),
+s AS (SELECT *, sum(CASE WHEN brk = 1 AND mi = island - 1 THEN 1 ELSE 0 END) OVER (
+                  PARTITION BY msg_key ORDER BY event_timestamp, delivery_id
+                  ROWS UNBOUNDED PRECEDING) AS sid FROM b)
+SELECT msg_key,
+       TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(min(event_timestamp)) AS session_start,
+       TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(max(event_timestamp)) AS event_time,
+       TIMESTAMPTZ '1970-01-01 00:00:00+00' + to_milliseconds(max(event_timestamp) + 30000)
+         AS session_end,
+       count(*) AS n_events,
+       list({{'delivery_id': delivery_id, 'value': value, 'event_timestamp': event_timestamp,
+              'is_last_msg': is_last_msg}} ORDER BY event_timestamp, delivery_id) AS events
+FROM s GROUP BY msg_key, sid HAVING bool_or(mk)"""

@@ -95,6 +95,13 @@ HAND_WRITTEN = [
     '{"msgKey":"a","eventTimestamp":1000,"fw":"1.2","note":"long text"}',
     '{"msgKey":"a","eventTimestamp":99999999999999999999999}',
     '{"msgKey":"a","eventTimestamp":1e3}',
+    '{"msgKey":"a","value":1.0,"eventTimestamp":1000}',
+    '{"msgKey":"a","eventTimestamp":1000} trailing',
+    '{"msgKey":"a","value":null,"eventTimestamp":1000}',
+    '{"msgKey":null,"eventTimestamp":1000}',
+    '{"msgKey":"a","eventTimestamp":null}',
+    '{"msgKey":"a","value":-7,"eventTimestamp":1000}',
+    ' {"msgKey":"a","eventTimestamp":"1000"} ',
     '{"msgKey":"a"', '[1]', '"text"', '42', 'null', '', None,
 ]
 

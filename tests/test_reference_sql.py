@@ -52,6 +52,10 @@ CASES = [
     (batches.duplicate_uploads, batches.DUPLICATE_UPLOADS_SQL),
     (batches.batch_upload_sessions, batches.BATCH_UPLOAD_SESSIONS_SQL),
     (raw.duplicate_deliveries, raw.DUPLICATE_DELIVERIES_SQL),
+    (raw.ingest_raw_messages, raw.ACCEPTED_MESSAGES_SQL),
+    (raw.quarantine_reasons, raw.QUARANTINE_REASONS_SQL),
+    (raw.raw_message_sessions, raw.MESSAGE_SESSIONS_SQL),
+    (landing.arrival_inversions, landing.ARRIVAL_INVERSIONS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
