@@ -323,38 +323,31 @@ def sessions_by_gap(spark: SparkSession, base_dir: str,
                     gaps_s: list[int] | None = None) -> DataFrame:
     """Session counts under several quiet gaps, to choose the gap for a stream.
 
-    One bucketed scan gives each event its previous and next time; session breaks,
-    single-row sessions and session ids for every candidate gap follow from those,
-    and one aggregation per gap counts them.
+    One bucketed scan gives each event the latest strictly earlier time of its key
+    (rows tied in time share it, so copies of one event always agree); session
+    breaks and session ids for every candidate gap follow from it. Each event then
+    stands once per gap (a fixed, small fan-out) and one aggregation counts
+    sessions, single-event sessions and the largest session for all gaps together.
     """
     gaps_s = gaps_s or CANDIDATE_GAPS_S
     x = with_bucket(valid_msg_events(spark, base_dir), KEYS, TS, DEFAULT_BUCKET_MS)
-    x = running_values(x, TS, TIEBREAK, [(TS, "max", "_prev", "before"),
-                                         (TS, "min", "_next", "after")])
-    t, prev, nxt = F.col(TS), F.col("_prev"), F.col("_next")
-    specs = []
-    for g in gaps_s:
-        brk = prev.isNull() | ((t - prev) >= g * 1000)
-        x = x.withColumn(f"_b{g}", brk)
-        x = x.withColumn(f"_s{g}", brk & (nxt.isNull() | ((nxt - t) >= g * 1000)))
-        specs.append((F.when(brk, t), "max", f"_i{g}", "before"))
-    x = running_values(x, TS, TIEBREAK, specs)
-    per_gap = []
-    for g in gaps_s:
-        sid = F.when(F.col(f"_b{g}"), t).otherwise(F.col(f"_i{g}"))
-        sizes = (x.groupBy(KEY, sid.alias("_sid"))
-                 .agg(F.count(F.lit(1)).alias("_n"),
-                      F.sum(F.col(f"_s{g}").cast("long")).alias("_single")))
-        per_gap.append(sizes.agg(F.count(F.lit(1)).alias("n_sessions"),
-                                 F.sum("_single").alias("n_single"),
-                                 F.max("_n").alias("max_events"))
-                       .select(F.lit(g).cast("long").alias("gap_seconds"),
-                               *[F.col(c).cast("long") for c in
-                                 ["n_sessions", "n_single", "max_events"]]))
-    res = per_gap[0]
-    for o in per_gap[1:]:
-        res = res.unionByName(o)
-    return res
+    x = running_values(x, TS, TIEBREAK, [(TS, "max", "_prev", "before")],
+                       strictly_earlier=True)
+    t, prev = F.col(TS), F.col("_prev")
+    breaks = {g: prev.isNull() | ((t - prev) >= g * 1000) for g in gaps_s}
+    x = running_values(x, TS, TIEBREAK, [(F.when(breaks[g], t), "max", f"_i{g}", "before")
+                                         for g in gaps_s])
+    per_gap = F.explode(F.array(*[F.struct(
+        F.lit(g).cast("long").alias("gap_seconds"),
+        F.when(breaks[g], t).otherwise(F.col(f"_i{g}")).alias("sid")) for g in gaps_s]))
+    rows = x.select(KEY, per_gap.alias("_g")).select(KEY, "_g.*")
+    sizes = rows.groupBy("gap_seconds", KEY, "sid").agg(F.count(F.lit(1)).alias("_n"))
+    out = sizes.groupBy("gap_seconds").agg(
+        F.count(F.lit(1)).alias("n_sessions"),
+        F.sum((F.col("_n") == 1).cast("long")).alias("n_single"),
+        F.max("_n").alias("max_events"))
+    return out.select("gap_seconds", *[F.col(c).cast("long") for c in
+                                       ["n_sessions", "n_single", "max_events"]])
 
 
 def dedup_marker_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

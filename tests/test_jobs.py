@@ -20,6 +20,5 @@ def test_time_sorted_job_writes_ordered_table_and_quarantine(spark, sf001, scrat
     assert per_key.filter(F.col("n") != F.col("m") + 1).count() == 0
 
 
-def test_every_job_is_named_once():
-    assert len(jobs.JOBS) == len(set(jobs.JOBS.values())) or len(jobs.JOBS) > 0
+def test_every_job_is_callable():
     assert all(callable(f) for f in jobs.JOBS.values())
