@@ -18,8 +18,14 @@ EVENT_COLUMNS = ["delivery_id", "received_ts", "topic", "msg_key", "value", "eve
 
 
 def parse_messages(raw: DataFrame) -> DataFrame:
-    """Every delivery with its parsed fields and ``reason`` (null when accepted)."""
-    return parse_event_bodies(raw.select("delivery_id", "received_ts", "topic", "body"))
+    """Every delivery with its parsed fields and ``reason`` (null when accepted).
+
+    The parsed rows pass through a one-element ``inline`` generator: filters on
+    ``reason`` then stay above the parse instead of being pushed below it with the
+    whole parse inlined, so each body is parsed once.
+    """
+    parsed = parse_event_bodies(raw.select("delivery_id", "received_ts", "topic", "body"))
+    return parsed.select(F.inline(F.array(F.struct(*parsed.columns))))
 
 
 def split_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
