@@ -42,17 +42,22 @@ def landing_dates(spark: SparkSession, base_dir: str) -> list[dt.date]:
 
 
 class DailyTable:
-    """Versioned session table with a run log, below ``root``."""
+    """Versioned session table with a run log, below ``root``.
+
+    The log (one row per merged date) is read once when the table is opened and
+    kept up to date by :meth:`commit`.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
-
-    def log(self) -> list:
         try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log").orderBy(
+            self._log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log").orderBy(
                 "run").collect()
         except Exception:
-            return []
+            self._log = []
+
+    def log(self) -> list:
+        return list(self._log)
 
     def current(self) -> str | None:
         entries = self.log()
@@ -62,9 +67,10 @@ class DailyTable:
         return any(e["day"] == day for e in self.log())
 
     def commit(self, day: dt.date, version: str) -> None:
-        run = len(self.log())
-        self.spark.createDataFrame([(run, day, version)], LOG_SCHEMA).write.mode(
-            "append").parquet(f"{self.root}/log")
+        run = len(self._log)
+        entry = self.spark.createDataFrame([(run, day, version)], LOG_SCHEMA)
+        entry.write.mode("append").parquet(f"{self.root}/log")
+        self._log.append(entry.first())
 
     def next_version(self) -> str:
         return f"{self.root}/v{len(self.log()):06d}"
@@ -127,12 +133,16 @@ def merge_marker_day(spark: SparkSession, base_dir: str, table: DailyTable,
         pending_kept = pending.join(lows, "msg_key", "left_anti")
         pending_hit = pending.join(lows.select("msg_key"), "msg_key", "left_semi")
         work = _exploded(touched).unionByName(pending_hit).unionByName(new)
+    # The rows to re-sessionize are written once, so the closed sessions and the
+    # rows left open are both computed from that table.
+    version = table.next_version()
+    work.write.parquet(f"{version}/work")
+    work = spark.read.parquet(f"{version}/work")
     labeled = label_marker_sessions(work, KEYS, TS, TIEBREAK, marker(), GAP_MS)
     still_open = labeled.filter(~F.col("closed")).select(*ROW_FIELDS)
     closed = marker_session_lists(work)
     sessions = closed if kept is None else kept.unionByName(closed)
     pending_new = still_open if pending_kept is None else pending_kept.unionByName(still_open)
-    version = table.next_version()
     sessions.write.parquet(f"{version}/sessions")
     pending_new.write.parquet(f"{version}/pending")
     table.commit(day, version)
