@@ -45,7 +45,11 @@ def reject_reason(key: str = "msg_key", ms: str = "event_timestamp",
 
 def is_valid(key: str = "msg_key", ms: str = "event_timestamp",
              arrived: str = "ingest_ts") -> Column:
-    return reject_reason(key, ms, arrived).isNull()
+    """The rows :func:`reject_reason` accepts, as a plain conjunction: the null,
+    empty and positivity tests reach the Parquet scan as pushed filters."""
+    k, t = F.col(key), F.col(ms)
+    return (k.isNotNull() & (k != "") & t.isNotNull() & (t > 0)
+            & not_after(t, arrived))
 
 
 def is_marker(flag: str | Column = "is_last_msg") -> Column:

@@ -57,6 +57,7 @@ JOBS = {
     "max_lateness": landing.max_lateness,
     "late_rows_for_delay": landing.late_rows_for_delay,
     "reorder_buffer_peak": landing.reorder_buffer_peak,
+    "late_rows_by_key": landing.late_rows_by_key,
     "disorder_events": landing.disorder_events,
     "flatten_event_batches": batches.flatten_event_batches,
     "is_sorted": batches.is_sorted,

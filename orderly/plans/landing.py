@@ -403,3 +403,32 @@ FIRST_COPIES_SQL = """SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY msg_id ORDER BY ingest_ts, event_timestamp NULLS FIRST,
            value, is_last_msg NULLS FIRST, msg_key NULLS FIRST, headers NULLS FIRST) AS rn
   FROM msg_events) WHERE rn = 1"""
+
+
+# Watermark delay of the streaming jobs, for late_rows_by_key: 48 hours.
+STREAM_DELAY_MS = 48 * 3600 * 1000
+
+
+def late_rows_by_key(spark: SparkSession, base_dir: str,
+                     delay_ms: int = STREAM_DELAY_MS) -> DataFrame:
+    """Per key, the valid rows a streaming watermark of ``delay_ms`` would drop (event
+    time at or behind the greatest event time landed earlier, minus the delay) and
+    how far behind its worst row was: producers whose clocks or uplinks lag."""
+    x = behind_global_max(valid_msg_events(spark, base_dir))
+    late = (F.col("_behind") >= delay_ms).cast("long")
+    g = x.groupBy("msg_key").agg(F.count(F.lit(1)).alias("n_rows"),
+                                 F.sum(F.coalesce(late, F.lit(0))).alias("n_late"),
+                                 F.max("_behind").alias("max_behind_ms"))
+    return g.select("msg_key", F.col("n_rows").cast("long"), F.col("n_late").cast("long"),
+                    F.greatest(F.col("max_behind_ms"), F.lit(0)).cast("long").alias("max_behind_ms"))
+
+
+LATE_ROWS_BY_KEY_SQL = f"""WITH {VALID_EVENTS_CTE},
+w AS (SELECT msg_key, max(event_timestamp) OVER (
+        ORDER BY epoch_us(ingest_ts) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+        - event_timestamp AS behind
+      FROM v)
+SELECT msg_key, count(*) AS n_rows,
+       CAST(sum(CASE WHEN behind >= 172800000 THEN 1 ELSE 0 END) AS BIGINT) AS n_late,
+       greatest(max(behind), 0) AS max_behind_ms
+FROM w GROUP BY msg_key"""

@@ -56,6 +56,7 @@ CASES = [
     (raw.quarantine_reasons, raw.QUARANTINE_REASONS_SQL),
     (raw.raw_message_sessions, raw.MESSAGE_SESSIONS_SQL),
     (landing.arrival_inversions, landing.ARRIVAL_INVERSIONS_SQL),
+    (landing.late_rows_by_key, landing.LATE_ROWS_BY_KEY_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
