@@ -222,13 +222,35 @@ class ArrivalBufferProcessor(StatefulProcessor):
         pass
 
 
+def _nullable(v, default):
+    missing = v is None or (isinstance(v, float) and v != v) or v is pd.NA or v is pd.NaT
+    return (0, default) if missing else (1, v)
+
+
+def _copy_order(row) -> tuple:
+    """Order of copies landed at the same instant: event time, value, marker flag,
+    key and headers, unset values first (the order the batch job uses)."""
+    headers = row.get("headers")
+    if headers is None or (isinstance(headers, float) and headers != headers):
+        h = (0, ())
+    else:
+        h = (1, tuple((_nullable(x.get("name"), ""), _nullable(x.get("value"), ""))
+                      for x in list(headers)))
+    flag = row.get("is_last_msg")
+    return (_nullable(row.get("event_timestamp"), 0), _nullable(row.get("value"), 0),
+            -1 if _nullable(flag, 0)[0] == 0 else int(bool(flag)),
+            _nullable(row.get("msg_key"), ""), h)
+
+
 class RedeliveryFilter(StatefulProcessor):
     """Keep a message's first copy; drop copies landing at most ``window_ms`` after
     the previous copy read (equal landing times included). The message id is
     forgotten ``window_ms`` after its latest copy, by an event-time timer on the
-    landing time."""
+    landing time. The timer's time follows from the state, so moving it needs no
+    timer listing."""
 
     def __init__(self, window_ms: int, arrived: str = "ingest_ts"):
+        self.window_ms = window_ms
         self.window_us = window_ms * 1000
         self.arrived = arrived
 
@@ -238,19 +260,25 @@ class RedeliveryFilter(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         pdf = pd.concat(list(rows), ignore_index=True)
-        at = pd.to_datetime(pdf[self.arrived], utc=True).astype("int64") // 1000
-        order = at.sort_values(kind="stable").index
-        last = (self.last.get() or (None,))[0]
+        at = (pd.to_datetime(pdf[self.arrived], utc=True).astype("int64") // 1000).tolist()
+        if len(pdf) == 1:
+            order = [0]
+        else:
+            order = sorted(range(len(pdf)), key=lambda i: (at[i], _copy_order(pdf.iloc[i])))
+        previous = self.last.get()
+        last = previous[0] if previous else None
         keep = []
         for i in order:
-            a = int(at[i])
-            if last is None or a - last > self.window_us:
+            if last is None or at[i] - last > self.window_us:
                 keep.append(i)
-            last = a if last is None else max(last, a)
+            last = at[i] if last is None else max(last, at[i])
         self.last.update((last,))
-        _reset_timer(self.handle, last // 1000 + self.window_us // 1000)
+        if previous is None or previous[0] // 1000 != last // 1000:
+            if previous is not None:
+                self.handle.deleteTimer(previous[0] // 1000 + self.window_ms)
+            self.handle.registerTimer(last // 1000 + self.window_ms)
         if keep:
-            yield pdf.loc[keep]
+            yield pdf.iloc[keep]
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         self.last.clear()
