@@ -63,11 +63,16 @@ def _rows_frame(key: str, rows: list[tuple], starts: list[int], positions: list[
     }, columns=ROW_COLUMNS)
 
 
-def _reset_timer(handle: StatefulProcessorHandle, at_ms: int | None) -> None:
-    for t in list(handle.listTimers()):
-        handle.deleteTimer(t)
-    if at_ms is not None:
-        handle.registerTimer(int(at_ms))
+def _move_timer(handle: StatefulProcessorHandle, old_ms: int | None,
+                new_ms: int | None) -> None:
+    """Replace the key's one timer (known from state) by ``new_ms``; timers add up
+    rather than replace, so the old one is deleted first."""
+    if old_ms == new_ms:
+        return
+    if old_ms is not None:
+        handle.deleteTimer(int(old_ms))
+    if new_ms is not None:
+        handle.registerTimer(int(new_ms))
 
 
 class MarkerSessionProcessor(StatefulProcessor):
@@ -86,14 +91,15 @@ class MarkerSessionProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.buffer = handle.getListState("buffer", BUFFER_SCHEMA)
-        self.markers = handle.getValueState("markers", "n long")
+        self.markers = handle.getValueState("markers", "n long, timer long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         new = _input_tuples(rows)
         if new:
             self.buffer.appendList(new)
-        n = (self.markers.get() or (0,))[0] + sum(1 for r in new if r[4])
-        self.markers.update((n,))
+        n, timer = self.markers.get() or (0, None)
+        n += sum(1 for r in new if r[4])
+        self.markers.update((n, timer))
         if n > 0:
             yield from self._flush(key[0], timerValues.getCurrentWatermarkInMs())
 
@@ -127,15 +133,17 @@ class MarkerSessionProcessor(StatefulProcessor):
                 starts.append(rows[start][0])
                 positions.append(j - start)
             start = done = end
-        _reset_timer(self.handle, next_deadline)
+        n, timer = self.markers.get() or (0, None)
+        _move_timer(self.handle, timer, next_deadline)
         if done == 0:
+            self.markers.update((n, next_deadline))
             return
         rest = rows[done:]
         if rest:
             self.buffer.put(rest)
         else:
             self.buffer.clear()
-        self.markers.update((sum(1 for r in rest if r[4]),))
+        self.markers.update((sum(1 for r in rest if r[4]), next_deadline))
         yield _rows_frame(key, rows[:done], starts, positions)
 
     def close(self) -> None:
@@ -153,7 +161,7 @@ class TimeOrderProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.buffer = handle.getListState("buffer", BUFFER_SCHEMA)
-        self.next_seq = handle.getValueState("next_seq", "n long")
+        self.next_seq = handle.getValueState("next_seq", "n long, timer long")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         new = _input_tuples(rows)
@@ -168,15 +176,16 @@ class TimeOrderProcessor(StatefulProcessor):
         rows = sorted(self.buffer.get(), key=_sort_key)
         ready = [r for r in rows if r[0] <= watermark]
         rest = rows[len(ready):]
-        _reset_timer(self.handle, rest[0][0] if rest else None)
+        first, timer = self.next_seq.get() or (0, None)
+        next_timer = rest[0][0] if rest else None
+        _move_timer(self.handle, timer, next_timer)
+        self.next_seq.update((first + len(ready), next_timer))
         if not ready:
             return
         if rest:
             self.buffer.put(rest)
         else:
             self.buffer.clear()
-        first = (self.next_seq.get() or (0,))[0]
-        self.next_seq.update((first + len(ready),))
         yield _rows_frame(key, ready, [None] * len(ready),
                           list(range(first, first + len(ready))))
 
@@ -201,20 +210,20 @@ class ArrivalBufferProcessor(StatefulProcessor):
         new = _input_tuples(rows)
         if new:
             self.buffer.appendList(new)
-            marker, latest = self.armed.get() or (False, None)
-            marker = marker or any(bool(r[4]) for r in new)
+            was_marked, was_latest = self.armed.get() or (False, None)
+            marker = was_marked or any(bool(r[4]) for r in new)
             newest = max(r[0] for r in new)
-            latest = newest if latest is None else max(latest, newest)
+            latest = newest if was_latest is None else max(was_latest, newest)
             self.armed.update((marker, latest))
             if marker:
-                _reset_timer(self.handle, latest + self.gap_ms)
+                old = was_latest + self.gap_ms if was_marked else None
+                _move_timer(self.handle, old, latest + self.gap_ms)
         yield from ()
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         rows = sorted(self.buffer.get(), key=_sort_key)
         self.buffer.clear()
         self.armed.clear()
-        _reset_timer(self.handle, None)
         if rows:
             yield _rows_frame(key[0], rows, [rows[0][0]] * len(rows), list(range(len(rows))))
 
