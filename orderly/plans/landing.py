@@ -46,11 +46,13 @@ def first_copies(df: DataFrame) -> DataFrame:
     Copies of one message are few, so grouping by msg_id is balanced; ``min_by`` is
     combined map-side before the shuffle. Copies landed at the same instant are
     told apart by event time, value, marker flag, key and headers, so the choice is stable.
+    Columns missing from ``df`` are simply not carried (callers that do not need the
+    headers drop them first, which keeps them out of the shuffle).
     """
-    cols = [c for c in MSG_COLUMNS if c != "msg_id"]
-    first = F.struct(F.col("ingest_ts"), F.col("event_timestamp"), F.col("value"),
-                     F.coalesce(F.col("is_last_msg").cast("int"), F.lit(-1)), F.col("msg_key"),
-                     F.col("headers"))
+    cols = [c for c in MSG_COLUMNS if c != "msg_id" and c in df.columns]
+    first = F.struct(*[F.col(c) for c in ["ingest_ts", "event_timestamp", "value"]],
+                     F.coalesce(F.col("is_last_msg").cast("int"), F.lit(-1)),
+                     *[F.col(c) for c in ["msg_key", "headers"] if c in df.columns])
     g = df.groupBy("msg_id").agg(
         F.min_by(F.struct(*cols), first).alias("_first"),
         F.count(F.lit(1)).alias("n_copies"))

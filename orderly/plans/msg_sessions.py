@@ -354,7 +354,7 @@ def dedup_marker_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Marker sessions after keeping only the first landed copy of each message."""
     from orderly.plans.landing import first_copies
     from orderly.plans.common import valid_rows
-    firsts = valid_rows(first_copies(read_msg_events(spark, base_dir)))
+    firsts = valid_rows(first_copies(read_msg_events(spark, base_dir).drop("headers")))
     return marker_session_lists(firsts)
 
 
