@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderly.operators.keyed_scan import (
-    BUCKET, KEY, DEFAULT_BUCKET_MS, bucket_summary, running_values, scan_in_order, unpack_key,
+    KEY, DEFAULT_BUCKET_MS, bucket_summary, running_values, scan_in_order, unpack_key,
     with_bucket)
 from orderly.operators.sessions import (
     collect_sessions, gap_islands, island_table, label_marker_sessions, session_buckets)

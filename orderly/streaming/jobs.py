@@ -20,7 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderly.functions.events import event_time, is_marker, is_valid, reject_reason
+from orderly.functions.events import event_time, is_valid, reject_reason
 from orderly.functions.json_events import parse_event_bodies
 from orderly.plans.batches import flatten_batches
 from orderly.plans.common import GAP_MS, valid_msg_events
