@@ -32,15 +32,38 @@ def check_gap(gap: int) -> None:
         raise ValueError(f"session gap must be positive, got {gap!r}")
 
 
-def ordered_list(order: Sequence[str | Column], fields: Sequence[Column]) -> Column:
+def ordered_list(order: Sequence[str | Column], fields: Sequence[Column],
+                 payload_has_map: bool = False) -> Column:
     """Aggregate: the group's rows as an array of ``struct(*fields)`` sorted by ``order``.
 
     ``collect_list`` promises no order, so the rows are packed behind their sort key
-    and sorted with the built-in ``sort_array`` (codegen, no Python).
+    and sorted with the built-in ``sort_array`` (codegen, no Python). Maps are not
+    orderable, so a payload holding one is sorted with ``array_sort`` and a
+    comparator that looks at the sort key only.
     """
     o = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
-    packed = F.struct(o.alias("o"), F.struct(*fields).alias("e"))
-    return F.transform(F.sort_array(F.collect_list(packed)), lambda p: p["e"])
+    packed = F.collect_list(F.struct(o.alias("o"), F.struct(*fields).alias("e")))
+    return F.transform(_sorted_by(packed, "o", payload_has_map), lambda p: p["e"])
+
+
+def _sorted_by(arr: Column, field: str, payload_has_map: bool) -> Column:
+    """``arr`` (structs) in ascending order of ``field``: ``sort_array`` when every
+    part is orderable, otherwise ``array_sort`` comparing ``field`` alone."""
+    if not payload_has_map:
+        return F.sort_array(arr)
+    return F.array_sort(arr, lambda a, b: F.when(a[field] < b[field], -1)
+                        .when(a[field] > b[field], 1).otherwise(0))
+
+
+def _has_map(dtype) -> bool:
+    from pyspark.sql.types import ArrayType, MapType, StructType
+    if isinstance(dtype, MapType):
+        return True
+    if isinstance(dtype, ArrayType):
+        return _has_map(dtype.elementType)
+    if isinstance(dtype, StructType):
+        return any(_has_map(f.dataType) for f in dtype.fields)
+    return False
 
 
 def gap_islands(df: DataFrame, keys: Sequence[str], ts: str, tiebreak: Sequence[str],
@@ -152,14 +175,16 @@ def collect_sessions(rows: DataFrame, buckets: DataFrame, session_col: str, ts:
     session. ``sums`` are extra per-session sums, given as per-row expressions.
     """
     sums = sums or {}
+    has_map = _has_map(rows.select(F.struct(*fields)).schema)
     pieces = rows.groupBy(KEY, BUCKET).agg(
-        ordered_list(order, fields).alias("_part"),
+        ordered_list(order, fields, has_map).alias("_part"),
         *[F.sum(e).alias(f"_{n}") for n, e in sums.items()])
     b = buckets if keep is None else buckets.filter(keep)
     j = pieces.join(b.select(KEY, BUCKET, session_col, "_first", "_last", "_n"), [KEY, BUCKET])
     return j.groupBy(KEY, session_col).agg(
         F.min("_first").alias("_start"), F.max("_last").alias("_end"),
         F.sum("_n").alias("n_events"),
-        F.flatten(F.transform(F.sort_array(F.collect_list(F.struct(BUCKET, "_part"))),
+        F.flatten(F.transform(_sorted_by(F.collect_list(F.struct(BUCKET, "_part")), BUCKET,
+                                         has_map),
                               lambda p: p["_part"])).alias("events"),
         *[F.sum(f"_{n}").alias(n) for n in sums])

@@ -92,3 +92,14 @@ def test_non_positive_gap_is_rejected(spark):
     df = _events(spark, "0 1")
     with pytest.raises(ValueError):
         session_buckets(df, ["key"], "t", 0)
+
+
+def test_payload_with_a_map_is_kept_in_order(spark):
+    # Made-up events whose payload carries a map, which plain array sorting rejects.
+    rows = [("k", 2, EPOCH_MS + 2000, {"a": "2"}), ("k", 1, EPOCH_MS + 1000, {"a": "1"}),
+            ("k", 3, EPOCH_MS + 3000, None)]
+    df = spark.createDataFrame(rows, "key string, id long, t long, props map<string,string>")
+    x, s = session_buckets(df, ["key"], "t", GAP_MS)
+    c = collect_sessions(x, s, "island_start", "t", ["t", "id"], [F.col("id"), F.col("props")])
+    events = c.first()["events"]
+    assert [e["id"] for e in events] == [1, 2, 3] and events[0]["props"] == {"a": "1"}
