@@ -2,7 +2,9 @@
 rows to a quarantine table, and report row counts.
 
 ``JOBS`` names every job of the library; each is a function of (spark, base_dir).
-Results go to ``<out_dir>/<job>``, rejects to ``<out_dir>/<job>_quarantine``. The
+Results go to ``<out_dir>/<job>``, rejects to ``<out_dir>/<job>_quarantine``
+(``validate_events`` writes its quarantine as the result and the valid rows,
+unchanged, to ``<out_dir>/validate_events_clean``). The
 ``time_sorted`` result is range-partitioned and sorted by (msg_key, seq), so each
 key's rows read back in order, and a hot key is split over several files.
 """
@@ -100,6 +102,10 @@ def run(spark: SparkSession, job: str, base_dir: str, out_dir: str,
         df = df.repartitionByRange("msg_key", "seq").sortWithinPartitions("msg_key", "seq")
     df.write.mode(mode).parquet(out)
     report = {"job": job, "rows": spark.read.parquet(out).count()}
+    if job == "validate_events":
+        clean, _ = landing.split_valid(read_msg_events(spark, base_dir))
+        clean.write.mode(mode).parquet(f"{out}_clean")
+        report["clean"] = spark.read.parquet(f"{out}_clean").count()
     rejected = quarantine_of(spark, job, base_dir)
     if rejected is not None:
         rejected.write.mode(mode).parquet(f"{out}_quarantine")

@@ -110,7 +110,9 @@ class Replay:
         """Land every batch in order, running ``queries`` after each; then land the
         ``drain`` rows and run them twice more (the second run lets the watermark
         move past the drain row). ``once`` queries (stateless ones, such as a
-        quarantine) run a single time at the end over everything landed."""
+        quarantine) run a single time at the end over everything landed. The number
+        of batches and of rows dropped behind the watermark is written to the
+        run's ``report`` table."""
         for b in self.batch_ids:
             self.land(b)
             self.run(queries)
@@ -122,6 +124,10 @@ class Replay:
             self.run(queries)
         if once:
             self.run(once)
+        self.spark.createDataFrame(
+            [(len(self.report.batches), self.report.dropped_late)],
+            "batches long, dropped_late long").write.mode("overwrite").parquet(
+            self.path("report"))
         return self.report
 
 

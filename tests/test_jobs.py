@@ -22,3 +22,8 @@ def test_time_sorted_job_writes_ordered_table_and_quarantine(spark, sf001, scrat
 
 def test_every_job_is_callable():
     assert all(callable(f) for f in jobs.JOBS.values())
+
+
+def test_validate_job_splits_the_table(spark, sf001, scratch_dir):
+    report = jobs.run(spark, "validate_events", sf001, scratch_dir)
+    assert report["rows"] + report["clean"] == landing.read_msg_events(spark, sf001).count()
