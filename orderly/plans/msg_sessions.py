@@ -351,11 +351,16 @@ def sessions_by_gap(spark: SparkSession, base_dir: str,
 
 
 def dedup_marker_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Marker sessions after keeping only the first landed copy of each message."""
+    """Marker sessions after keeping only the first landed copy of each message.
+
+    The deduplicated rows are checkpointed (written below ``spark.checkpoint.dir``):
+    the session summary and the session lists both read them, and without the cut
+    each would repeat the shuffle by message id.
+    """
     from orderly.plans.landing import first_copies
     from orderly.plans.common import valid_rows
     firsts = valid_rows(first_copies(read_msg_events(spark, base_dir).drop("headers")))
-    return marker_session_lists(firsts)
+    return marker_session_lists(firsts.checkpoint())
 
 
 # Reference SQL (DuckDB) for the jobs above; see ``orderly.plans.common``.
