@@ -1,6 +1,6 @@
-"""The properties the original example tests check, on 5,000 generated events of one
-key in a random arrival order: exactly one session comes out, it is sorted, and it
-holds exactly the input events. Also the sortedness rule on small lists."""
+"""5,000 generated events of one key in a random arrival order: exactly one session
+comes out, it is sorted, and it holds exactly the input events. Also the sortedness
+rule on small lists."""
 
 from __future__ import annotations
 
