@@ -77,3 +77,24 @@ def test_sessions_match_model(spark):
     labeled = label_marker_sessions(df, ["key"], "t", ["id"], is_marker("is_end"), GAP_MS)
     got_open = {(r["key"], r["id"]) for r in labeled.filter(~F.col("closed")).collect()}
     assert got_open == open_rows
+
+
+def test_positions_match_model(spark):
+    rows = make_rows(seed=13)
+    df = spark.createDataFrame(rows, "key string, id long, t long, is_end boolean")
+    labeled = label_marker_sessions(df, ["key"], "t", ["id"], is_marker("is_end"), GAP_MS,
+                                    seq=True)
+    got = defaultdict(list)
+    for r in labeled.collect():
+        got[(r["key"], r["session_start"])].append((r["t"], r["id"], r["seq"], r["pos"]))
+    by_key = defaultdict(list)
+    for key, rid, t, _flag in rows:
+        by_key[key].append((t, rid))
+    order = {k: sorted(v) for k, v in by_key.items()}
+    for (key, _start), members in got.items():
+        members.sort()
+        assert [m[3] for m in members] == list(range(len(members)))
+        for t, rid, seq, _pos in members:
+            first = order[key].index((t, rid))
+            count = order[key].count((t, rid))
+            assert first <= seq < first + count
