@@ -50,3 +50,23 @@ def test_is_sorted_rule(spark, times, want):
     events = None if times is None else [(t,) for t in times]
     df = spark.createDataFrame([(events,)], "events array<struct<event_timestamp:bigint>>")
     assert df.select(list_is_sorted("events")).first()[0] == want
+
+
+def _sorted_rule(times):
+    if times is None:
+        return None
+    present = [t for t in times if t is not None]
+    return all(b >= a for a, b in zip(present, present[1:]))
+
+
+def test_is_sorted_rule_on_random_lists(spark):
+    import random
+    rng = random.Random(21)
+    lists = [None, []]
+    for _ in range(300):
+        n = rng.randrange(0, 8)
+        lists.append([rng.choice([None, 1, 2, 2, 3, 5]) for _ in range(n)])
+    rows = [(i, None if ts is None else [(t,) for t in ts]) for i, ts in enumerate(lists)]
+    df = spark.createDataFrame(rows, "i int, events array<struct<event_timestamp:bigint>>")
+    got = {r["i"]: r["ok"] for r in df.select("i", list_is_sorted("events").alias("ok")).collect()}
+    assert got == {i: _sorted_rule(ts) for i, ts in enumerate(lists)}
