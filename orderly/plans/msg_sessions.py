@@ -511,3 +511,8 @@ DEDUP_MARKER_SESSIONS_SQL = MARKER_SESSIONS_SQL.replace(
     "ORDER BY ingest_ts, event_timestamp NULLS FIRST, value, is_last_msg NULLS FIRST, "
     "msg_key NULLS FIRST, headers NULLS FIRST) AS rn FROM msg_events) WHERE rn = 1\n  AND ", 1).replace(
     "AND   WHERE", "AND", 1)
+
+COLLECT_SESSIONS_SQL = f"""SELECT msg_key, session_start, session_end, events
+FROM ({GAP_SESSIONS_SQL})"""
+
+DROP_KEYS_SQL = f"""SELECT events FROM ({GAP_SESSIONS_SQL})"""

@@ -16,6 +16,8 @@ CASES = [
     (visits.purchase_sessions, visits.PURCHASE_SESSIONS_SQL),
     (visits.user_event_sequence, visits.USER_EVENT_SEQUENCE_SQL),
     (msg_sessions.sort_gap_sessions, msg_sessions.GAP_SESSIONS_SQL),
+    (msg_sessions.collect_gap_sessions, msg_sessions.COLLECT_SESSIONS_SQL),
+    (msg_sessions.drop_keys, msg_sessions.DROP_KEYS_SQL),
     (msg_sessions.sort_marker_sessions, msg_sessions.MARKER_SESSIONS_SQL),
     (msg_sessions.sort_until_marker, msg_sessions.UNTIL_MARKER_SQL),
     (msg_sessions.index_marker_sessions, msg_sessions.MARKER_SESSION_ROWS_SQL),
