@@ -43,7 +43,8 @@ def train_language_model(labelled: DataFrame, text_column: str = "text", languag
     """Fit a model to a random sample of ``labelled``.
 
     The sample holds about ``max_rows`` rows at most, shared evenly by the languages.
-    Rows without text or language teach nothing. Raises ``ValueError`` when no row is left.
+    Rows without text or language teach nothing. When none is left, all text is of one
+    language, ``unlabelled``.
     """
     rows = labelled.select(F.col(text_column).cast("string").alias("text"),
                            F.col(language_column).cast("string").alias("language")).filter(
@@ -51,7 +52,7 @@ def train_language_model(labelled: DataFrame, text_column: str = "text", languag
     counts = {r["language"]: r["count"] for r in rows.groupBy("language").count()
               .orderBy(F.desc("count"), "language").limit(MAX_LANGUAGES).collect()}
     if not counts:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(["unlabelled"], np.zeros((1 << FEATURE_BITS, 1), np.float32), np.zeros((1, 1), np.float32))
     share = max_rows / len(counts)
     sample = rows.sampleBy("language", {k: min(1.0, share / n) for k, n in counts.items()}, seed).toPandas()
     sample = sample.sort_values(["language", "text"], ignore_index=True)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from orderly.session import checkpoint_root, ship_package
 
@@ -20,3 +22,8 @@ def for_python(df: DataFrame) -> DataFrame:
     """``df``, once the executors can run this package's Python functions on it."""
     ship_package(df.sparkSession)
     return df
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder for tables and files of this run, which every node of the cluster can reach."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
