@@ -54,11 +54,10 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     source = for_python(docs).select(F.col(id_column).cast("bigint").alias("doc_id"),
                                      F.col(text_column).cast("string").alias("text"))
     sketches = stored(source.mapInArrow(
-        _sketcher(width, percent),
-        "doc_id bigint, n_shingles bigint, set_key binary, probes array<bigint>"))
+        _sketcher(width, percent, probes=False), "doc_id bigint, n_shingles bigint, set_key binary"))
     classes = stored(sketches.filter("n_shingles > 0 and doc_id is not null")
                      .groupBy("set_key").agg(F.min("doc_id").alias("class_id")))
-    sets = stored(_candidate_sets(source, sketches, classes, width, percent))
+    sets = stored(_candidate_sets(source, classes, width, percent))
     groups = _linked_groups(sets, percent)
     labels = (classes.join(groups, classes["class_id"] == groups["node"], "left")
               .select("set_key", F.coalesce("component", "class_id").alias("component_id")))
@@ -104,19 +103,23 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int |
                     yield doc_id, window_hashes(hashes[start:end], end - start) if end > start else shingles[:0]
 
 
-def _sketcher(width: int, percent: int):
+def _sketcher(width: int, percent: int, probes: bool):
+    """Size and key of each row's set, with its first tokens by hash if ``probes``."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, sizes, keys, probes = [], [], [], []
+            ids, sizes, keys, first = [], [], [], []
             for doc_id, tokens in _sets([batch], width):
                 n = len(tokens)
                 ids.append(doc_id)
                 sizes.append(n)
                 keys.append(hashlib.blake2b(tokens.tobytes(), digest_size=16).digest() if n else None)
-                probes.append(tokens[:n - _least_overlap(n, percent) + _extra(n)].view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-                 _lists(probes)], ["doc_id", "n_shingles", "set_key", "probes"])
+                if probes:
+                    first.append(tokens[:n - _least_overlap(n, percent) + _extra(n)].view(np.int64))
+            columns = {"doc_id": pa.array(ids, pa.int64()), "n_shingles": pa.array(sizes, pa.int64()),
+                       "set_key": pa.array(keys, pa.binary())}
+            if probes:
+                columns["probes"] = _lists(first)
+            yield pa.RecordBatch.from_pydict(columns)
     return sketch
 
 
@@ -140,21 +143,24 @@ def _tokenizer(width: int):
     return tokens
 
 
-def _candidate_sets(source: DataFrame, sketches: DataFrame, classes: DataFrame,
-                    width: int, percent: int) -> DataFrame:
+def _candidate_sets(source: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
     """Whole sets of the classes that may link to another: ``class_id``, ``tokens``.
 
     Linked sets share, of their first tokens by hash, as many as were added beyond the
-    necessary ones. Classes with fewer such tokens in any other class have no partner.
+    necessary ones. Classes with fewer such tokens in any other class have no partner. The
+    texts are read again for this, which costs less than keeping every set.
     """
-    first = (sketches.join(classes.select("class_id"), sketches["doc_id"] == classes["class_id"], "left_semi")
-             .dropDuplicates(["doc_id"])
-             .select(F.col("doc_id").alias("class_id"), "n_shingles", F.explode("probes").alias("token")))
-    common = first.groupBy("token").count().filter("count > 1").select("token")
-    able = (first.join(common, "token").groupBy("class_id", "n_shingles").count()
-            .filter(F.col("count") >= F.ceil(F.col("n_shingles") * EXTRA_PERCENT / 100))
-            .select("class_id"))
-    return (source.join(able, source["doc_id"] == able["class_id"], "left_semi")
+    first = (source.filter("doc_id is not null")
+             .mapInArrow(_sketcher(width, percent, probes=True),
+                         "doc_id bigint, n_shingles bigint, set_key binary, probes array<bigint>")
+             .select("doc_id", F.ceil(F.col("n_shingles") * EXTRA_PERCENT / 100).cast("int").alias("least"),
+                     F.xxhash64("set_key").alias("set_hash"), F.explode("probes").alias("token")))
+    common = (first.groupBy("token").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
+              .filter("low <> high").select("token"))
+    able = (first.select("doc_id", "least", "token").join(common, "token").groupBy("doc_id", "least").count()
+            .filter("count >= least").select("doc_id")
+            .join(classes.select("class_id"), F.col("doc_id") == F.col("class_id"), "left_semi"))
+    return (source.join(stored(able), "doc_id", "left_semi")
             .mapInArrow(_tokenizer(width), "class_id bigint, tokens array<bigint>")
             .dropDuplicates(["class_id"]))
 
