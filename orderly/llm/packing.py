@@ -26,7 +26,9 @@ from orderly.llm.words import ragged_take, split_words, text_slices
 # padding and fits a task's memory many times over.
 GROUP_BYTES = 8 << 20
 # Distinct words whose token ids a Python worker remembers.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
+# Words encoded in one call, whose details take far more memory than their ids.
+WORDS_PER_CALL = 10_000
 
 PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary")
 PACKED = PIECES + ", sequence_id bigint, offset bigint"
@@ -119,14 +121,14 @@ class WordTokenizer:
             self._forget()
         if len(distinct) > CACHED_WORDS:
             self.ends = np.zeros(len(distinct) + 1, np.int64)
-        self._learn([w for w in distinct if w not in self.known])
+        new = [w for w in distinct if w not in self.known]
+        for at in range(0, len(new), WORDS_PER_CALL):
+            self._learn(new[at:at + WORDS_PER_CALL])
         numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
         ids, ends = ragged_take(self.ids, self.ends, numbers[coded.indices.to_numpy()] if len(words) else numbers)
         return ids, ends[offsets]
 
     def _learn(self, new: list[str]) -> None:
-        if not new:
-            return
         encoding = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
         ids = np.array(encoding.ids, np.uint32)
         at = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 0]
