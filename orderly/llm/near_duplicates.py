@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderly.llm.components import connected_components
-from orderly.llm.shared import for_python, stored
+from orderly.llm.shared import for_python, id_list, stored
 from orderly.llm.words import hash_words, split_words, text_slices, window_hashes
 
 # Tokens beyond the necessary ones that a document shows in the first round, per 100: it
@@ -49,7 +49,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     Null, empty and blank texts have an empty set and stay alone. Rows without an id can
     link others only through rows that have one, and get the component of their text's
-    class, or null. Repeated rows each return a row. Other columns are ignored.
+    class, or null. Repeated rows each return a row; different texts under one id are taken
+    for one document. Other columns are ignored.
     """
     source = for_python(docs).select(F.col(id_column).cast("bigint").alias("doc_id"),
                                      F.col(text_column).cast("string").alias("text"))
@@ -73,10 +74,12 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     as nothing names the copy to drop.
     """
     groups = near_duplicate_groups(docs, id_column, text_column, width, percent)
-    dropped = groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct()
-    repeated = (docs.groupBy(F.col(id_column).alias("_repeated")).count()
-                .filter("count > 1 and _repeated is not null").select("_repeated"))
+    dropped = id_list(groups.filter("doc_id <> component_id").select(F.col("doc_id").alias("_dropped")).distinct())
+    repeated = id_list(docs.groupBy(F.col(id_column).alias("_repeated")).count()
+                       .filter("count > 1 and _repeated is not null").select("_repeated"))
     kept = docs.join(dropped, docs[id_column] == dropped["_dropped"], "left_anti")
+    if repeated.isEmpty():
+        return kept
     single = kept.join(repeated, kept[id_column] == repeated["_repeated"], "left_anti")
     once = kept.join(repeated, kept[id_column] == repeated["_repeated"], "left_semi")
     return single.unionByName(once.dropDuplicates([id_column]))
@@ -154,13 +157,14 @@ def _candidate_sets(source: DataFrame, classes: DataFrame, width: int, percent:
              .mapInArrow(_sketcher(width, percent, probes=True),
                          "doc_id bigint, n_shingles bigint, set_key binary, probes array<bigint>")
              .select("doc_id", F.ceil(F.col("n_shingles") * EXTRA_PERCENT / 100).cast("int").alias("least"),
-                     F.xxhash64("set_key").alias("set_hash"), F.explode("probes").alias("token")))
-    common = (first.groupBy("token").agg(F.min("set_hash").alias("low"), F.max("set_hash").alias("high"))
-              .filter("low <> high").select("token"))
-    able = (first.select("doc_id", "least", "token").join(common, "token").groupBy("doc_id", "least").count()
+                     F.explode("probes").alias("token")))
+    # Copies of one set share all their tokens, so their class passes whether or not it has
+    # a partner.
+    common = first.groupBy("token").count().filter("count > 1").select("token")
+    able = (first.join(common, "token").groupBy("doc_id", "least").count()
             .filter("count >= least").select("doc_id")
             .join(classes.select("class_id"), F.col("doc_id") == F.col("class_id"), "left_semi"))
-    return (source.join(stored(able), "doc_id", "left_semi")
+    return (source.join(id_list(able), "doc_id", "left_semi")
             .mapInArrow(_tokenizer(width), "class_id bigint, tokens array<bigint>")
             .dropDuplicates(["class_id"]))
 

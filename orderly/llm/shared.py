@@ -5,9 +5,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderly.session import checkpoint_root, ship_package
 
+# Ids that are sent to every executor rather than shuffled: some tens of MB there.
+BROADCAST_IDS = 2_000_000
+
 
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep its rows in the folder ``spark.checkpoint.dir`` names,
@@ -27,3 +31,11 @@ def for_python(df: DataFrame) -> DataFrame:
 def new_folder(spark: SparkSession, name: str) -> str:
     """A folder for tables and files of this run, which every node of the cluster can reach."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def id_list(ids: DataFrame) -> DataFrame:
+    """A stored table of single ids to join long texts with. When its rows, which are
+    counted, are few enough, it is broadcast and the texts stay where they are; otherwise
+    both sides are shuffled."""
+    ids = stored(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
