@@ -61,17 +61,30 @@ def list_is_sorted(arr: str | Column, field: str = "event_timestamp") -> Column:
     """Whether the non-null ``field`` values of an array of structs never decrease.
 
     Ties, empty lists and single elements are sorted; a null list gives null.
-    Built only from higher-order array functions, so it stays inside codegen.
+    One pass over the list, carrying the last time seen.
     """
-    times = F.filter(F.transform(col(arr), lambda e: e[field]), lambda t: t.isNotNull())
-    ok = F.forall(
-        F.sequence(F.lit(1), F.greatest(F.size(times) - 1, F.lit(1))),
-        lambda i: (F.size(times) <= i) | (F.get(times, i) >= F.get(times, i - 1)),
-    )
-    return F.when(col(arr).isNull(), F.lit(None).cast("boolean")).otherwise(ok)
+    def step(state: Column, event: Column) -> Column:
+        time = event[field].cast("bigint")
+        return F.struct(F.coalesce(time, state["last"]).alias("last"),
+                        (state["ok"] & F.coalesce(time >= state["last"], F.lit(True))).alias("ok"))
+
+    start = F.struct(F.lit(None).cast("bigint").alias("last"), F.lit(True).alias("ok"))
+    return F.aggregate(col(arr), start, step, lambda state: state["ok"])
 
 
 def normalise_key(key: str | Column = "msg_key") -> Column:
     """Key with surrounding Unicode white space removed, then in lower case."""
     stripped = F.regexp_replace(col(key), r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", "")
     return F.lower(stripped)
+
+
+def utc_date(at: str | Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(col(at)) / F.lit(86_400_000_000)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
+def utc_hour(at: str | Column) -> Column:
+    """The start of a timestamp's hour in UTC, whatever the session's time zone."""
+    hour = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(col(at)) / F.lit(hour)) * F.lit(hour))

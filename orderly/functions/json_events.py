@@ -15,7 +15,7 @@ object), ``bad_field`` (repeated field, wrong type, out of range), ``no_key``,
 ``no_time`` (absent, null, 0 or below), ``future_time``.
 
 Everything is built from Spark's JSON and VARIANT expressions (``json_object_keys``,
-``try_parse_json``, ``schema_of_variant``), so parsing stays in the JVM and in
+``from_json``, ``schema_of_variant``), so parsing stays in the JVM and in
 whole-stage code generation; no Python runs per row.
 """
 
@@ -43,6 +43,8 @@ FIELD_NAMES = {
 
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 LONG_MIN, LONG_MAX = -(2 ** 63), 2 ** 63 - 1
+# Only these fields are read from a body; whatever else it holds, repeated or not, is skipped.
+_KNOWN_FIELDS = ", ".join(f"{name} variant" for names in FIELD_NAMES.values() for name in names)
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
 
@@ -52,7 +54,7 @@ def _occurrences(keys: Column, names: tuple[str, ...]) -> Column:
 
 def _field(v: Column, names: tuple[str, ...]) -> Column:
     """The field's value as a VARIANT, whichever spelling is present."""
-    return F.coalesce(*[F.try_variant_get(v, f"$.{n}", "variant") for n in names])
+    return F.coalesce(*[v[n] for n in names])
 
 
 def _integer(field: Column, kind: Column, raw: Column) -> Column:
@@ -64,9 +66,9 @@ def _integer(field: Column, kind: Column, raw: Column) -> Column:
     """
     as_number = F.try_variant_get(field, "$", "decimal(38,0)")
     as_text = F.try_variant_get(field, "$", "string")
-    whole = kind.startswith("DECIMAL(") & kind.endswith(",0)") & raw.rlike("^-?[0-9]+$")
+    whole = kind.startswith("DECIMAL(") & kind.endswith(",0)") & raw.rlike(r"^-?[0-9]+\z")
     is_int = kind.isin(*_INTEGER_TYPES) | whole
-    is_digits = (kind == "STRING") & as_text.rlike("^[0-9]+$")
+    is_digits = (kind == "STRING") & as_text.rlike(r"^[0-9]+\z")
     return F.when(is_int, as_number).when(is_digits, as_text.try_cast("decimal(38,0)"))
 
 
@@ -83,11 +85,11 @@ def parse_event_bodies(df: DataFrame, body: str = "body",
     each field is extracted once, however often the rules look at it.
     """
     stage = df.withColumn("_keys", F.json_object_keys(F.col(body))).withColumn(
-        "_v", F.try_parse_json(F.col(body)))
+        "_v", F.from_json(F.col(body), _KNOWN_FIELDS))
     stage = stage.select("*", *[
         _occurrences(F.col("_keys"), n).alias(f"_c_{f}") for f, n in FIELD_NAMES.items()], *[
         _field(F.col("_v"), n).alias(f"_f_{f}") for f, n in FIELD_NAMES.items()])
-    stage = stage.select("*", *[F.schema_of_variant(F.col(f"_f_{f}")).alias(f"_k_{f}")
+    stage = stage.select("*", *[F.coalesce(F.schema_of_variant(F.col(f"_f_{f}")), F.lit("VOID")).alias(f"_k_{f}")
                                 for f in FIELD_NAMES])
     stage = stage.select(
         "*", _integer(F.col("_f_value"), F.col("_k_value"),
@@ -99,11 +101,12 @@ def parse_event_bodies(df: DataFrame, body: str = "body",
     present = {f: count(f) >= 1 for f in FIELD_NAMES}
     absent_or_null = {f: ~present[f] | (kind(f) == "VOID") for f in FIELD_NAMES}
     repeated = F.greatest(*[count(f) for f in FIELD_NAMES]) > 1
-    # A JSON object's text starts with "{" and ends with "}"; anything after the
-    # closing brace makes the body malformed.
-    closed = F.col(body).rlike(r"^\s*\{[\s\S]*\}\s*$")
-    malformed = (F.col(body).isNull() | F.col("_keys").isNull() | ~closed
-                 | (F.col("_v").isNull() & ~repeated))
+    # Parsers stop at an object's closing brace. Text after it shows when the body stands
+    # alone in a list, or as a field's value, and doesn't fit there.
+    in_list = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    in_field = F.json_object_keys(F.concat(F.lit('{"body":'), F.col(body), F.lit("}")))
+    alone = F.coalesce((in_list == 1) & (F.size(in_field) == 1), F.lit(False))
+    malformed = F.col(body).isNull() | F.col("_keys").isNull() | ~alone
     key_bad = present["key"] & ~kind("key").isin("STRING", "VOID")
     value_num, time_num = F.col("_n_value"), F.col("_n_time")
     value_bad = present["value"] & (value_num.isNull() | ~value_num.between(INT_MIN, INT_MAX))

@@ -11,69 +11,31 @@ key's rows read back in order, and a hot key is split over several files.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from inspect import isfunction, signature
+from types import ModuleType
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderly.plans import batches, landing, msg_sessions, raw, upserts, visits
 from orderly.sources.tables import read_msg_events, read_raw_messages
 
-JOBS = {
-    "visit_sessions": visits.visit_sessions,
-    "purchase_sessions": visits.purchase_sessions,
-    "user_event_sequence": visits.user_event_sequence,
-    "sort_gap_sessions": msg_sessions.sort_gap_sessions,
-    "sort_marker_sessions": msg_sessions.sort_marker_sessions,
-    "sort_until_marker": msg_sessions.sort_until_marker,
-    "index_marker_sessions": msg_sessions.index_marker_sessions,
-    "time_sorted": msg_sessions.time_sorted,
-    "sequence_number": msg_sessions.sequence_number,
-    "assign_sessions": msg_sessions.assign_sessions,
-    "collect_sessions": msg_sessions.collect_gap_sessions,
-    "drop_keys": msg_sessions.drop_keys,
-    "session_event_time": msg_sessions.session_event_time,
-    "close_after_marker": msg_sessions.close_after_marker,
-    "marker_seen": msg_sessions.marker_seen,
-    "session_summaries": msg_sessions.session_summaries,
-    "open_marker_buffers": msg_sessions.open_marker_buffers,
-    "marker_quality": msg_sessions.marker_quality,
-    "daily_session_counts": msg_sessions.daily_session_counts,
-    "largest_sessions": msg_sessions.largest_sessions,
-    "single_session": msg_sessions.single_session,
-    "same_events": msg_sessions.same_events,
-    "inter_event_gaps": msg_sessions.inter_event_gaps,
-    "gap_quantiles": msg_sessions.gap_quantiles,
-    "session_length_quantiles": msg_sessions.session_length_quantiles,
-    "sessions_by_gap": msg_sessions.sessions_by_gap,
-    "dedup_marker_sessions": msg_sessions.dedup_marker_sessions,
-    "assign_event_time": landing.assign_event_time,
-    "key_by": landing.key_by,
-    "validate_events": landing.validate_events,
-    "drop_redeliveries": landing.drop_redeliveries,
-    "redelivery_report": landing.redelivery_report,
-    "key_variants": landing.key_variants,
-    "largest_keys": landing.largest_keys,
-    "approx_active_keys": landing.approx_active_keys,
-    "lateness_quantiles": landing.lateness_quantiles,
-    "arrival_disorder": landing.arrival_disorder,
-    "arrival_inversions": landing.arrival_inversions,
-    "max_lateness": landing.max_lateness,
-    "late_rows_for_delay": landing.late_rows_for_delay,
-    "reorder_buffer_peak": landing.reorder_buffer_peak,
-    "late_rows_by_key": landing.late_rows_by_key,
-    "disorder_events": landing.disorder_events,
-    "flatten_event_batches": batches.flatten_event_batches,
-    "is_sorted": batches.is_sorted,
-    "sort_events": batches.sort_events,
-    "batch_order_report": batches.batch_order_report,
-    "duplicate_uploads": batches.duplicate_uploads,
-    "batch_upload_sessions": batches.batch_upload_sessions,
-    "ingest_raw_messages": raw.ingest_raw_messages,
-    "quarantine_reasons": raw.quarantine_reasons,
-    "duplicate_deliveries": raw.duplicate_deliveries,
-    "raw_message_sessions": raw.raw_message_sessions,
-    "gap_sessions_upsert": upserts.gap_sessions_upsert,
-    "marker_sessions_upsert": upserts.marker_sessions_upsert,
-}
+def _jobs_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The modules' own functions that a session and a folder suffice for, by name."""
+    def is_job(name: str, value: object, module: ModuleType) -> bool:
+        if not isfunction(value) or value.__module__ != module.__name__ or name.startswith("_"):
+            return False
+        first, second, *others = [*signature(value).parameters.values(), None, None]
+        return (first is not None and second is not None and (first.name, second.name) == ("spark", "base_dir")
+                and all(p is None or p.default is not p.empty for p in others)
+                and value.__annotations__.get("return") == "DataFrame")
+
+    return {name: job for module in modules for name, job in vars(module).items()
+            if is_job(name, job, module)}
+
+
+JOBS = _jobs_of(visits, msg_sessions, landing, batches, raw, upserts)
 
 # Jobs whose input is the raw message topic; the others validate landed events.
 RAW_INPUT = {"ingest_raw_messages", "raw_message_sessions"}

@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderly.functions.events import epoch_ms_floor, event_time, normalise_key, reject_reason
+from orderly.functions.events import (
+    epoch_ms_floor, event_time, normalise_key, reject_reason, utc_date, utc_hour)
 from orderly.operators.keyed_scan import running_values, with_bucket
 from orderly.plans.common import GAP_MS, VALID_EVENTS_CTE, ts_sql, valid_msg_events
 from orderly.sources.tables import read_msg_events
@@ -50,13 +51,15 @@ def first_copies(df: DataFrame) -> DataFrame:
     headers drop them first, which keeps them out of the shuffle).
     """
     cols = [c for c in MSG_COLUMNS if c != "msg_id" and c in df.columns]
-    first = F.struct(*[F.col(c) for c in ["ingest_ts", "event_timestamp", "value"]],
-                     F.coalesce(F.col("is_last_msg").cast("int"), F.lit(-1)),
-                     *[F.col(c) for c in ["msg_key", "headers"] if c in df.columns])
-    g = df.groupBy("msg_id").agg(
-        F.min_by(F.struct(*cols), first).alias("_first"),
-        F.count(F.lit(1)).alias("n_copies"))
-    return g.select("msg_id", *[F.col(f"_first.{c}").alias(c) for c in cols], "n_copies")
+    # Ordering fields first, each column once; an unset marker flag is coded -1.
+    order = ["ingest_ts", "event_timestamp", "value", "is_last_msg", "msg_key", "headers"]
+    flag = F.coalesce(F.col("is_last_msg").cast("int"), F.lit(-1)).alias("is_last_msg")
+    row = F.struct(*[flag if c == "is_last_msg" else F.col(c) for c in order if c in df.columns])
+    g = df.groupBy("msg_id").agg(F.min(row).alias("_first"), F.count(F.lit(1)).alias("n_copies"))
+    marked = F.col("_first.is_last_msg")
+    return g.select("msg_id", *[
+        (F.when(marked >= 0, marked == 1) if c == "is_last_msg" else F.col(f"_first.{c}")).alias(c)
+        for c in cols], "n_copies")
 
 
 def drop_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -111,7 +114,7 @@ def largest_keys(spark: SparkSession, base_dir: str, top: int = 20) -> DataFrame
 def approx_active_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event-time hour: valid rows and an estimate (HLL++) of distinct keys."""
     v = valid_msg_events(spark, base_dir)
-    hour = F.date_trunc("hour", event_time("event_timestamp")).alias("hour")
+    hour = utc_hour(event_time("event_timestamp")).alias("hour")
     return v.groupBy(hour).agg(
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.approx_count_distinct("msg_key", 0.01).cast("long").alias("approx_keys"))
@@ -122,7 +125,7 @@ def lateness_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     v = valid_msg_events(spark, base_dir)
     delay = epoch_ms_floor("ingest_ts") - F.col("event_timestamp")
     q = F.percentile_approx(delay, [0.5, 0.9, 0.99, 0.999], 10000)
-    g = v.groupBy(F.to_date("ingest_ts").alias("ingest_date")).agg(
+    g = v.groupBy(utc_date("ingest_ts").alias("ingest_date")).agg(
         F.count(F.lit(1)).alias("n_rows"), q.alias("_q"))
     return g.select("ingest_date", F.col("n_rows").cast("long"),
                     *[F.col("_q")[i].cast("long").alias(n) for i, n in

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderly.functions.events import utc_date
 from orderly.operators.keyed_scan import (
     KEY, DEFAULT_BUCKET_MS, bucket_summary, running_values, scan_in_order, unpack_key,
     with_bucket)
@@ -210,14 +211,14 @@ def marker_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_session_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per UTC day: valid rows, active keys, gap sessions and closed marker sessions."""
     v = valid_msg_events(spark, base_dir)
-    day = F.to_date(ms_ts(TS))
+    day = utc_date(ms_ts(TS))
     rows = (v.groupBy(day.alias("day"), "msg_key").agg(F.count(F.lit(1)).alias("_n"))
             .groupBy("day").agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_keys")))
     islands = island_table(_buckets(spark, base_dir))
-    gaps = (islands.groupBy(F.to_date(ms_ts("island_start")).alias("day"))
+    gaps = (islands.groupBy(utc_date(ms_ts("island_start")).alias("day"))
             .agg(F.count(F.lit(1)).alias("n_gap_sessions")))
     marks = (islands.filter(F.col("closed")).select(KEY, "session_start").distinct()
-             .groupBy(F.to_date(ms_ts("session_start")).alias("day"))
+             .groupBy(utc_date(ms_ts("session_start")).alias("day"))
              .agg(F.count(F.lit(1)).alias("n_marker_sessions")))
     out = rows.join(gaps, "day", "left").join(marks, "day", "left")
     return out.select("day", F.col("n_rows").cast("long"), F.col("n_keys").cast("long"),

@@ -19,10 +19,13 @@ nothing. All folders live below ``root``; nothing is deleted.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderly.functions.events import utc_date
 from orderly.operators.sessions import label_marker_sessions
 from orderly.plans.common import EVENT_FIELDS, GAP_MS, KEYS, TIEBREAK, TS, marker
 from orderly.plans.landing import split_valid
@@ -36,7 +39,7 @@ LOG_SCHEMA = "run long, day date, version string"
 
 def landing_dates(spark: SparkSession, base_dir: str) -> list[dt.date]:
     """The UTC landing dates present, in order (one row per day reaches the driver)."""
-    days = (read_msg_events(spark, base_dir).select(F.to_date("ingest_ts").alias("d"))
+    days = (read_msg_events(spark, base_dir).select(utc_date("ingest_ts").alias("d"))
             .distinct().orderBy("d").collect())
     return [r["d"] for r in days if r["d"] is not None]
 
@@ -53,7 +56,9 @@ class DailyTable:
         try:
             self._log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log").orderBy(
                 "run").collect()
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             self._log = []
 
     def log(self) -> list:
@@ -73,7 +78,9 @@ class DailyTable:
         self._log.append(entry.first())
 
     def next_version(self) -> str:
-        return f"{self.root}/v{len(self.log()):06d}"
+        """A folder of its own for each attempt, so that what a failed run left is in nobody's
+        way: only a version that the log names counts."""
+        return f"{self.root}/v{len(self.log()):06d}-{uuid.uuid4().hex[:12]}"
 
 
 def _day_rows(spark: SparkSession, base_dir: str, day: dt.date, root: str) -> DataFrame:

@@ -49,6 +49,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def prepare_streaming(spark: SparkSession) -> None:
+    """What stateful streams need of a session that was made elsewhere."""
+    ship_package(spark)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    spark.conf.set(key, DEFAULT_CONF[key])
+
+
 # Applications whose executors have the package.
 _shipped: set[str] = set()
 

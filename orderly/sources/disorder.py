@@ -11,7 +11,7 @@ the same output.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderly.operators.keyed_scan import scan_in_order
@@ -34,7 +34,10 @@ def disorder(df: DataFrame, seed: int, rows_per_batch: int = ROWS_PER_BATCH,
     """
     cols = df.columns
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-    x = df.withColumn("_h", h).withColumn("_all", F.lit(0))
+    # Repeated rows share a hash; their number among the repeats tells them apart.
+    repeats = Window.partitionBy("_h").orderBy("_h")
+    x = (df.withColumn("_h", h).withColumn("_copy", F.row_number().over(repeats))
+         .withColumn("_h", F.xxhash64(F.lit(seed), "_h", "_copy")).drop("_copy").withColumn("_all", F.lit(0)))
     if max_delay_ms is None:
         x = x.withColumn("_sk", F.col("_h"))
         width = 1 << HASH_BUCKET_SHIFT

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,11 +28,16 @@ from orderly.plans.common import GAP_MS, valid_msg_events
 from orderly.sources.tables import (
     EVENT_BATCHES_SCHEMA, MSG_EVENTS_SCHEMA, RAW_MESSAGES_SCHEMA, read_event_batches,
     read_msg_events, read_raw_messages)
+from orderly.streaming import processors
 from orderly.streaming.processors import (
     ROW_SCHEMA, ArrivalBufferProcessor, MarkerSessionProcessor, TimeOrderProcessor)
 from orderly.streaming.replay import (
     ARRIVAL_BATCH, DAY_US, DRAIN_KEY, Replay, ReplayReport, drain_row)
 
+# The worker that sets up a stateful stream doesn't see shipped packages, so the processors
+# travel with the query.
+register_pickle_by_value(processors)
+
 # Watermark delay of the event-time jobs: 48 hours.
 DELAY_MS = 48 * 3600 * 1000
 DELAY = "48 hours"
@@ -141,7 +147,9 @@ def run_gap_sessions_stream(spark: SparkSession, base_dir: str,
     report = rp.replay({"sessions": _gap_sessions_writer(sink, delay=delay)},
                        drain=_msg_drain(spark, latest),
                        once={"quarantine": _quarantine(quarantine)})
-    return read_batches(spark, sink).filter(F.col("msg_key") != DRAIN_KEY), report
+    out = read_batches(spark, sink).filter(F.col("msg_key") != DRAIN_KEY)
+    rp.record_late(valid_msg_events(spark, base_dir).count() - (out.agg(F.sum("n_events")).first()[0] or 0))
+    return out, report
 
 
 def sort_gap_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -160,17 +168,41 @@ def emit_on_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def drop_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Gap sessions with no allowed lateness (watermark delay 0): per micro-batch,
-    the rows discarded because their session window had expired, and the watermark."""
-    _, report = run_gap_sessions_stream(spark, base_dir, delay="0 seconds")
-    rows = []
-    for i, p in enumerate(report.progress):
-        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0))
-                      for op in p.get("stateOperators", []) or [])
-        rows.append((i, int(p.get("numInputRows", 0)), dropped,
-                     (p.get("eventTime") or {}).get("watermark")))
-    return spark.createDataFrame(
-        rows, "progress_index int, input_rows long, dropped_late long, watermark string")
+    """Gap sessions with no allowed lateness (watermark delay 0): per key, its valid events
+    and how many were discarded because their session's window had expired."""
+    out, _ = run_gap_sessions_stream(spark, base_dir, delay="0 seconds")
+    return late_events(valid_msg_events(spark, base_dir), out)
+
+
+def late_events(valid: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Events of each key that are in none of the emitted ``sessions``. Counted from the
+    events themselves: the engine's own count is taken after equal times were merged."""
+    emitted = sessions.groupBy("msg_key").agg(F.sum("n_events").alias("_emitted"))
+    return (valid.groupBy("msg_key").agg(F.count(F.lit(1)).alias("n_events")).join(emitted, "msg_key", "left")
+            .select("msg_key", "n_events", (F.col("n_events") - F.coalesce("_emitted", F.lit(0))).alias("dropped_late")))
+
+
+# ---------------------------------------------------------------- counts per minute
+
+
+def events_by_minute_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Events per key and minute, each minute emitted once when the watermark passes it."""
+    rp = _msg_replay(spark, base_dir, "minutes")
+    sink = rp.path("minutes")
+
+    def build(df: DataFrame, checkpoint: str):
+        counts = (_valid_stream(df).withWatermark("_et", DELAY).groupBy("msg_key", F.window("_et", "1 minute"))
+                  .agg(F.count(F.lit(1)).alias("n_events"))
+                  .select("msg_key", F.col("window.start").alias("minute"), "n_events"))
+        return _parquet_sink(sink)(counts, checkpoint)
+
+    valid = valid_msg_events(spark, base_dir)
+    rp.replay({"minutes": build}, drain=_msg_drain(spark, _latest_valid_ms(valid)),
+              once={"quarantine": _quarantine(rp.path("quarantine"))})
+    out = spark.read.schema("msg_key string, minute timestamp, n_events bigint").parquet(sink).filter(
+        F.col("msg_key") != DRAIN_KEY)
+    rp.record_late(valid.count() - (out.agg(F.sum("n_events")).first()[0] or 0))
+    return out
 
 
 # ---------------------------------------------------------------- stateful processors

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from orderly.session import checkpoint_root
+from orderly.session import checkpoint_root, prepare_streaming
 
 ARRIVAL_BATCH = "arrival_batch"
 # The drain row's arrival batch: it never appears among real batches.
@@ -52,7 +52,6 @@ class ReplayReport:
     run_dir: str
     batches: list[int] = field(default_factory=list)
     dropped_late: int = 0
-    progress: list[dict] = field(default_factory=list)
 
 
 QueryBuilder = Callable[[DataFrame, str], DataStreamWriter]
@@ -68,6 +67,7 @@ class Replay:
 
     def __init__(self, spark: SparkSession, source: DataFrame, schema: str, arrival: str,
                  name: str, span_us: int = DAY_US):
+        prepare_streaming(spark)
         self.spark = spark
         self.schema = f"{schema}, {ARRIVAL_BATCH} bigint"
         self.report = ReplayReport(new_run_dir(spark, name))
@@ -100,19 +100,13 @@ class Replay:
             writer = build(self.stream(), self.path(f"checkpoints/{name}"))
             q = writer.trigger(availableNow=True).start()
             q.awaitTermination()
-            for p in q.recentProgress:
-                self.report.progress.append(p)
-                for op in p.get("stateOperators", []) or []:
-                    self.report.dropped_late += int(op.get("numRowsDroppedByWatermark", 0))
 
     def replay(self, queries: dict[str, QueryBuilder], drain: DataFrame | None = None,
                once: dict[str, QueryBuilder] | None = None) -> ReplayReport:
         """Land every batch in order, running ``queries`` after each; then land the
         ``drain`` rows and run them twice more (the second run lets the watermark
         move past the drain row). ``once`` queries (stateless ones, such as a
-        quarantine) run a single time at the end over everything landed. The number
-        of batches and of rows dropped behind the watermark is written to the
-        run's ``report`` table."""
+        quarantine) run a single time at the end over everything landed."""
         for b in self.batch_ids:
             self.land(b)
             self.run(queries)
@@ -124,12 +118,15 @@ class Replay:
             self.run(queries)
         if once:
             self.run(once)
-        self.spark.createDataFrame(
-            [(len(self.report.batches), self.report.dropped_late)],
-            "batches long, dropped_late long").write.mode("overwrite").parquet(
-            self.path("report"))
         return self.report
 
+    def record_late(self, dropped: int) -> None:
+        """Write the number of batches and of events dropped behind the watermark to the
+        run's ``report`` table. The caller counts events, read minus emitted."""
+        self.report.dropped_late = dropped
+        self.spark.createDataFrame([(len(self.report.batches), dropped)],
+                                   "batches long, dropped_late long").write.parquet(self.path("report"))
+
 
 def drain_row(spark: SparkSession, columns: Sequence[tuple[str, str]], values: dict) -> DataFrame:
     """A one-row DataFrame of the given (name, type) columns; missing values are null."""
