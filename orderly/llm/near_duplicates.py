@@ -203,11 +203,16 @@ def _linked_groups(sets: DataFrame, percent: int) -> DataFrame:
         found = stored(_verified(pairs.distinct(), sets, percent))
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
+        if found.count() * 20 < n_sets:  # other pivots would link hardly any more
+            mixed = _mixed_lists(_labelled(lists, groups))
+            break
         # Another member of each list is its pivot next time.
         lists = lists.withColumn("typical", F.xxhash64("class_id", "typical").cast("double"))
     else:
         mixed = _mixed_lists(_labelled(lists, groups))
     rest = stored(_verified(_pairs_between_groups(mixed, percent), sets, percent))
+    if groups is not None and rest.isEmpty():
+        return groups
     links = rest if links is None else links.unionByName(rest)
     return connected_components(links)
 
