@@ -184,6 +184,8 @@ def _linked_groups(sets: DataFrame, percent: int) -> DataFrame:
                       F.slice("shared", 1, F.size("shared") - F.col("least") + 2).alias("rare"),
                       (F.size("shared") - F.col("least") + 1).alias("n_rare")))
     shared = stored(shared)
+    # Most candidates drop out here; comparisons need the sets of the others only.
+    sets = stored(sets.join(shared.select("class_id"), "class_id", "left_semi"))
     boundary = _size_boundary(shared)
     lists = stored(_lists_of(shared, boundary))
     links = None
