@@ -53,10 +53,14 @@ def personal_data_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts and places of the personal data in each document."""
     found = personal_data.find_personal_data(read(spark, base_dir, "documents"))
     base = F.filter("spans", lambda s: s["kind"] != "secret")
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
+    counts = [_count_of(kind).alias(f"n_{kind}") for kind in personal_data.KINDS if kind != "secret"]
     return found.select("doc_id", *counts, F.sha2(_listed(base), 256).alias("base_sha256"),
-                        _listed(F.col("spans")).alias("spans"))
+                        _listed(F.col("spans")).alias("spans"),
+                        _count_of("secret").alias("n_secret"))
+
+
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
 
 
 def _listed(spans: Column) -> Column:
