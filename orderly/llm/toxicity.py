@@ -27,6 +27,8 @@ PREFIXES = (4, 5, 6, 7)
 # under its rate among unlabelled texts by this much. It rules out chance among millions.
 LEAST_EVIDENCE = 12.0
 TRAINING_STEPS = 300
+# Text bytes whose word forms are held at once; they take some 40 times that.
+SLICE_BYTES = 1 << 20
 # The lowest bits of a feature, which say how often a text has the word form.
 TIMES = np.uint64(3)
 
@@ -89,7 +91,7 @@ def _presence(texts: pa.Array, features: np.ndarray | None = None) -> tuple[np.n
     features, told apart by their lowest bits.
     """
     rows, values = [np.empty(0, np.int64)], [np.empty(0, np.int64 if features is not None else np.uint64)]
-    for first, last in text_slices(texts):
+    for first, last in text_slices(texts, SLICE_BYTES):
         row, form = text_features(texts.slice(first, last - first))
         form = form & ~TIMES
         if features is not None:
