@@ -57,7 +57,7 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     sketches = stored(source.mapInArrow(
         _sketcher(width, percent, probes=False), "doc_id bigint, n_shingles bigint, set_key binary"))
     classes = stored(sketches.filter("n_shingles > 0 and doc_id is not null")
-                     .groupBy("set_key").agg(F.min("doc_id").alias("class_id")))
+                     .groupBy("set_key").agg(F.min("doc_id").alias("class_id"), F.max("n_shingles").alias("n")))
     sets = stored(_candidate_sets(source, classes, width, percent))
     groups = _linked_groups(sets, percent)
     labels = (classes.join(groups, classes["class_id"] == groups["node"], "left")
@@ -156,14 +156,13 @@ def _candidate_sets(source: DataFrame, classes: DataFrame, width: int, percent:
     first = (source.filter("doc_id is not null")
              .mapInArrow(_sketcher(width, percent, probes=True),
                          "doc_id bigint, n_shingles bigint, set_key binary, probes array<bigint>")
-             .select("doc_id", F.ceil(F.col("n_shingles") * EXTRA_PERCENT / 100).cast("int").alias("least"),
-                     F.explode("probes").alias("token")))
+             .select("doc_id", F.explode("probes").alias("token")))
     # Copies of one set share all their tokens, so their class passes whether or not it has
     # a partner.
     common = first.groupBy("token").count().filter("count > 1").select("token")
-    able = (first.join(common, "token").groupBy("doc_id", "least").count()
-            .filter("count >= least").select("doc_id")
-            .join(classes.select("class_id"), F.col("doc_id") == F.col("class_id"), "left_semi"))
+    able = (first.join(common, "token").groupBy("doc_id").count()
+            .join(classes, F.col("doc_id") == F.col("class_id"))
+            .filter(F.col("count") >= F.ceil(F.col("n") * EXTRA_PERCENT / 100)).select("doc_id").distinct())
     return (source.join(id_list(able), "doc_id", "left_semi")
             .mapInArrow(_tokenizer(width), "class_id bigint, tokens array<bigint>")
             .dropDuplicates(["class_id"]))
