@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,22 @@ BROADCAST_IDS = 2_000_000
 
 def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep its rows in the folder ``spark.checkpoint.dir`` names,
-    so that several readers share them and a lost executor costs nothing but a reread."""
+    so that several readers share them and a lost executor costs nothing but a reread.
+    Shuffle files of earlier steps that nothing refers to any more are given up first."""
+    release_shuffles(df.sparkSession)
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps. It does so once the driver has
+    collected the DataFrames they belong to, which may otherwise take half an hour."""
+    gc.collect()  # Python's references keep the JVM's objects alive
+    spark.sparkContext._jvm.System.gc()
+
+
 def for_python(df: DataFrame) -> DataFrame:
     """``df``, once the executors can run this package's Python functions on it."""
     ship_package(df.sparkSession)
