@@ -228,14 +228,15 @@ def _comparisons(mixed: DataFrame) -> int:
 def _size_boundary(shared: DataFrame) -> int:
     """Largest set size to match by token pairs, the one that costs the fewest rows.
 
-    A small set costs a row per pair of its rare tokens. A large one costs the lengths of
-    the inverted lists that it scans. Both are summed per power-of-two size class, of
-    which there are at most 32.
+    A small set costs a row per pair of its rare tokens. A large one costs, for each of its
+    rare tokens, a comparison with every other set of the inverted list or, if the list is
+    long, with the list's typical member of each round. Both are summed per power-of-two
+    size class, of which there are at most 32.
     """
     by_size = (shared.withColumn("size_class", F.ceil(F.log2("n")).cast("int")).groupBy("size_class")
                .agg(F.sum(F.col("n_rare") * (F.col("n_rare") + 1) / 2).alias("pairs"),
                     F.sum(F.aggregate(F.slice("rare", 1, F.col("n_rare")), F.lit(0).cast("bigint"),
-                                      lambda total, x: total + x["df"])).alias("scans"))
+                                      lambda total, x: total + F.least(x["df"] - 1, F.lit(PIVOT_ROUNDS)))).alias("scans"))
                .orderBy("size_class").collect())
     best, boundary, cost = 0, 0, 0
     for row in by_size:
