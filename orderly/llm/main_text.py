@@ -22,6 +22,8 @@ DROPPED = frozenset("script style noscript template head title nav footer aside
                     "object svg canvas audio video map dialog menu".split())
 # Elements whose content is raw text up to their end tag.
 RAW = frozenset(("script", "style", "textarea", "title", "iframe", "noscript"))
+# Elements that may stand in a head; any other one, and text, ends it.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that begin and end a line of their own.
 BLOCKS = frozenset("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 "
@@ -83,7 +85,10 @@ def parse(html: str) -> list[Node]:
     nodes, open_, at = [root], root, 0
     while tag := TAG.search(html, at):
         if tag.start() > at:
-            open_.children.append(html[at:tag.start()])
+            text = html[at:tag.start()]
+            if open_.tag == "head" and not text.isspace():
+                open_ = open_.parent or open_
+            open_.children.append(text)
         at = tag.end()
         name = (tag[2] or "").lower()
         if not name:
@@ -91,6 +96,8 @@ def parse(html: str) -> list[Node]:
         if tag[1]:
             open_ = _closed(open_, (name,), frozenset()) or open_
             continue
+        if open_.tag == "head" and name not in IN_HEAD:
+            open_ = open_.parent or open_
         if name in BLOCKS:  # a block ends an open paragraph
             open_ = _closed(open_, ("p",), SCOPES | {"td", "th", "li", "div", "blockquote"}) or open_
         if name in CLOSES:
@@ -104,6 +111,8 @@ def parse(html: str) -> list[Node]:
         elif name not in VOID and not tag[3].endswith("/"):
             open_ = node
     if at < len(html):
+        if open_.tag == "head":
+            open_ = open_.parent or open_
         open_.children.append(html[at:])
     return nodes
 

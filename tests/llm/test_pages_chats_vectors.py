@@ -51,6 +51,12 @@ def test_main_text_leaves_out_what_stands_around_an_article(spark):
     assert [tuple(r) for r in extract_main_text(pages).orderBy("page_id").collect()] == [(1, None, ""), (2, "u", "x")]
 
 
+def test_main_text_of_pages_without_the_end_of_the_head():
+    head = "<html><head><meta charset=utf-8><title>T</title> <script>var a='<p>'</script><template><p>no</p></template>\n"
+    for page in ("<body><p>One.", "<p>One.", "<body><article><p>One.</article>", "One.", "One.<br>"):
+        assert main_text(head + page) == "One."
+
+
 def test_conversations_read_back_whatever_they_say(spark):
     rng = random.Random(5)
     parts = ["[INST]", "[/INST]", "</s>", "<s>", "\\", "[", "<", "ok", " ", "\n", "é😀", "[ROLE]", "[TEXT]", "[/ROLE]", "<<SYS>>", "\x01", "$1"]
