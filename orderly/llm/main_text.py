@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -35,27 +36,39 @@ PARAGRAPHS = frozenset("p pre td blockquote li dd h1 h2 h3 h4 h5 h6 div section
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
           "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("table ul ol dl article section main aside nav form".split())
-# Parts of class and id names that mark what stands around an article.
-AROUND = re.compile(r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|comment-?list|disqus|cookies?|"
-                    r"consent|footer|header|masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|modal|promo|"
-                    r"related|replies|share|sharing|sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+# Words of class, id and role names for what others than the author put on a page, and for
+# parts of the page's frame. Some frames are drawn around the article too.
+BY_OTHERS = frozenset("ad ads advert adverts advertisement comment comments commentlist consent cookie cookies disqus "
+                      "newsletter replies sponsor sponsored subscribe".split())
+FRAMES = frozenset("banner breadcrumb breadcrumbs footer header masthead menu modal nav navbar navigation notice notices "
+                   "pagination popup promo related share sharing sidebar social toolbar widget".split())
+# Words that may stand beside those in a name. Any other one, as in "has-sidebar", gives it another sense.
+BESIDE = frozenset("area article articles bar block bottom box button buttons container entry form global inner item items "
+                   "left link links list main message outer page policy post posts primary right secondary section signup "
+                   "site slot stories thread top unit wrap wrapper".split())
+# With these, a header is that of the article and holds its title.
+OF_ARTICLE = frozenset("article entry page post".split())
 
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
-NAMES = re.compile(r"\b(?:class|id|role|style|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 # Share of a paragraph's points that its ancestors get, from the parent upwards.
 SHARES = (1.0, 0.5, 0.25, 0.125)
 # Points that siblings need, as a share of the best container's.
 SIBLING_SHARE = 0.2
+# Points of a long paragraph without commas: an article has no less.
+LEAST_POINTS = 4.0
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "children", "dropped", "around", "in_article", "earned", "held", "held_in_articles",
+                 "points", "chars", "linked")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool):
-        self.tag, self.parent, self.dropped = tag, parent, dropped
+    def __init__(self, tag: str, parent: Node | None, dropped: bool, around: frozenset[str] = frozenset()):
+        self.tag, self.parent, self.dropped, self.around = tag, parent, dropped, around
+        self.in_article = tag in ("article", "main") or parent is not None and parent.in_article
         self.children: list[Node | str] = []
-        self.points = 0.0
+        self.earned = self.held = self.held_in_articles = self.points = 0.0
         self.chars = self.linked = 0
 
 
@@ -102,7 +115,9 @@ def parse(html: str) -> list[Node]:
             open_ = _closed(open_, ("p",), SCOPES | {"td", "th", "li", "div", "blockquote"}) or open_
         if name in CLOSES:
             open_ = _closed(open_, CLOSES[name], SCOPES - {name}) or open_
-        node = Node(name, open_, open_.dropped or _is_around(name, tag[3], open_))
+        hidden, around = _described(name, tag[3])
+        node = Node(name, open_, open_.dropped or hidden or name in DROPPED or name == "header" and not _inside_article(open_),
+                    around)
         open_.children.append(node)
         nodes.append(node)
         if name in RAW:
@@ -128,18 +143,30 @@ def _closed(node: Node, tags: tuple[str, ...], stops: frozenset[str]) -> Node |
     return None
 
 
-def _is_around(tag: str, attributes: str, parent: Node) -> bool:
-    if tag in DROPPED or tag == "header" and not _inside_article(parent):
-        return True
+def _described(tag: str, attributes: str) -> tuple[bool, frozenset[str]]:
+    """Whether an element's attributes hide it, and the words in them for what stands around
+    an article."""
+    around: frozenset[str] = frozenset()
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
-    for found in NAMES.finditer(attributes):
-        value = next((v for v in found.groups() if v is not None), "")
-        name = found[0][:6].lower()
-        if (name == "hidden" or name == "aria-h" and value == "true" or name.startswith("style")
-                and re.search(r"display\s*:\s*none", value) or not name.startswith("style") and AROUND.search(value)):
-            return True
-    return False
+        return False, around
+    for name, *values in ATTRIBUTE.findall(attributes):
+        name, value = name.lower(), "".join(values)
+        if (name == "hidden" or name == "aria-hidden" and value.lower() == "true"
+                or name == "style" and re.search(r"display\s*:\s*none", value, re.I)):
+            return True, around
+        if name in ("class", "id", "role"):
+            for part in value.split():
+                around |= _around_words(part)
+    return False, around
+
+
+@lru_cache(maxsize=10_000)
+def _around_words(name: str) -> frozenset[str]:
+    """The words in a class name for what stands around an article, if that is what all of it says."""
+    words = frozenset(w for w in re.split(r"[-_\d]+", name.lower()) if w)
+    if not words <= BY_OTHERS | FRAMES | BESIDE or "header" in words and words & OF_ARTICLE:
+        return frozenset()
+    return words - BESIDE
 
 
 def _inside_article(node: Node | None) -> bool:
@@ -148,30 +175,65 @@ def _inside_article(node: Node | None) -> bool:
     return node is not None
 
 
-def score(nodes: list[Node]) -> None:
-    """Give every element its points and count the characters below it."""
+def weigh(nodes: list[Node]) -> None:
+    """Count the characters below every element, and the points that the paragraphs there
+    earn with text outside links."""
     for node in nodes:
-        if node.dropped:
-            continue
-        own = " ".join(_own_text(node)) if node.tag in PARAGRAPHS else ""
+        node.chars = node.linked = 0
+        node.earned = node.held = node.held_in_articles = 0.0
+        own = " ".join(_own_text(node)) if node.tag in PARAGRAPHS and not node.dropped else ""
         if own and not own.isspace():
-            points, above = 1 + own.count(",") + min(len(own) / 100, 3), node
-            if node.tag in ("p", "pre", "li", "td", "dd", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"):
-                above = node.parent
-            for share in SHARES:
-                if above is None:
-                    break
-                above.points += points * share
-                above = above.parent
+            node.earned = 1 + own.count(",") + min(len(own) / 100, 3)
     for node in reversed(nodes):
         if node.dropped:
             continue
         node.chars += sum(len(c.strip()) for c in node.children if isinstance(c, str))
         if node.tag == "a":
-            node.linked = node.chars
+            node.linked, node.held = node.chars, 0.0
+        elif node.chars:
+            node.held += node.earned * (1 - node.linked / node.chars)
+        if node.in_article:
+            node.held_in_articles = node.held
         if node.parent is not None:
             node.parent.chars += node.chars
             node.parent.linked += node.linked
+            node.parent.held += node.held
+            node.parent.held_in_articles += node.held_in_articles
+
+
+def drop_around(nodes: list[Node]) -> None:
+    """Drop what its names place around the article.
+
+    An element with most of the page's points is the article whatever its names say, unless
+    there is one elsewhere: a long enough one marked as such or, beside what others wrote,
+    any that is marked or long enough.
+    """
+    weigh(nodes)
+    page, dropped = nodes[0], False
+    for node in nodes[1:]:
+        if node.parent.dropped:
+            node.dropped = True
+        elif node.around:
+            marked = 0.0 if node.in_article else page.held_in_articles - node.held_in_articles
+            node.dropped = (node.held <= page.held / 2 or marked >= LEAST_POINTS or bool(node.around & BY_OTHERS)
+                            and (marked >= 1 or page.held - node.held >= LEAST_POINTS))
+            dropped |= node.dropped
+    if dropped:
+        weigh(nodes)
+
+
+def score(nodes: list[Node]) -> None:
+    """Give every element its points."""
+    for node in nodes:
+        if node.earned:
+            above = node
+            if node.tag in ("p", "pre", "li", "td", "dd", "blockquote", "h1", "h2", "h3", "h4", "h5", "h6"):
+                above = node.parent
+            for share in SHARES:
+                if above is None:
+                    break
+                above.points += node.earned * share
+                above = above.parent
     for node in nodes:
         node.points *= 1 - node.linked / node.chars if node.chars else 0
 
@@ -211,6 +273,7 @@ def best_parts(nodes: list[Node]) -> list[Node]:
 
 def main_text(html: str) -> str:
     nodes = parse(html)
+    drop_around(nodes)
     score(nodes)
     blocks: list[list[str]] = [[]]
     stack: list[Node | str | None] = list(reversed(best_parts(nodes)))

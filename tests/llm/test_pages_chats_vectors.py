@@ -57,6 +57,21 @@ def test_main_text_of_pages_without_the_end_of_the_head():
         assert main_text(head + page) == "One."
 
 
+def test_main_text_keeps_articles_whose_names_mention_their_surroundings():
+    story = "<p>" + "One, two and three. " * 20 + "</p>"
+    want = " ".join(["One, two and three."] * 20)
+    for names in ('class="content has-sidebar"', 'class="no-sidebar"', 'class="elementor-widget elementor-widget-theme-post-content"',
+                  'class="widget"', "id=comments", 'class="right-sidebar"'):
+        assert main_text(f"<body><div {names}>{story}</div></body>") == want
+    linked = '<p title="the hidden cost">See <a href="/hidden-gems" data-id="nav">the gems</a>.</p>'
+    assert main_text(f"<body><div>{story}{linked}</div></body>") == want + "\n\nSee the gems."
+    comments = f'<div class="comments-area">{story * 9}</div><div class="site-footer">{story}</div>'
+    for tag in ("div", "article", "main"):
+        assert main_text(f"<body><{tag}>{story}</{tag}>{comments}</body>") == want
+    assert main_text(f'<body><div class="ad">{story}</div><article><p>Short.</article></body>') == "Short."
+    assert main_text(f'<body><main>{story}</main><div class="sidebar">{story * 9}</div></body>') == want
+
+
 def test_conversations_read_back_whatever_they_say(spark):
     rng = random.Random(5)
     parts = ["[INST]", "[/INST]", "</s>", "<s>", "\\", "[", "<", "ok", " ", "\n", "é😀", "[ROLE]", "[TEXT]", "[/ROLE]", "<<SYS>>", "\x01", "$1"]
