@@ -1,8 +1,9 @@
 """Main text of web pages, found by scoring the page's tree.
 
 Every paragraph passes points for its length and commas to its ancestors, fewer with each
-level; a container's points are discounted by the share of its text that is in links. The
-best container and those of its siblings that read like text are kept.
+level; a container's points are discounted by the share of its text that is in links. From
+the best container the text is widened until it holds nearly all that the page's paragraphs
+say; blocks beside it stay unless they are mostly links.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,8 +56,8 @@ ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 
 # Share of a paragraph's points that its ancestors get, from the parent upwards.
 SHARES = (1.0, 0.5, 0.25, 0.125)
-# Points that siblings need, as a share of the best container's.
-SIBLING_SHARE = 0.2
+# Share of the page's points that the article holds at least.
+NEARLY_ALL = 0.95
 # Points of a long paragraph without commas: an article has no less.
 LEAST_POINTS = 4.0
 
@@ -249,25 +251,35 @@ def _own_text(node: Node) -> Iterator[str]:
             stack += reversed(child.children)
 
 
-def best_parts(nodes: list[Node]) -> list[Node]:
-    """The best container and its siblings that are text, in page order. A container inside
-    an article stands for the whole article."""
+def article(nodes: list[Node]) -> Node:
+    """The element that holds the article. Blocks of links beside the best container are taken
+    out of it. A container inside an article stands for the whole article."""
     best = max((n for n in nodes if not n.dropped), key=lambda n: n.points)
-    above = best
+    above, marked = best, None
     while above is not None:
         if above.tag in ("article", "main"):
-            best = above
+            marked = above
         above = above.parent
-    if best.parent is None or best.tag in ("article", "main"):
-        return [best]
-    kept = []
-    for node in best.parent.children:
-        if isinstance(node, str) or node.dropped:
-            continue
-        links = node.linked / node.chars if node.chars else 1
-        if (node is best or node.points >= SIBLING_SHARE * best.points
-                or node.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") and links < 0.5):
-            kept.append(node)
+    if marked is not None:
+        return marked
+    whole = False
+    while best.parent is not None and not whole:
+        # Wrappers add nothing, so what stands beside them stands beside the container.
+        whole = best.held >= NEARLY_ALL * nodes[0].held and best.chars < best.parent.chars
+        best.parent.children = _without_links(best.parent.children, best)
+        best = best.parent
+    return best
+
+
+def _without_links(children: list[Node | str], best: Node) -> list[Node | str]:
+    """``best`` and the children that aren't mostly links. Text and inline elements between two blocks are
+    judged together, so that sentences keep their links."""
+    kept: list[Node | str] = []
+    for _, run in groupby(enumerate(children), lambda c: c[0] if isinstance(c[1], Node) and c[1].tag in BLOCKS else -1):
+        parts = [part for _, part in run]
+        chars = sum(len(p.strip()) if isinstance(p, str) else p.chars for p in parts)
+        if not chars or best in parts or sum(p.linked for p in parts if isinstance(p, Node)) < chars / 2:
+            kept += parts
     return kept
 
 
@@ -276,7 +288,7 @@ def main_text(html: str) -> str:
     drop_around(nodes)
     score(nodes)
     blocks: list[list[str]] = [[]]
-    stack: list[Node | str | None] = list(reversed(best_parts(nodes)))
+    stack: list[Node | str | None] = [article(nodes)]
     while stack:
         part = stack.pop()
         if part is None:

@@ -72,6 +72,18 @@ def test_main_text_keeps_articles_whose_names_mention_their_surroundings():
     assert main_text(f'<body><main>{story}</main><div class="sidebar">{story * 9}</div></body>') == want
 
 
+def test_main_text_keeps_all_sections_of_an_article_without_a_mark():
+    long, short = "a, b, c, d, " + "e" * 288, "f, " + "g" * 147
+    links = "<ul>" + '<li><a href="/">Elsewhere, far away</a></li>' * 9 + "</ul>"
+    first, second = f"<section>{f'<p>{long}</p>' * 4}</section>", f"<section><p>{short}</p></section>"
+    want = [*[long] * 4, short]
+    assert main_text(f"<body>{links}<div>{first}{second}</div></body>").split("\n\n") == want
+    assert main_text(f"<body>{links}<div><div>{first}</div>{links}<div>{second}</div></div></body>").split("\n\n") == want
+    beside = '<ul><li>h</li></ul><table><tr><td>i</td></tr></table>bare <a href="/">j</a> text'
+    assert main_text(f"<body><div>{first}{second}{beside}</div></body>").split("\n\n") == [*want, "h", "i", "bare j text"]
+    assert main_text('<body><div><p>One, two. <a href="/">Three, four and five</a></p></div><p>Six.</body>') == "One, two. Three, four and five\n\nSix."
+
+
 def test_conversations_read_back_whatever_they_say(spark):
     rng = random.Random(5)
     parts = ["[INST]", "[/INST]", "</s>", "<s>", "\\", "[", "<", "ok", " ", "\n", "é😀", "[ROLE]", "[TEXT]", "[/ROLE]", "<<SYS>>", "\x01", "$1"]
