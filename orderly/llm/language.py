@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderly.llm.shared import for_python
-from orderly.llm.words import mix, ragged_take, split_words, text_slices
+from orderly.llm.words import SLICE_BYTES, mix, ragged_take, split_words, text_slices
 
 # Labelled rows that a model is fitted on, at most, over all languages.
 TRAINING_ROWS = 4000
-# Languages a model can tell apart: the most frequent ones.
-MAX_LANGUAGES = 64
+# Rows of each language to draw, on average, however many languages share them.
+LEAST_ROWS = 20
 # Sequences that those rows are made into: two passages each, so that languages switch.
 TRAINING_SEQUENCES = 2000
 PASSAGE_WORDS = 12
@@ -42,19 +42,19 @@ def train_language_model(labelled: DataFrame, text_column: str = "text", languag
                          max_rows: int = TRAINING_ROWS, seed: int = 7) -> LanguageModel:
     """Fit a model to a random sample of ``labelled``.
 
-    The sample holds about ``max_rows`` rows at most, shared evenly by the languages.
+    Every language that occurs is learned. They share about ``max_rows`` rows evenly, or
+    have 20 rows each when they are too many for that.
     Rows without text or language teach nothing. When none is left, all text is of one
     language, ``unlabelled``.
     """
     rows = labelled.select(F.col(text_column).cast("string").alias("text"),
                            F.col(language_column).cast("string").alias("language")).filter(
         F.col("text").rlike(r"\p{L}") & F.col("language").isNotNull())
-    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count()
-              .orderBy(F.desc("count"), "language").limit(MAX_LANGUAGES).collect()}
+    counts = {r["language"]: r["count"] for r in rows.groupBy("language").count().collect()}
     if not counts:
         return LanguageModel(["unlabelled"], np.zeros((1 << FEATURE_BITS, 1), np.float32), np.zeros((1, 1), np.float32))
-    share = max_rows / len(counts)
-    sample = rows.sampleBy("language", {k: min(1.0, share / n) for k, n in counts.items()}, seed).toPandas()
+    share = max(max_rows / len(counts), LEAST_ROWS)
+    sample = rows.sampleBy("language", {k: min(1.0, share / counts[k]) for k in sorted(counts)}, seed).toPandas()
     sample = sample.sort_values(["language", "text"], ignore_index=True)
     return _fit(sample["text"].tolist(), sample["language"].tolist(), sorted(counts), seed)
 
@@ -161,7 +161,8 @@ def _labeller(model: LanguageModel):
     @F.arrow_udf("struct<language: string, score: double>")
     def label(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for first, last in text_slices(texts):
+        # A word takes memory for each language.
+        for first, last in text_slices(texts, SLICE_BYTES // max(1, len(languages) // 4)):
             offsets, words = split_words(pc.utf8_lower(texts.slice(first, last - first)))
             coded = words.dictionary_encode()
             features, ends = word_features(coded.dictionary)
@@ -185,11 +186,16 @@ def _fit(texts: list[str], labels: list[str], languages: list[str], seed: int) -
     """Maximise the likelihood of the labels of sequences made of two passages each."""
     random = np.random.default_rng(seed)
     offsets, words = split_words(pc.utf8_lower(pa.array(texts, pa.string())))
+    spoken = np.searchsorted(languages, np.array(labels))
     owner = random.integers(0, len(texts), 2 * TRAINING_SEQUENCES)
+    # Languages that weren't drawn have a sequence of their own.
+    missed = np.unique(spoken, return_index=True)[1]
+    missed = missed[~np.isin(spoken[missed], spoken[owner])]
+    owner = np.concatenate([owner, np.repeat(missed, 2)])
     size = np.minimum(offsets[1:] - offsets[:-1], PASSAGE_WORDS)[owner]
     start = offsets[:-1][owner] + (random.random(len(owner)) * ((offsets[1:] - offsets[:-1])[owner] - size + 1)).astype(int)
     picked = np.arange(size.sum()) + np.repeat(start - np.concatenate([[0], np.cumsum(size)[:-1]]), size)
-    truth = np.repeat(np.searchsorted(languages, np.array(labels))[owner], size)
+    truth = np.repeat(spoken[owner], size)
     bounds = np.concatenate([[0], np.cumsum(size)])[::2]
 
     coded = words.take(pa.array(picked)).dictionary_encode()
@@ -197,28 +203,26 @@ def _fit(texts: list[str], labels: list[str], languages: list[str], seed: int) -
     features, ends = word_features(coded.dictionary)
     word_of = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
     k = len(languages)
-    weights, transitions = np.zeros((1 << FEATURE_BITS, k)), np.zeros((k, k))
+    weights, transitions = np.zeros((k, 1 << FEATURE_BITS)), np.zeros((k, k))
     inner = np.setdiff1d(np.arange(len(index)), bounds)  # words with one before them
     seen = np.zeros((k, k))
     np.add.at(seen, (truth[inner - 1], truth[inner]), 1)
     squares, turns = np.full_like(weights, 1e-6), np.full_like(transitions, 1e-6)
     for _ in range(TRAINING_STEPS):
-        emissions = _sums(weights[features], ends)[index]
+        emissions = np.stack([_sums(of_language[features], ends) for of_language in weights], axis=1)[index]
         past, future = messages(emissions, bounds, transitions)
         error = -past * future
         error /= -error.sum(axis=1, keepdims=True)
         error[np.arange(len(index)), truth] += 1
-        slope = np.zeros_like(weights)
-        for j in range(k):
-            by_word = np.bincount(index, error[:, j], len(ends) - 1)
-            slope[:, j] = np.bincount(features, by_word[word_of], 1 << FEATURE_BITS)
-        slope = slope / len(index) - 1e-6 * weights
         ahead = np.exp(emissions - emissions.max(axis=1, keepdims=True)) * future
-        joint = past[inner - 1][:, :, None] * np.exp(transitions) * ahead[inner][:, None, :]
-        expected = (joint / joint.sum(axis=(1, 2), keepdims=True)).sum(axis=0)
-        turn = (seen - expected) / len(inner)
-        squares += slope ** 2
+        before, after, step = past[inner - 1].astype(float), ahead[inner], np.exp(transitions)
+        before /= ((before @ step) * after).sum(axis=1, keepdims=True)
+        turn = (seen - step * (before.T @ after)) / len(inner)
         turns += turn ** 2
-        weights += 0.3 * slope / np.sqrt(squares)
         transitions += 0.1 * turn / np.sqrt(turns)
-    return LanguageModel(languages, weights.astype(np.float32), transitions.astype(np.float32))
+        for j in range(k):
+            by_word = np.bincount(index, error[:, j], len(ends) - 1)
+            slope = np.bincount(features, by_word[word_of], 1 << FEATURE_BITS) / len(index) - 1e-6 * weights[j]
+            squares[j] += slope ** 2
+            weights[j] += 0.3 * slope / np.sqrt(squares[j])
+    return LanguageModel(languages, np.ascontiguousarray(weights.T, np.float32), transitions.astype(np.float32))

@@ -186,6 +186,16 @@ def test_language_of_unseen_and_switching_texts(spoken):
     assert with_language(spoken.limit(0), nothing).count() == 0
 
 
+def test_every_language_that_occurs_is_learned(spark):
+    """Made-up languages of five words each; the last has a single text."""
+    rng = random.Random(12)
+    say = lambda k: " ".join(chr(0x4E00 + 5 * k + rng.randrange(5)) * 2 for _ in range(20))
+    rows = [(say(k), f"l{k}") for k in range(80) for _ in range(60 if k < 79 else 1)]
+    spoken = spark.createDataFrame(rows, "text string, lang string")
+    found = with_language(spoken, train_language_model(spoken))
+    assert found.filter("language.language != lang").count() == 0
+
+
 def test_toxicity_of_unseen_texts(spark):
     rng = random.Random(10)
     vocabulary = words(400, 3)
