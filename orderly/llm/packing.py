@@ -22,15 +22,20 @@ from pyspark.sql import functions as F
 from orderly.llm.shared import for_python
 from orderly.llm.words import ragged_take, split_words, text_slices
 
-# Text bytes per packing group. A group of this size leaves well under a percent of
+# Bytes of text and rows per packing group. A group of this size leaves well under a percent of
 # padding and fits a task's memory many times over.
 GROUP_BYTES = 8 << 20
+# What a row takes besides its text.
+ROW_BYTES = 200
+# Distinct documents whose copies a task counts at once.
+COUNTED_DOCUMENTS = 200_000
 # Distinct words whose token ids a Python worker remembers.
 CACHED_WORDS = 700_000
 # Words encoded in one call, whose details take far more memory than their ids.
 WORDS_PER_CALL = 10_000
 
 PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary")
+COPIES = PIECES + ", copy bigint"
 PACKED = PIECES + ", sequence_id bigint, offset bigint"
 
 
@@ -50,11 +55,12 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_length: int =
     """
     source = for_python(docs).select(F.col(id_column).cast("bigint").alias("doc_id"),
                                      F.col(text_column).cast("string").alias("text"))
-    text_bytes = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = -(-text_bytes // group_bytes) or 1
-    pieces = source.mapInArrow(_piece_maker(_read(docs, tokenizer_file), sequence_length, end_id), PIECES)
-    # The hash covers the ids of the tokens too, so rows without a document id spread out.
-    group = F.pmod(F.xxhash64("doc_id", "start", "token_ids"), F.lit(groups))
+    text_bytes, rows = source.agg(F.sum(F.octet_length("text")), F.count("*")).first()
+    groups = -(-((text_bytes or 0) + rows * ROW_BYTES) // group_bytes) or 1
+    pieces = source.mapInArrow(_piece_maker(_read(docs, tokenizer_file), sequence_length, end_id), COPIES)
+    # The hash covers the ids of the tokens and the number of the copy too, so rows without a
+    # document id and repeated rows spread out.
+    group = F.pmod(F.xxhash64("doc_id", "start", "token_ids", "copy"), F.lit(groups))
     return (pieces.withColumn("group_id", group).groupBy("group_id")
             .applyInPandas(_group_packer(sequence_length), PACKED))
 
@@ -90,7 +96,7 @@ def _group_packer(capacity: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame
     def pack(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values(["doc_id", "start", "token_ids"], ignore_index=True)
         sequence, offset = first_fit_decreasing(pieces["length"].to_numpy(), capacity)
-        return pieces.drop(columns="group_id").assign(sequence_id=(key[0] << 32) + sequence, offset=offset)
+        return pieces.drop(columns=["group_id", "copy"]).assign(sequence_id=(key[0] << 32) + sequence, offset=offset)
     return pack
 
 
@@ -152,6 +158,7 @@ def word_tokenizer(definition: str) -> WordTokenizer:
 def _piece_maker(definition, sequence_length: int, end_id: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(definition.value)
+        copies: dict[tuple[int | None, int], int] = {}
         for batch in batches:
             for first, last in text_slices(batch.column("text")):
                 part = batch.slice(first, last - first)
@@ -159,11 +166,16 @@ def _piece_maker(definition, sequence_length: int, end_id: int):
                 rows = []
                 for doc_id, start, stop in zip(part.column("doc_id").to_pylist(), ends[:-1], ends[1:]):
                     tokens = np.append(ids[start:stop], np.uint32(end_id)).astype("<u4")
+                    document = doc_id, hash(tokens.tobytes())
+                    if len(copies) >= COUNTED_DOCUMENTS:
+                        copies.clear()
+                    copy = copies[document] = copies.get(document, -1) + 1
                     for at in range(0, len(tokens), sequence_length):
                         piece = tokens[at:at + sequence_length]
-                        rows.append((doc_id, at, len(piece), len(tokens), piece.tobytes()))
+                        rows.append((doc_id, at, len(piece), len(tokens), piece.tobytes(), copy))
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())],
-                    ["doc_id", "start", "length", "doc_tokens", "token_ids"])
+                    [*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary()),
+                     pa.array(columns[5], pa.int64())],
+                    ["doc_id", "start", "length", "doc_tokens", "token_ids", "copy"])
     return make

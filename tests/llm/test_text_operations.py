@@ -154,6 +154,13 @@ def test_tokens_lie_in_exactly_one_piece(spark):
         assert own["offset"].tolist() == [0, *own["length"].cumsum()[:-1]] and own["length"].sum() <= 4096
 
 
+def test_empty_and_repeated_rows_are_packed_in_bounded_groups(spark):
+    rows = [(k, None, 0) for k in range(2000)] + [(None, "a b", 0)] * 2000 + [(None, None, 0)] * 2000
+    pieces = pack_documents(spark.createDataFrame(rows, EMPTY), TOKENIZER, group_bytes=60_000)
+    sizes = [r["count"] for r in pieces.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    assert sum(sizes) == 6000 and max(sizes) < 900
+
+
 def test_first_fit_decreasing_equals_trying_each_sequence():
     lengths = np.random.default_rng(1).integers(1, 101, 400)
     free, want = [], np.empty(400, int)
