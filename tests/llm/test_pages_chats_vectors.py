@@ -38,6 +38,13 @@ def test_archives_round_trip_and_are_the_same_on_every_run(spark):
     assert write_warc(pages.limit(0), empty).count() == 0 and read_warc(spark, empty).count() == 0
 
 
+def test_archives_spread_pages_whatever_their_ids(spark):
+    rows = [(i, "u", f"page {i:05d}") for i in range(1000)] + [(1 << 60, "u", "far away")] + [(None, "u", f"none {i:05d}") for i in range(1000)]
+    folder = tempfile.mkdtemp(prefix="orderly-warc-") + "/archive"
+    files = write_warc(spark.createDataFrame(rows, "page_id long, url string, html string"), folder, range_bytes=1000).collect()
+    assert sum(f["records"] for f in files) == 2001 and max(f["records"] for f in files) < 250
+
+
 def test_main_text_leaves_out_what_stands_around_an_article(spark):
     around = '<nav><a href="/">Home</a></nav><header>Site</header><div class="cookie-notice">We use cookies, always.</div>'
     story = "<h1>Title</h1><p>One,\n two &amp; three<br>four.<p><b>Five</b>, six <i>seven</i>.</p><ul><li>eight</li></ul>"
