@@ -9,6 +9,7 @@ bit-parallel edit distance around it. Case, punctuation and white space don't co
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderly.llm.shared import for_python
+from orderly.llm.shared import for_python, stored
 from orderly.llm.words import hash_words, split_words, text_slices, window_hashes
 
 # Word edits allowed per 100 words of an item.
@@ -44,9 +45,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     source = for_python(docs).select(F.col(id_column).cast("bigint").alias("doc_id"),
                                      F.col(text_column).cast("string").alias("text"))
     found = None
-    for items in _passes(benchmark):
+    for items, last in _passes(benchmark):
         hits = (source.select("doc_id", F.explode(_finder(items, edit_percent)("text")).alias("hit"))
                 .select("doc_id", "hit.*"))
+        hits = hits if last else stored(hits)
         found = hits if found is None else found.unionByName(hits)
     return found
 
@@ -55,20 +57,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str =
                       edit_percent: int = EDIT_PERCENT) -> DataFrame:
     """Keep the documents, with all their columns, that contain no benchmark item."""
     kept = for_python(docs)
-    for items in _passes(benchmark):
+    for items, last in _passes(benchmark):
         hits = _finder(items, edit_percent)(F.col(text_column).cast("string"))
         kept = kept.filter(F.size(hits) == 0)
+        kept = kept if last else stored(kept)
     return kept
 
 
-def _passes(benchmark: DataFrame) -> list[list[tuple[int, str]]]:
-    """The items in portions of bounded size, each fetched when its pass is planned."""
+def _passes(benchmark: DataFrame) -> Iterator[tuple[list[tuple[int, str]], bool]]:
+    """The items in portions of bounded size, and whether each is the last. A portion is fetched
+    when its pass begins; results of the passes before the last are to be stored, so that their
+    portions can go."""
     items = (benchmark.select(F.col("item_id").cast("bigint").alias("item_id"), F.col("text").cast("string").alias("text"))
              .filter("item_id is not null and text is not null").distinct())
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-chars // PASS_CHARS) or 1
     portion = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
-    return [[tuple(r) for r in items.filter(portion == k).orderBy("item_id", "text").collect()] for k in range(passes)]
+    for k in range(passes):
+        yield [tuple(r) for r in items.filter(portion == k).orderBy("item_id", "text").collect()], k == passes - 1
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

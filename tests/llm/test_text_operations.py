@@ -103,6 +103,18 @@ def test_edited_benchmark_items_are_found_and_clean_texts_kept(spark):
     assert benchmark_matches(docs.limit(0), items).count() == 0
 
 
+def test_large_benchmarks_are_searched_portion_by_portion(spark, monkeypatch):
+    monkeypatch.setattr("orderly.llm.decontamination.PASS_CHARS", 200)
+    texts = [(k, " ".join(words(12, 100 + k))) for k in range(8)]
+    items = spark.createDataFrame(texts, "item_id long, text string")
+    docs = spark.createDataFrame([*texts, (50, "nothing of it")], "doc_id long, text string")
+    found, kept = benchmark_matches(docs, items), drop_contaminated(docs, items)
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} >= {(k, k) for k in range(8)}
+    assert [r["doc_id"] for r in kept.collect()] == [50]
+    for result in (found, kept):  # only the last portion is still part of the plan
+        assert result._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_personal_data_equals_plain_patterns(spark):
     rng = random.Random(3)
     parts = ["4111111111111111", "4111 1111 1111-1111", "1.2.3.4", "300.1.1.1", "a@b.c", "x_d@e-f.g", "+1 (22) 333-4444",
