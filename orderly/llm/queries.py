@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderly.llm import (chat, decontamination, language, main_text, near_duplicates, packing, personal_data,
-                         toxicity, vector_search, warc)
+from orderly.llm import (centroids, chat, decontamination, language, main_text, near_duplicates, packing,
+                         personal_data, token_alignment, token_files, toxicity, vector_search, warc)
 from orderly.llm.shared import new_folder
 
 TOXIC_SCORE = 0.7
@@ -32,15 +32,32 @@ def contaminated_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return decontamination.benchmark_matches(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
 
 
+def tokenizer(name: str) -> str:
+    """A file in the folder that the environment names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def stepped_vectors(spark: SparkSession, base_dir: str, steps: int) -> DataFrame:
+    """Embeddings with all components finite, in integer steps of 1/``steps``."""
+    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))"
+    vector = F.transform("embedding", lambda x: F.floor(steps * x.cast("double")))
+    return read(spark, base_dir, "embeddings").filter(finite).select("vec_id", vector.alias("vector"))
+
+
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by the inner product of their
     components in steps of 1/64."""
-    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))"
-    steps = F.transform("embedding", lambda x: F.floor(64 * x.cast("double")))
-    vectors = read(spark, base_dir, "embeddings").filter(finite).select("vec_id", steps.alias("vector"))
+    vectors = stepped_vectors(spark, base_dir, 64)
     return vector_search.top_k(vectors.filter("vec_id % 20 = 0"), vectors, k=20)
 
 
+def clustered_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components after ten rounds with eight centroids."""
+    clusters = centroids.cluster_vectors(stepped_vectors(spark, base_dir, 1024), clusters=8, rounds=10, seed=3,
+                                         dimensions=64)
+    return clusters.withColumn("centroid_sha256", F.sha2(F.array_join("centroid", ","), 256)).drop("centroid")
+
+
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all pages to WARC files in the shared folder and report what those hold."""
     folder = new_folder(spark, "warc")
@@ -114,7 +131,22 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where each piece of every document lies in sequences of 4096 tokens."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.pack_documents(read(spark, base_dir, "documents"), tokenizer)
+    pieces = packing.pack_documents(read(spark, base_dir, "documents"), tokenizer("word_bpe_49k.json"))
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all documents' token ids to files in the shared folder and report what those hold."""
+    folder = new_folder(spark, "tokens")
+    token_files.write_token_files(read(spark, base_dir, "documents"), tokenizer("byte_bpe_50k.json"), folder)
+    return token_files.read_token_files(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two tokenisers' tokens line up in every document, and how common its links are."""
+    aligned = token_alignment.align_tokenizers(read(spark, base_dir, "documents"), tokenizer("byte_bpe_50k.json"),
+                                               tokenizer("piece_bpe_32k.model"), groups=False)
+    return token_alignment.with_link_counts(aligned).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
