@@ -8,19 +8,17 @@ sequences' free capacities in logarithmic time.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderly.llm.shared import for_python
-from orderly.llm.words import ragged_take, split_words, text_slices
+from orderly.llm.tokenizing import broadcast_definition, piece_tokenizer
+from orderly.llm.words import text_slices
 
 # Bytes of text and rows per packing group. A group of this size leaves well under a percent of
 # padding and fits a task's memory many times over.
@@ -29,10 +27,6 @@ GROUP_BYTES = 8 << 20
 ROW_BYTES = 200
 # Distinct documents whose copies a task counts at once.
 COUNTED_DOCUMENTS = 200_000
-# Distinct words whose token ids a Python worker remembers.
-CACHED_WORDS = 700_000
-# Words encoded in one call, whose details take far more memory than their ids.
-WORDS_PER_CALL = 10_000
 
 PIECES = ("doc_id bigint, start bigint, length bigint, doc_tokens bigint, token_ids binary")
 COPIES = PIECES + ", copy bigint"
@@ -57,7 +51,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, sequence_length: int =
                                      F.col(text_column).cast("string").alias("text"))
     text_bytes, rows = source.agg(F.sum(F.octet_length("text")), F.count("*")).first()
     groups = -(-((text_bytes or 0) + rows * ROW_BYTES) // group_bytes) or 1
-    pieces = source.mapInArrow(_piece_maker(_read(docs, tokenizer_file), sequence_length, end_id), COPIES)
+    pieces = source.mapInArrow(_piece_maker(broadcast_definition(docs, tokenizer_file), sequence_length, end_id), COPIES)
     # The hash covers the ids of the tokens and the number of the copy too, so rows without a
     # document id and repeated rows spread out.
     group = F.pmod(F.xxhash64("doc_id", "start", "token_ids", "copy"), F.lit(groups))
@@ -86,12 +80,6 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return sequence, offset
 
 
-def _read(docs: DataFrame, path: str) -> Broadcast:
-    """The tokeniser's definition, read once here and sent to the tasks."""
-    with open(path, encoding="utf-8") as file:
-        return docs.sparkSession.sparkContext.broadcast(file.read())
-
-
 def _group_packer(capacity: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     def pack(key: tuple, pieces: pd.DataFrame) -> pd.DataFrame:
         pieces = pieces.sort_values(["doc_id", "start", "token_ids"], ignore_index=True)
@@ -100,64 +88,9 @@ def _group_packer(capacity: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame
     return pack
 
 
-class WordTokenizer:
-    """Token ids of whole texts, each distinct word being encoded once.
-
-    Words are runs without ASCII white space; the pre-tokeniser must not look across it.
-    """
-
-    def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one thread per task, as Spark counts
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.empty(1 << 20, np.uint32)
-        self.ends = np.zeros(CACHED_WORDS + 1, np.int64)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts, and the offsets of each text in them."""
-        offsets, words = split_words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self.known) + len(distinct) > CACHED_WORDS:
-            self._forget()
-        if len(distinct) > CACHED_WORDS:
-            self.ends = np.zeros(len(distinct) + 1, np.int64)
-        new = [w for w in distinct if w not in self.known]
-        for at in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[at:at + WORDS_PER_CALL])
-        numbers = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
-        ids, ends = ragged_take(self.ids, self.ends, numbers[coded.indices.to_numpy()] if len(words) else numbers)
-        return ids, ends[offsets]
-
-    def _learn(self, new: list[str]) -> None:
-        encoding = self.tokenizer.encode(" ".join(new), add_special_tokens=False)
-        ids = np.array(encoding.ids, np.uint32)
-        at = np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 0]
-        word_ends = np.cumsum(np.fromiter(map(len, new), np.int64, len(new)) + 1)
-        counts = np.bincount(np.searchsorted(word_ends, at, side="right"), minlength=len(new))
-        first = len(self.known)
-        used = self.ends[first]
-        while used + len(ids) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
-        self.ids[used:used + len(ids)] = ids
-        self.ends[first + 1:first + 1 + len(new)] = used + np.cumsum(counts)
-        self.known.update(zip(new, range(first, first + len(new))))
-
-
-@lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
-    """One per Python worker, which keeps what it has learned from task to task."""
-    return WordTokenizer(definition)
-
-
 def _piece_maker(definition, sequence_length: int, end_id: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(definition.value)
+        tokenizer = piece_tokenizer(definition.value)
         copies: dict[tuple[int | None, int], int] = {}
         for batch in batches:
             for first, last in text_slices(batch.column("text")):
