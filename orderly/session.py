@@ -8,16 +8,21 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC times, adaptive execution with skew handling,
-# RocksDB state for the streaming processors, no web UI.
+# What stateful streams rely on.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Session windows of a key are merged before the shuffle, so that a hot key sends few rows.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+}
+# What every job relies on: UTC times, adaptive execution with skew handling, no web UI.
 DEFAULT_CONF = {
+    **STREAMING_CONF,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -52,8 +57,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def prepare_streaming(spark: SparkSession) -> None:
     """What stateful streams need of a session that was made elsewhere."""
     ship_package(spark)
-    key = "spark.sql.streaming.stateStore.providerClass"
-    spark.conf.set(key, DEFAULT_CONF[key])
+    for key, value in STREAMING_CONF.items():
+        spark.conf.set(key, value)
 
 
 # Applications whose executors have the package.

@@ -15,6 +15,7 @@ earlier output instead of adding to it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.cloudpickle import register_pickle_by_value
@@ -24,15 +25,17 @@ from pyspark.sql import functions as F
 from orderly.functions.events import event_time, is_valid, reject_reason
 from orderly.functions.json_events import parse_event_bodies
 from orderly.plans.batches import flatten_batches
-from orderly.plans.common import GAP_MS, valid_msg_events
+from orderly.operators.sessions import ordered_list
+from orderly.plans.common import GAP_MS, ORDER, event_struct_fields, valid_msg_events
+from orderly.plans.raw import split_messages
 from orderly.sources.tables import (
     EVENT_BATCHES_SCHEMA, MSG_EVENTS_SCHEMA, RAW_MESSAGES_SCHEMA, read_event_batches,
     read_msg_events, read_raw_messages)
 from orderly.streaming import processors
-from orderly.streaming.processors import (
-    ROW_SCHEMA, ArrivalBufferProcessor, MarkerSessionProcessor, TimeOrderProcessor)
+from orderly.streaming.pieces import PieceTable, as_lists, as_rows, sorted_pieces
+from orderly.streaming.processors import ROW_SCHEMA, ArrivalBufferProcessor, RedeliveryFilter
 from orderly.streaming.replay import (
-    ARRIVAL_BATCH, DAY_US, DRAIN_KEY, Replay, ReplayReport, drain_row)
+    ARRIVAL_BATCH, DAY_US, DRAIN_KEY, Replay, ReplayReport, drain_rows)
 
 # The worker that sets up a stateful stream doesn't see shipped packages, so the processors
 # travel with the query.
@@ -52,13 +55,19 @@ def _msg_replay(spark: SparkSession, base_dir: str, name: str) -> Replay:
                   name, REPLAY_SPAN_US)
 
 
+def _drain_times(latest_ms: int | None) -> list[int]:
+    """Times of two rows that end a stream. The second moves the watermark past everything, the
+    first included, whose window shows that a full gap of silence has passed."""
+    first = (latest_ms or 0) + 2 * GAP_MS
+    return [first, first + 2 * GAP_MS + DELAY_MS]
+
+
 def _msg_drain(spark: SparkSession, latest_ms: int | None) -> DataFrame:
-    """One valid row on a reserved key, later than ``latest_ms`` + gap + delay."""
-    t = (latest_ms or 0) + GAP_MS + DELAY_MS + 1
-    import datetime as dt
-    at = dt.datetime.fromtimestamp(t / 1000, dt.timezone.utc)
-    return drain_row(spark, _MSG_COLUMNS, {
-        "msg_id": -1, "msg_key": DRAIN_KEY, "value": 0, "event_timestamp": t, "ingest_ts": at})
+    """Valid rows on a reserved key, later than all others."""
+    times = _drain_times(latest_ms)
+    at = dt.datetime.fromtimestamp(times[-1] / 1000 + 1, dt.timezone.utc)
+    return drain_rows(spark, _MSG_COLUMNS, [{
+        "msg_id": -1, "msg_key": DRAIN_KEY, "value": 0, "event_timestamp": t, "ingest_ts": at} for t in times])
 
 
 def _latest_valid_ms(valid: DataFrame) -> int | None:
@@ -116,40 +125,26 @@ def replay_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- gap sessions
 
 
-def _gap_sessions_writer(sink: str, gap_ms: int = GAP_MS, delay: str = DELAY):
-    gap = f"{gap_ms * 1000 - 1} microseconds"
-
-    def shape(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn("emitted_batch", F.lit(batch_id).cast("long"))
+def _run_pieces(spark: SparkSession, base_dir: str, name: str, write, delay: str = DELAY) -> tuple[DataFrame, ReplayReport]:
+    """Replay ``msg_events`` into sorted pieces and what ``write`` makes of them. Rows dropped as
+    late are the valid ones that are in no piece."""
+    rp = _msg_replay(spark, base_dir, name)
+    table = PieceTable(rp.path("table"), GAP_MS)
 
     def build(df: DataFrame, checkpoint: str):
-        v = _valid_stream(df).withWatermark("_et", delay)
-        order = F.struct("event_timestamp", "msg_id", "ingest_ts", "value", "is_last_msg")
-        fields = F.struct("msg_id", "value", "event_timestamp", "is_last_msg", "ingest_ts")
-        agg = v.groupBy("msg_key", F.session_window("_et", gap)).agg(
-            F.min("event_timestamp").alias("_s"), F.max("event_timestamp").alias("_l"),
-            F.count(F.lit(1)).alias("n_events"),
-            F.collect_list(F.struct(order.alias("o"), fields.alias("e"))).alias("_ev"))
-        out = agg.select(
-            "msg_key", event_time("_s").alias("session_start"), event_time("_l").alias("event_time"),
-            event_time(F.col("_l") + gap_ms).alias("session_end"), "n_events",
-            F.transform(F.sort_array("_ev"), lambda p: p["e"]).alias("events"))
-        return (out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-                .foreachBatch(_batch_sink(sink, shape)))
-    return build
+        return write(table, sorted_pieces(df.filter(is_valid()), ORDER, event_struct_fields(), GAP_MS, delay), checkpoint)
 
+    valid = valid_msg_events(spark, base_dir)
+    report = rp.replay({"table": build}, drain=_msg_drain(spark, _latest_valid_ms(valid)),
+                       once={"quarantine": _quarantine(rp.path("quarantine"))})
+    rp.record_late(valid.count() - table.events(spark, DRAIN_KEY))
+    return table.results(spark).filter(F.col("msg_key") != DRAIN_KEY), report
 
-def run_gap_sessions_stream(spark: SparkSession, base_dir: str,
-                            delay: str = DELAY) -> tuple[DataFrame, ReplayReport]:
-    rp = _msg_replay(spark, base_dir, "gap-sessions")
-    sink, quarantine = rp.path("sessions"), rp.path("quarantine")
-    latest = _latest_valid_ms(valid_msg_events(spark, base_dir))
-    report = rp.replay({"sessions": _gap_sessions_writer(sink, delay=delay)},
-                       drain=_msg_drain(spark, latest),
-                       once={"quarantine": _quarantine(quarantine)})
-    out = read_batches(spark, sink).filter(F.col("msg_key") != DRAIN_KEY)
-    rp.record_late(valid_msg_events(spark, base_dir).count() - (out.agg(F.sum("n_events")).first()[0] or 0))
-    return out, report
+
+def run_gap_sessions_stream(spark: SparkSession, base_dir: str, delay: str = DELAY) -> tuple[DataFrame, ReplayReport]:
+    """Gap sessions with the micro-batch (``batch``) that wrote each."""
+    return _run_pieces(spark, base_dir, "gap-sessions",
+                       lambda t, pieces, at: t.sessions(pieces, at, markers=False, shape=as_lists(GAP_MS)), delay)
 
 
 def sort_gap_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -164,14 +159,30 @@ def emit_on_watermark(spark: SparkSession, base_dir: str) -> DataFrame:
     never before the watermark passed its end."""
     out, _ = run_gap_sessions_stream(spark, base_dir)
     return out.select("msg_key", "session_start", "session_end",
-                      F.col("n_events").cast("long"), "emitted_batch")
+                      F.col("n_events").cast("long"), F.col("batch").cast("long").alias("emitted_batch"))
 
 
 def drop_late_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gap sessions with no allowed lateness (watermark delay 0): per key, its valid events
-    and how many were discarded because their session's window had expired."""
-    out, _ = run_gap_sessions_stream(spark, base_dir, delay="0 seconds")
-    return late_events(valid_msg_events(spark, base_dir), out)
+    and how many were discarded because their session's window had expired.
+
+    Sessions are merged before the shuffle and hold a count only, so a key's rows needn't be
+    in one task."""
+    rp = _msg_replay(spark, base_dir, "late-events")
+    sink = rp.path("sessions")
+
+    def build(df: DataFrame, checkpoint: str):
+        sessions = (_valid_stream(df).withWatermark("_et", "0 seconds")
+                    .groupBy("msg_key", F.session_window("_et", f"{GAP_MS * 1000 - 1} microseconds"))
+                    .agg(F.count(F.lit(1)).alias("n_events")).select("msg_key", "n_events"))
+        return _parquet_sink(sink)(sessions, checkpoint)
+
+    valid = valid_msg_events(spark, base_dir)
+    rp.replay({"sessions": build}, drain=_msg_drain(spark, _latest_valid_ms(valid)),
+              once={"quarantine": _quarantine(rp.path("quarantine"))})
+    found = late_events(valid, spark.read.schema("msg_key string, n_events bigint").parquet(sink))
+    rp.record_late(found.agg(F.sum("dropped_late")).first()[0] or 0)
+    return found
 
 
 def late_events(valid: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -208,75 +219,68 @@ def events_by_minute_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- stateful processors
 
 
-def _processor_writer(sink: str, processor, shape, key: str = "msg_key"):
+def _arrival_buffers(sink: str):
     def build(df: DataFrame, checkpoint: str):
         v = _valid_stream(df).withWatermark("_et", DELAY).select(
             "msg_key", "msg_id", "value", "event_timestamp", "is_last_msg", "ingest_ts", "_et")
-        out = v.groupBy(key).transformWithStateInPandas(
-            statefulProcessor=processor, outputStructType=ROW_SCHEMA,
+        out = v.groupBy("msg_key").transformWithStateInPandas(
+            statefulProcessor=ArrivalBufferProcessor(GAP_MS), outputStructType=ROW_SCHEMA,
             outputMode="Append", timeMode="EventTime")
         return (out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-                .foreachBatch(_batch_sink(sink, shape)))
+                .foreachBatch(_batch_sink(sink, _as_lists)))
     return build
 
 
 def _as_lists(batch: DataFrame, batch_id: int) -> DataFrame:
-    ms = F.unix_millis("session_start")
-    fields = F.struct("msg_id", "value", "event_timestamp", "is_last_msg", "ingest_ts")
-    g = batch.groupBy("msg_key", "session_start").agg(
+    return batch.groupBy("msg_key", "session_start").agg(
         F.max("event_timestamp").alias("_l"), F.count(F.lit(1)).alias("n_events"),
-        F.transform(F.sort_array(F.collect_list(F.struct(F.col("pos").alias("p"),
-                                                         fields.alias("e")))),
-                    lambda x: x["e"]).alias("events"), F.first(ms).alias("_s"))
-    return g.select("msg_key", "session_start", event_time("_l").alias("event_time"),
-                    event_time(F.col("_l") + GAP_MS).alias("session_end"),
-                    F.col("n_events").cast("long"), "events")
-
-
-def _as_rows(batch: DataFrame, batch_id: int) -> DataFrame:
-    return batch
+        ordered_list(["pos"], event_struct_fields()).alias("events")).select(
+        "msg_key", "session_start", event_time("_l").alias("event_time"),
+        event_time(F.col("_l") + GAP_MS).alias("session_end"), "n_events", "events")
 
 
-def _run_processor(spark, base_dir, name, processor, shape):
-    rp = _msg_replay(spark, base_dir, name)
-    sink, quarantine = rp.path("results"), rp.path("quarantine")
-    latest = _latest_valid_ms(valid_msg_events(spark, base_dir))
-    report = rp.replay({"results": _processor_writer(sink, processor, shape)},
-                       drain=_msg_drain(spark, latest),
-                       once={"quarantine": _quarantine(quarantine)})
-    return read_batches(spark, sink).filter(F.col("msg_key") != DRAIN_KEY), report
+SESSION_COLUMNS = ["msg_key", "session_start", "event_time", "session_end", "n_events", "events"]
 
 
-SESSION_COLUMNS = ["msg_key", "session_start", "event_time", "session_end", "n_events", "events"]
+def run_marker_sessions_stream(spark: SparkSession, base_dir: str, rows: bool = False,
+                               delay: str = DELAY) -> tuple[DataFrame, ReplayReport]:
+    """Closed marker sessions, as lists or as numbered rows."""
+    shape = as_rows("pos") if rows else as_lists(GAP_MS)
+    return _run_pieces(spark, base_dir, "marker-rows" if rows else "marker-sessions",
+                       lambda t, pieces, at: t.sessions(pieces, at, markers=True, shape=shape), delay)
 
 
 def sort_marker_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closed marker sessions, each emitted once when the watermark passes its end."""
-    out, _ = _run_processor(spark, base_dir, "marker-sessions",
-                            MarkerSessionProcessor(GAP_MS), _as_lists)
-    return out.select(*SESSION_COLUMNS)
+    return run_marker_sessions_stream(spark, base_dir)[0].select(*SESSION_COLUMNS)
 
 
 def index_marker_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Numbered marker-session rows, emitted when each session closes."""
-    out, _ = _run_processor(spark, base_dir, "marker-rows",
-                            MarkerSessionProcessor(GAP_MS), _as_rows)
-    return out.select("msg_key", "session_start", F.col("pos").cast("int"), "msg_id", "value",
-                      "event_timestamp", "is_last_msg", "ingest_ts")
+    return run_marker_sessions_stream(spark, base_dir, rows=True)[0].select(
+        "msg_key", "session_start", F.col("pos").cast("int"), "msg_id", "value", "event_timestamp",
+        "is_last_msg", "ingest_ts")
+
+
+def run_time_sorted_stream(spark: SparkSession, base_dir: str, delay: str = DELAY) -> tuple[DataFrame, ReplayReport]:
+    return _run_pieces(spark, base_dir, "time-sorted",
+                       lambda t, pieces, at: t.sequence(pieces, at, as_rows("seq")), delay)
 
 
 def time_sorted_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each key's events released one by one in event-time order, numbered per key."""
-    out, _ = _run_processor(spark, base_dir, "time-sorted", TimeOrderProcessor(), _as_rows)
-    return out.select("msg_key", F.col("pos").cast("long").alias("seq"), "msg_id", "value",
-                      "event_timestamp", "is_last_msg", "ingest_ts")
+    """Each key's events released in event-time order, numbered per key over the whole stream."""
+    return run_time_sorted_stream(spark, base_dir)[0].select(
+        "msg_key", "seq", "msg_id", "value", "event_timestamp", "is_last_msg", "ingest_ts")
 
 
 def sort_until_marker_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrival-order buffers flushed sorted when the gap timer fires after a marker."""
-    out, _ = _run_processor(spark, base_dir, "until-marker",
-                            ArrivalBufferProcessor(GAP_MS), _as_lists)
-    return out.select(*SESSION_COLUMNS)
+    rp = _msg_replay(spark, base_dir, "until-marker")
+    sink = rp.path("results")
+    rp.replay({"results": _arrival_buffers(sink)},
+              drain=_msg_drain(spark, _latest_valid_ms(valid_msg_events(spark, base_dir))),
+              once={"quarantine": _quarantine(rp.path("quarantine"))})
+    return read_batches(spark, sink).filter(F.col("msg_key") != DRAIN_KEY).select(*SESSION_COLUMNS)
 
 
 # ---------------------------------------------------------------- stateless streams
@@ -331,44 +335,25 @@ def ingest_raw_messages_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def raw_message_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """From JSON deliveries to marker sessions, each emitted once when it closes."""
     rp = _raw_replay(spark, base_dir, "raw-sessions")
-    sink, rejected = rp.path("sessions"), rp.path("quarantine")
-
-    def shape(batch: DataFrame, batch_id: int) -> DataFrame:
-        fields = F.struct(F.col("msg_id").alias("delivery_id"), "value", "event_timestamp",
-                          "is_last_msg")
-        g = batch.groupBy("msg_key", "session_start").agg(
-            F.max("event_timestamp").alias("_l"), F.count(F.lit(1)).alias("n_events"),
-            F.transform(F.sort_array(F.collect_list(F.struct(F.col("pos").alias("p"),
-                                                             fields.alias("e")))),
-                        lambda x: x["e"]).alias("events"))
-        return g.select("msg_key", "session_start", event_time("_l").alias("event_time"),
-                        event_time(F.col("_l") + GAP_MS).alias("session_end"),
-                        F.col("n_events").cast("long"), "events")
+    table = PieceTable(rp.path("table"), GAP_MS)
+    fields = ["delivery_id", "value", "event_timestamp", "is_last_msg"]
 
     def build(df: DataFrame, checkpoint: str):
-        ok = _parsed(df).filter(F.col("reason").isNull()).select(
-            "msg_key", F.col("delivery_id").alias("msg_id"), "value", "event_timestamp",
-            "is_last_msg", F.col("received_ts").alias("ingest_ts"))
-        v = ok.withColumn("_et", event_time("event_timestamp")).withWatermark("_et", DELAY)
-        out = v.groupBy("msg_key").transformWithStateInPandas(
-            statefulProcessor=MarkerSessionProcessor(GAP_MS), outputStructType=ROW_SCHEMA,
-            outputMode="Append", timeMode="EventTime")
-        return (out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-                .foreachBatch(_batch_sink(sink, shape)))
+        accepted = _parsed(df).filter(F.col("reason").isNull())
+        pieces = sorted_pieces(accepted, ["event_timestamp", "delivery_id"], [F.col(c) for c in fields], GAP_MS, DELAY)
+        return table.sessions(pieces, checkpoint, markers=True, shape=as_lists(GAP_MS))
 
-    from orderly.plans.raw import split_messages
     accepted, _ = split_messages(read_raw_messages(spark, base_dir))
-    latest = accepted.agg(F.max("event_timestamp")).first()[0] or 0
-    t = latest + GAP_MS + DELAY_MS + 1
-    import datetime as dt
-    at = dt.datetime.fromtimestamp(t / 1000, dt.timezone.utc)
-    body = '{"msgKey":"\\u0000drain","value":0,"eventTimestamp":%d}' % t
-    drain = drain_row(spark, [("delivery_id", "bigint"), ("received_ts", "timestamp"),
-                              ("topic", "string"), ("body", "string")],
-                      {"delivery_id": -1, "received_ts": at, "topic": "drain", "body": body})
-    rp.replay({"sessions": build}, drain=drain, once={"quarantine": _rejected(rejected)})
-    return read_batches(spark, sink).filter(F.col("msg_key") != DRAIN_KEY).select(
-        *SESSION_COLUMNS)
+    latest, count = accepted.agg(F.max("event_timestamp"), F.count(F.lit(1))).first()
+    times = _drain_times(latest)
+    at = dt.datetime.fromtimestamp(times[-1] / 1000 + 1, dt.timezone.utc)
+    columns = [("delivery_id", "bigint"), ("received_ts", "timestamp"), ("topic", "string"), ("body", "string")]
+    drain = drain_rows(spark, columns, [{
+        "delivery_id": -1, "received_ts": at, "topic": "drain",
+        "body": '{"msgKey":"\\u0000drain","value":0,"eventTimestamp":%d}' % t} for t in times])
+    rp.replay({"sessions": build}, drain=drain, once={"quarantine": _rejected(rp.path("quarantine"))})
+    rp.record_late(count - table.events(spark, DRAIN_KEY))
+    return table.results(spark).filter(F.col("msg_key") != DRAIN_KEY).select(*SESSION_COLUMNS)
 
 
 # ---------------------------------------------------------------- redeliveries
@@ -383,7 +368,6 @@ def drop_redeliveries_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     State is one landing time per message id, forgotten 24 hours after its latest
     copy. The watermark on landing time allows an hour of disorder between files.
     """
-    from orderly.streaming.processors import RedeliveryFilter
     rp = _msg_replay(spark, base_dir, "redeliveries")
     sink = rp.path("kept")
     schema = MSG_EVENTS_SCHEMA

@@ -1,16 +1,10 @@
-"""Stateful processors for ``transformWithStateInPandas`` (event-time timers).
+"""Stateful processors for ``transformWithStateInPandas`` (event-time timers), for the jobs whose
+results depend on the order of arrival.
 
-Each processor keeps one key's not-yet-final events in a ``ListState`` buffer and
-emits one row per event when its result can no longer change: Spark drops rows
-at or behind the watermark before they reach a processor, so every future row of
-the key is later than the current watermark.
-
-- :class:`MarkerSessionProcessor`: a marker session is final once the watermark has
-  passed the end of its marker-holding island plus the gap.
-- :class:`TimeOrderProcessor`: an event can be released once the watermark has
-  reached it; positions count per key across the whole stream.
-- :class:`ArrivalBufferProcessor`: everything buffered is flushed when the gap
-  timer fires after an end marker (the timer follows the latest event time).
+- :class:`ArrivalBufferProcessor` keeps a key's events in a ``ListState`` buffer and emits all
+  of them, one row each, when the gap timer fires after an end marker (the timer follows the
+  latest event time).
+- :class:`RedeliveryFilter` remembers when a message was last delivered.
 
 Buffered rows are ``(t, id, at, v, m)``: event time (ms), id, landing time (µs),
 value and marker flag. The processors only sort and scan one key's buffer; the
@@ -75,124 +69,6 @@ def _move_timer(handle: StatefulProcessorHandle, old_ms: int | None,
         handle.registerTimer(int(new_ms))
 
 
-class MarkerSessionProcessor(StatefulProcessor):
-    """Emit each closed marker session, one row per event with its position.
-
-    Islands are runs of the key's events with less than ``gap_ms`` between
-    neighbours; a session spans islands up to and including the first holding a
-    marker. A session is emitted once the watermark has reached the end of its last
-    island plus the gap, and never revised. Buffers without a marker are only
-    appended to, not re-read.
-    """
-
-    def __init__(self, gap_ms: int):
-        self.gap_ms = gap_ms
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.buffer = handle.getListState("buffer", BUFFER_SCHEMA)
-        self.markers = handle.getValueState("markers", "n long, timer long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = _input_tuples(rows)
-        if new:
-            self.buffer.appendList(new)
-        n, timer = self.markers.get() or (0, None)
-        n += sum(1 for r in new if r[4])
-        self.markers.update((n, timer))
-        if n > 0:
-            yield from self._flush(key[0], timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._flush(key[0], timerValues.getCurrentWatermarkInMs())
-
-    def _flush(self, key: str, watermark: int) -> Iterator[pd.DataFrame]:
-        rows = sorted(self.buffer.get(), key=_sort_key)
-        if not rows:
-            return
-        gap = self.gap_ms
-        # Session boundaries: an island starts a session when the island before it
-        # held a marker. ``closes`` records (index after the session, deadline).
-        closes = []
-        island_marker = False
-        for i, r in enumerate(rows):
-            if i > 0 and r[0] - rows[i - 1][0] >= gap:
-                if island_marker:
-                    closes.append((i, rows[i - 1][0] + gap))
-                island_marker = False
-            island_marker = island_marker or bool(r[4])
-        if island_marker:
-            closes.append((len(rows), rows[-1][0] + gap))
-        done, starts, positions, start = 0, [], [], 0
-        next_deadline = None
-        for end, deadline in closes:
-            if deadline > watermark:
-                next_deadline = deadline
-                break
-            for j in range(start, end):
-                starts.append(rows[start][0])
-                positions.append(j - start)
-            start = done = end
-        n, timer = self.markers.get() or (0, None)
-        _move_timer(self.handle, timer, next_deadline)
-        if done == 0:
-            self.markers.update((n, next_deadline))
-            return
-        rest = rows[done:]
-        if rest:
-            self.buffer.put(rest)
-        else:
-            self.buffer.clear()
-        self.markers.update((sum(1 for r in rest if r[4]), next_deadline))
-        yield _rows_frame(key, rows[:done], starts, positions)
-
-    def close(self) -> None:
-        pass
-
-
-class TimeOrderProcessor(StatefulProcessor):
-    """Release a key's events in event-time order as the watermark reaches them.
-
-    ``pos`` is the event's 0-based position within its key over the whole stream
-    (kept in state, so it continues across restarts); ``session_start`` is unused
-    and null.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.handle = handle
-        self.buffer = handle.getListState("buffer", BUFFER_SCHEMA)
-        self.next_seq = handle.getValueState("next_seq", "n long, timer long")
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        new = _input_tuples(rows)
-        if new:
-            self.buffer.appendList(new)
-        yield from self._release(key[0], timerValues.getCurrentWatermarkInMs())
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        yield from self._release(key[0], timerValues.getCurrentWatermarkInMs())
-
-    def _release(self, key: str, watermark: int) -> Iterator[pd.DataFrame]:
-        rows = sorted(self.buffer.get(), key=_sort_key)
-        ready = [r for r in rows if r[0] <= watermark]
-        rest = rows[len(ready):]
-        first, timer = self.next_seq.get() or (0, None)
-        next_timer = rest[0][0] if rest else None
-        _move_timer(self.handle, timer, next_timer)
-        self.next_seq.update((first + len(ready), next_timer))
-        if not ready:
-            return
-        if rest:
-            self.buffer.put(rest)
-        else:
-            self.buffer.clear()
-        yield _rows_frame(key, ready, [None] * len(ready),
-                          list(range(first, first + len(ready))))
-
-    def close(self) -> None:
-        pass
-
-
 class ArrivalBufferProcessor(StatefulProcessor):
     """Buffer a key's events as they arrive; once an end marker has arrived, each
     event (re)sets one gap timer at the latest event time plus the gap. When it

@@ -128,7 +128,7 @@ class Replay:
                                    "batches long, dropped_late long").write.parquet(self.path("report"))
 
 
-def drain_row(spark: SparkSession, columns: Sequence[tuple[str, str]], values: dict) -> DataFrame:
-    """A one-row DataFrame of the given (name, type) columns; missing values are null."""
+def drain_rows(spark: SparkSession, columns: Sequence[tuple[str, str]], rows: Sequence[dict]) -> DataFrame:
+    """Rows of the given (name, type) columns; missing values are null."""
     schema = ", ".join(f"{n} {t}" for n, t in columns)
-    return spark.createDataFrame([tuple(values.get(n) for n, _ in columns)], schema)
+    return spark.createDataFrame([tuple(row.get(n) for n, _ in columns) for row in rows], schema)
