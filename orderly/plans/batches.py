@@ -86,15 +86,19 @@ def duplicate_uploads(spark: SparkSession, base_dir: str) -> DataFrame:
 BATCH_EVENT_FIELDS = ["source", "id", "pos", "value", "event_timestamp", "is_last_msg"]
 
 
+def valid_batch_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Elements of uploaded batches with a key and a time above 0 and not after the upload."""
+    ok = ((F.col("msg_key") != "") & F.col("event_timestamp").isNotNull()
+          & (F.col("event_timestamp") > 0) & not_after("event_timestamp", "uploaded_ts"))
+    return flatten_event_batches(spark, base_dir).filter(ok)
+
+
 def live_and_batch_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid live events and valid batch elements as one event stream."""
     live = valid_msg_events(spark, base_dir).select(
         "msg_key", F.lit("live").alias("source"), F.col("msg_id").alias("id"),
         F.lit(0).alias("pos"), "value", "event_timestamp", "is_last_msg")
-    flat = flatten_event_batches(spark, base_dir)
-    ok = ((F.col("msg_key") != "") & F.col("event_timestamp").isNotNull()
-          & (F.col("event_timestamp") > 0) & not_after("event_timestamp", "uploaded_ts"))
-    batch = flat.filter(ok).select(
+    batch = valid_batch_events(spark, base_dir).select(
         "msg_key", F.lit("batch").alias("source"), F.col("batch_id").alias("id"), "pos",
         "value", "event_timestamp", "is_last_msg")
     return live.unionByName(batch)

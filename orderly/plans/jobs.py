@@ -5,8 +5,9 @@ rows to a quarantine table, and report row counts.
 Results go to ``<out_dir>/<job>``, rejects to ``<out_dir>/<job>_quarantine``
 (``validate_events`` writes its quarantine as the result and the valid rows,
 unchanged, to ``<out_dir>/validate_events_clean``). The
-``time_sorted`` result is range-partitioned and sorted by (msg_key, seq), so each
-key's rows read back in order, and a hot key is split over several files.
+``time_sorted`` and ``unified_history`` results are range-partitioned and sorted by
+(msg_key, seq), so each key's rows read back in order, and a hot key is split over several
+files.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderly.plans import batches, landing, msg_sessions, raw, upserts, visits
+from orderly.plans import batches, histories, landing, msg_sessions, raw, repairs, upserts, visits
 from orderly.sources.tables import read_msg_events, read_raw_messages
 
 def _jobs_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -35,7 +36,7 @@ def _jobs_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], Da
             if is_job(name, job, module)}
 
 
-JOBS = _jobs_of(visits, msg_sessions, landing, batches, raw, upserts)
+JOBS = _jobs_of(visits, msg_sessions, landing, batches, raw, histories, repairs, upserts)
 
 # Jobs whose input is the raw message topic; the others validate landed events.
 RAW_INPUT = {"ingest_raw_messages", "raw_message_sessions"}
@@ -44,12 +45,14 @@ NO_QUARANTINE = {"assign_event_time", "key_by", "validate_events", "drop_redeliv
                  "redelivery_report", "key_variants", "disorder_events", "quarantine_reasons",
                  "duplicate_deliveries", "flatten_event_batches", "is_sorted", "sort_events",
                  "batch_order_report", "duplicate_uploads", "visit_sessions",
-                 "purchase_sessions", "user_event_sequence"}
+                 "purchase_sessions", "user_event_sequence", "visit_transitions"}
 
 
 def quarantine_of(spark: SparkSession, job: str, base_dir: str) -> DataFrame | None:
     if job in NO_QUARANTINE:
         return None
+    if job == "unified_history":
+        return histories.rejected_copies(spark, base_dir)
     if job in RAW_INPUT:
         return raw.split_messages(read_raw_messages(spark, base_dir))[1]
     return landing.split_valid(read_msg_events(spark, base_dir))[1]
@@ -60,7 +63,7 @@ def run(spark: SparkSession, job: str, base_dir: str, out_dir: str,
     """Compute ``job``, write result and quarantine tables, return their counts."""
     out = f"{out_dir.rstrip('/')}/{job}"
     df = JOBS[job](spark, base_dir)
-    if job == "time_sorted":
+    if job in ("time_sorted", "unified_history"):
         df = df.repartitionByRange("msg_key", "seq").sortWithinPartitions("msg_key", "seq")
     df.write.mode(mode).parquet(out)
     report = {"job": job, "rows": spark.read.parquet(out).count()}

@@ -1,40 +1,50 @@
-"""Daily incremental session tables: merge each landing day's rows into a table.
-
-Each run reads only one UTC landing date of ``msg_events`` (the filter on
-``ingest_ts`` reaches the Parquet scan), leaves out invalid rows (kept in a
-quarantine folder per date) and merges the valid ones:
-
-- **gap sessions**: a key's sessions within one gap of the new rows' time range are
-  taken apart, recomputed with the new rows, and replace the old ones;
-- **marker sessions**: a late row can move every later session boundary of its key,
-  so all of the key's sessions ending within one gap of its earliest new row, plus
-  the rows still held open, are recomputed; rows after the last marker stay in a
-  pending table until a later run closes them.
-
-Every run writes a new table version (which also cuts the lineage) and appends the
-date to a run log; a date already in the log is skipped, so rerunning it changes
-nothing. All folders live below ``root``; nothing is deleted.
+"""Daily incremental session tables: merge each landing day's rows into a stored table.
+
+Each run reads one UTC landing date of ``msg_events`` (the filter on ``ingest_ts`` reaches the
+Parquet scan) and leaves out invalid rows, which go to a quarantine folder per date. Of the
+stored sessions, only those that a new row can change are taken apart and formed again:
+
+- **gap sessions** with a new row less than a gap before, inside or after them;
+- **marker sessions** likewise, and the session after a new row: a row between two sessions
+  belongs to the later one. Sessions further on start behind a marker as before. Rows that no
+  marker has closed yet wait in a table of pending rows.
+
+Sessions are stored in a partition per UTC date of their start. A run writes new versions of
+the partitions that hold a changed session and leaves all others alone. Its log entry, one
+file, names them and thereby makes them count: what a failed run left behind is never read, and
+a date already in the log is skipped. All folders lie below ``root``; nothing is deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderly.functions.events import utc_date
+from orderly.operators.keyed_scan import running_values, with_bucket
 from orderly.operators.sessions import label_marker_sessions
-from orderly.plans.common import EVENT_FIELDS, GAP_MS, KEYS, TIEBREAK, TS, marker
+from orderly.plans.common import BUCKET_MS, EVENT_FIELDS, GAP_MS, KEYS, TIEBREAK, TS, marker
 from orderly.plans.landing import split_valid
 from orderly.plans.msg_sessions import gap_session_lists, marker_session_lists
 from orderly.sources.tables import read_msg_events
 from orderly.streaming.replay import new_run_dir
 
 ROW_FIELDS = ["msg_key", *EVENT_FIELDS]
-LOG_SCHEMA = "run long, day date, version string"
+ROW_SCHEMA = "msg_key string, msg_id bigint, value int, event_timestamp bigint, is_last_msg boolean, ingest_ts timestamp"
+EVENTS_TYPE = "array<struct<msg_id:bigint,value:int,event_timestamp:bigint,is_last_msg:boolean,ingest_ts:timestamp>>"
+SESSION_SCHEMA = ("msg_key string, session_start timestamp, event_time timestamp, session_end timestamp, "
+                  f"n_events bigint, events {EVENTS_TYPE}")
+CHANGE_SCHEMA = ("run_date date, msg_key string, session_start timestamp, change string, event_time timestamp, "
+                 f"session_end timestamp, n_events bigint, events {EVENTS_TYPE}")
+# One row per partition that a run replaced. A partition without sessions has no folder.
+LOG_SCHEMA = "run long, day date, version string, start_date date, folder string, last_event timestamp"
+SESSION_ID = ["msg_key", "session_start"]
+START_DATE = "start_date"
 
 
 def landing_dates(spark: SparkSession, base_dir: str) -> list[dt.date]:
@@ -45,42 +55,75 @@ def landing_dates(spark: SparkSession, base_dir: str) -> list[dt.date]:
 
 
 class DailyTable:
-    """Versioned session table with a run log, below ``root``.
+    """A table of sessions, partitioned by the date they start, with its log, below ``root``.
 
-    The log (one row per merged date) is read once when the table is opened and
-    kept up to date by :meth:`commit`.
+    The log is read once when the table is opened and kept up to date by :meth:`commit`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        self.days: dict[dt.date, str] = {}
+        self.partitions: dict[dt.date, tuple[str, dt.datetime]] = {}
         try:
-            self._log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log").orderBy(
-                "run").collect()
+            entries = spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/log").orderBy("run").collect()
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            self._log = []
+            entries = []
+        self._apply(entries)
 
-    def log(self) -> list:
-        return list(self._log)
+    def _apply(self, entries: list) -> None:
+        for e in entries:
+            self.days[e["day"]] = e["version"]
+            if e["folder"] is not None:
+                self.partitions[e["start_date"]] = e["folder"], e["last_event"]
+            else:
+                self.partitions.pop(e["start_date"], None)
 
     def current(self) -> str | None:
-        entries = self.log()
-        return entries[-1]["version"] if entries else None
+        """The folder of the latest run."""
+        return list(self.days.values())[-1] if self.days else None
 
     def merged(self, day: dt.date) -> bool:
-        return any(e["day"] == day for e in self.log())
+        return day in self.days
 
-    def commit(self, day: dt.date, version: str) -> None:
-        run = len(self._log)
-        entry = self.spark.createDataFrame([(run, day, version)], LOG_SCHEMA)
-        entry.write.mode("append").parquet(f"{self.root}/log")
-        self._log.append(entry.first())
+    def sessions(self, dates: Collection[dt.date] | None = None) -> DataFrame:
+        """Sessions that start on one of ``dates``, or all."""
+        folders = [folder for date, (folder, _) in sorted(self.partitions.items()) if dates is None or date in dates]
+        if not folders:
+            return self.spark.createDataFrame([], SESSION_SCHEMA)
+        return self.spark.read.schema(SESSION_SCHEMA).parquet(*folders)
+
+    def stored(self, name: str, schema: str) -> DataFrame:
+        """A further table that the latest run wrote; empty before the first."""
+        if self.current() is None:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.current()}/{name}")
 
     def next_version(self) -> str:
         """A folder of its own for each attempt, so that what a failed run left is in nobody's
         way: only a version that the log names counts."""
-        return f"{self.root}/v{len(self.log()):06d}-{uuid.uuid4().hex[:12]}"
+        return f"{self.root}/v{len(self.days):06d}-{uuid.uuid4().hex[:12]}"
+
+    def replace(self, version: str, touched: DataFrame, changed: DataFrame) -> list[tuple]:
+        """Write the partitions that sessions leave (``touched``) or join (``changed``) anew, and
+        return what the log is to say of them."""
+        dates = {r[0] for r in touched.select(START_DATE).union(changed.select(utc_date("session_start"))).distinct().collect()}
+        kept = self.sessions(dates).join(touched, SESSION_ID, "left_anti")
+        folder = f"{version}/sessions"
+        (kept.unionByName(changed).withColumn(START_DATE, utc_date("session_start"))
+         .write.partitionBy(START_DATE).parquet(folder))
+        last = {}
+        if dates:
+            written = self.spark.read.schema(f"{SESSION_SCHEMA}, {START_DATE} date").parquet(folder)
+            last = dict(map(tuple, written.groupBy(START_DATE).agg(F.max("event_time")).collect()))
+        return [(d, f"{folder}/{START_DATE}={d.isoformat()}" if d in last else None, last.get(d)) for d in sorted(dates)]
+
+    def commit(self, day: dt.date, version: str, partitions: list[tuple]) -> None:
+        rows = [(len(self.days), day, version, *p) for p in partitions or [(None, None, None)]]
+        entry = self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1)
+        entry.write.mode("append").parquet(f"{self.root}/log")
+        self._apply(entry.collect())
 
 
 def _day_rows(spark: SparkSession, base_dir: str, day: dt.date, root: str) -> DataFrame:
@@ -98,77 +141,103 @@ def _exploded(sessions: DataFrame) -> DataFrame:
         "msg_key", *[F.col(f"e.{c}").alias(c) for c in EVENT_FIELDS])
 
 
-def merge_gap_day(spark: SparkSession, base_dir: str, table: DailyTable, day: dt.date) -> None:
-    """Merge one landing date into the gap-session table."""
+def touched_sessions(table: DailyTable, new: DataFrame, after: Callable[[], Column]) -> DataFrame:
+    """Stored sessions that a ``new`` row can change, as ``msg_key``, ``session_start`` and
+    ``start_date``: those with a row less than a gap after their end or before it, and later
+    than ``after()``.
+
+    Each session is a point on its key's time line, where it can take no further row. The
+    latest new row before that point decides, so no session is compared with each row. Only
+    ids and times are read, from partitions that reach the earliest new row.
+    """
+    first = new.agg(F.min(TS)).first()[0]
+    dates = [] if first is None else [
+        d for d, (_, last) in table.partitions.items() if last.timestamp() * 1000 + GAP_MS > first]
+    points = table.sessions(dates).select(
+        *SESSION_ID, F.unix_millis("event_time").alias("_last"), F.lit(None).cast("long").alias("_row"))
+    points = points.withColumns({TS: F.col("_last") + GAP_MS, "_kind": F.lit(0)}).unionByName(
+        new.select("msg_key", F.lit(None).cast("timestamp").alias("session_start"), F.lit(None).cast("long").alias("_last"),
+                   F.col(TS).alias("_row"), TS, F.lit(1).alias("_kind")))
+    points = running_values(with_bucket(points, KEYS, TS, BUCKET_MS), TS, ["_kind", "session_start"], [
+        ("_row", "max", "_latest_row", "before"), ("_last", "max", "_last_before", "before")])
+    return points.filter("_kind = 0").filter(F.col("_latest_row") > after()).select(
+        *SESSION_ID, utc_date("session_start").alias(START_DATE))
+
+
+def _merge(spark: SparkSession, base_dir: str, table: DailyTable, day: dt.date, after: Callable[[], Column],
+           form: Callable[[DataFrame, str], DataFrame]) -> None:
+    """Merge one landing date: ``form`` makes sessions of the rows to be joined anew."""
     if table.merged(day):
         return
     new = _day_rows(spark, base_dir, day, table.root)
-    current = table.current()
-    if current is None:
-        result = gap_session_lists(new)
-    else:
-        old = spark.read.parquet(f"{current}/sessions")
-        ranges = new.groupBy("msg_key").agg(F.min(TS).alias("_lo"), F.max(TS).alias("_hi"))
-        near = (F.unix_millis("event_time") + GAP_MS > F.col("_lo")) & (
-            F.unix_millis("session_start") - GAP_MS < F.col("_hi"))
-        touched = old.join(ranges, "msg_key").filter(near).drop("_lo", "_hi")
-        kept = old.join(touched.select("msg_key", "session_start"),
-                        ["msg_key", "session_start"], "left_anti")
-        result = kept.unionByName(gap_session_lists(_exploded(touched).unionByName(new)))
     version = table.next_version()
-    result.write.parquet(f"{version}/sessions")
-    table.commit(day, version)
+    touched_sessions(table, new, after).write.parquet(f"{version}/touched")
+    touched = spark.read.parquet(f"{version}/touched")
+    old = table.sessions({r[0] for r in touched.select(START_DATE).distinct().collect()}).join(touched, SESSION_ID, "left_semi")
+    form(_exploded(old).unionByName(new), version).write.parquet(f"{version}/changed")
+    changed = spark.read.schema(SESSION_SCHEMA).parquet(f"{version}/changed")
+    _changes(old, changed, day).write.parquet(f"{version}/changes")
+    table.commit(day, version, table.replace(version, touched, changed))
+
+
+def _changes(old: DataFrame, changed: DataFrame, day: dt.date) -> DataFrame:
+    """What became of the sessions that were formed again. Those that came out the same aren't listed."""
+    before = old.select(*SESSION_ID, F.col("events").alias("_before"))
+    joined = before.join(changed, SESSION_ID, "full_outer").filter(~F.col("_before").eqNullSafe(F.col("events")))
+    change = F.when(F.col("_before").isNull(), "new").when(F.col("events").isNull(), "removed").otherwise("changed")
+    return joined.select(F.lit(day).alias("run_date"), *SESSION_ID, change.alias("change"), "event_time", "session_end",
+                         "n_events", "events")
+
+
+def merge_gap_day(spark: SparkSession, base_dir: str, table: DailyTable, day: dt.date) -> None:
+    """Merge one landing date into the gap-session table."""
+    _merge(spark, base_dir, table, day, after=lambda: F.unix_millis("session_start") - GAP_MS,
+           form=lambda rows, version: gap_session_lists(rows))
 
 
 def merge_marker_day(spark: SparkSession, base_dir: str, table: DailyTable,
                      day: dt.date) -> None:
     """Merge one landing date into the marker-session table and its pending rows."""
-    if table.merged(day):
-        return
-    new = _day_rows(spark, base_dir, day, table.root)
-    current = table.current()
-    if current is None:
-        kept, pending_kept, work = None, None, new
-    else:
-        old = spark.read.parquet(f"{current}/sessions")
-        pending = spark.read.parquet(f"{current}/pending")
-        lows = new.groupBy("msg_key").agg(F.min(TS).alias("_lo"))
-        touched = (old.join(lows, "msg_key")
-                   .filter(F.unix_millis("event_time") + GAP_MS > F.col("_lo")).drop("_lo"))
-        kept = old.join(touched.select("msg_key", "session_start"),
-                        ["msg_key", "session_start"], "left_anti")
-        pending_kept = pending.join(lows, "msg_key", "left_anti")
-        pending_hit = pending.join(lows.select("msg_key"), "msg_key", "left_semi")
-        work = _exploded(touched).unionByName(pending_hit).unionByName(new)
-    # The rows to re-sessionize are written once, so the closed sessions and the
-    # rows left open are both computed from that table.
-    version = table.next_version()
-    work.write.parquet(f"{version}/work")
-    work = spark.read.parquet(f"{version}/work")
-    labeled = label_marker_sessions(work, KEYS, TS, TIEBREAK, marker(), GAP_MS)
-    still_open = labeled.filter(~F.col("closed")).select(*ROW_FIELDS)
-    closed = marker_session_lists(work)
-    sessions = closed if kept is None else kept.unionByName(closed)
-    pending_new = still_open if pending_kept is None else pending_kept.unionByName(still_open)
-    sessions.write.parquet(f"{version}/sessions")
-    pending_new.write.parquet(f"{version}/pending")
-    table.commit(day, version)
-
-
-def _run_all(spark: SparkSession, base_dir: str, name: str, merge) -> DataFrame:
+    def form(rows: DataFrame, version: str) -> DataFrame:
+        pending = table.stored("pending", ROW_SCHEMA)
+        with_rows = rows.select("msg_key").distinct()
+        # Written once, as closed sessions and the rows left open both come from it.
+        rows.unionByName(pending.join(with_rows, "msg_key", "left_semi")).write.parquet(f"{version}/work")
+        work = spark.read.schema(ROW_SCHEMA).parquet(f"{version}/work")
+        labelled = label_marker_sessions(work, KEYS, TS, TIEBREAK, marker(), GAP_MS)
+        still_open = labelled.filter(~F.col("closed")).select(*ROW_FIELDS)
+        pending.join(with_rows, "msg_key", "left_anti").unionByName(still_open).write.parquet(f"{version}/pending")
+        return marker_session_lists(work)
+
+    _merge(spark, base_dir, table, day, form=form,
+           after=lambda: F.coalesce("_last_before", F.lit(-1)))
+
+
+def _run_all(spark: SparkSession, base_dir: str, name: str, merge) -> DailyTable:
     table = DailyTable(spark, new_run_dir(spark, name))
     for day in landing_dates(spark, base_dir):
         merge(spark, base_dir, table, day)
-    current = table.current()
-    return spark.read.parquet(f"{current}/sessions")
+    return table
 
 
 def gap_sessions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The gap-session table after merging every landing date in order."""
-    return _run_all(spark, base_dir, "gap-upsert", merge_gap_day)
+    return _run_all(spark, base_dir, "gap-upsert", merge_gap_day).sessions()
 
 
 def marker_sessions_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The marker-session table after merging every landing date in order."""
-    return _run_all(spark, base_dir, "marker-upsert", merge_marker_day)
+    return _run_all(spark, base_dir, "marker-upsert", merge_marker_day).sessions()
+
+
+def session_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landing date, the closed marker sessions that its rows added, changed or removed, so
+    that readers of the session table needn't read it whole every day."""
+    return change_feed(_run_all(spark, base_dir, "session-changes", merge_marker_day))
+
 
+def change_feed(table: DailyTable) -> DataFrame:
+    """The changes of all runs in the table's log."""
+    if not table.days:
+        return table.spark.createDataFrame([], CHANGE_SCHEMA)
+    return table.spark.read.schema(CHANGE_SCHEMA).parquet(*[f"{v}/changes" for v in table.days.values()])

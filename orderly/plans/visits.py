@@ -4,10 +4,10 @@ user's events numbered in time order."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderly.operators.keyed_scan import scan_in_order, unpack_key
+from orderly.operators.keyed_scan import running_values, scan_in_order, unpack_key, with_bucket
 from orderly.operators.sessions import collect_sessions, session_buckets
 from orderly.sources.tables import read_user_events
 
@@ -58,6 +58,22 @@ def user_event_sequence(spark: SparkSession, base_dir: str) -> DataFrame:
     return x.select("user_id", "seq", "event_id", F.col(TS).alias("ts_us"))
 
 
+def visit_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each event type follows another within a visit, and for how many users.
+
+    A row's step is read off the row before it, whose time also tells whether the visit went
+    on. Buckets of time keep a very active user's rows spread out.
+    """
+    x = with_bucket(timed_events(spark, base_dir), KEYS, TS, VISIT_BUCKET_US)
+    row = F.struct(TS, "event_id", "event_type")
+    x = running_values(x, TS, ["event_id", "event_type"], [(row, "max", "_before", "before")])
+    steps = (x.filter(F.col(TS) - F.col(f"_before.{TS}") < VISIT_GAP_US)
+             .groupBy(F.col("_before.event_type").alias("from_type"), F.col("event_type").alias("to_type"), "user_id")
+             .agg(F.count(F.lit(1)).alias("n")))
+    pairs = steps.groupBy("from_type", "to_type").agg(F.sum("n").alias("n_steps"), F.count(F.lit(1)).alias("n_users"))
+    return pairs.withColumn("share", F.col("n_steps") / F.sum("n_steps").over(Window.partitionBy("from_type")))
+
+
 # Reference SQL (DuckDB) for the jobs above, over a view ``events`` of the same file.
 VISIT_ISLANDS_CTE = """marked AS (
   SELECT user_id, event_id, event_type, epoch_us(ts) AS t,
@@ -92,3 +108,11 @@ USER_EVENT_SEQUENCE_SQL = """SELECT user_id,
        row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id) - 1 AS seq,
        event_id, epoch_us(ts) AS ts_us
 FROM events WHERE ts IS NOT NULL"""
+
+VISIT_TRANSITIONS_SQL = """WITH n AS (
+  SELECT user_id, ts, event_type, lag(event_type) OVER w AS from_type, lag(ts) OVER w AS before
+  FROM events WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id NULLS FIRST, event_type NULLS FIRST)),
+s AS (SELECT from_type, event_type AS to_type, count(*) AS n_steps, count(DISTINCT coalesce(user_id, -1)) AS n_users
+      FROM n WHERE epoch_us(ts) - epoch_us(before) < 21600000000 GROUP BY ALL)
+SELECT *, n_steps / sum(n_steps) OVER (PARTITION BY from_type) AS share FROM s"""

@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from orderly.plans import batches, landing, msg_sessions, raw, visits
+from orderly.plans import batches, histories, landing, msg_sessions, raw, visits
+from orderly.streaming import jobs
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -59,6 +60,11 @@ CASES = [
     (raw.raw_message_sessions, raw.MESSAGE_SESSIONS_SQL),
     (landing.arrival_inversions, landing.ARRIVAL_INVERSIONS_SQL),
     (landing.late_rows_by_key, landing.LATE_ROWS_BY_KEY_SQL),
+    (visits.visit_transitions, visits.VISIT_TRANSITIONS_SQL),
+    (histories.missing_events, histories.MISSING_EVENTS_SQL),
+    (histories.offline_periods, histories.OFFLINE_PERIODS_SQL),
+    (histories.unified_history, histories.UNIFIED_HISTORY_SQL),
+    (jobs.latest_events_stream, histories.LATEST_EVENTS_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]

@@ -1,34 +1,103 @@
-"""Daily merges rebuild the batch session tables, and rerunning a merged date is a
-no-op."""
+"""Daily merges rebuild the batch session tables, replace only what new rows change, and
+survive a run that fails before its commit."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from orderly.plans import msg_sessions, upserts
+from orderly.sources.tables import MSG_EVENTS_SCHEMA
 from tests.compare import spark_rows
+from tests.conftest import data_root
+
+MERGES = [(upserts.merge_gap_day, msg_sessions.sort_gap_sessions),
+          (upserts.merge_marker_day, msg_sessions.sort_marker_sessions)]
+
+
+def check_changes(changes, sessions) -> None:
+    """Applied in date order, the changes give the sessions, and each changes something."""
+    state: dict[tuple, tuple] = {}
+    seen = set()
+    for r in changes.orderBy("run_date").collect():
+        session = r["msg_key"], r["session_start"]
+        assert (r["run_date"], session) not in seen and (session in state) == (r["change"] != "new")
+        seen.add((r["run_date"], session))
+        if r["change"] == "removed":
+            assert r["events"] is None and r["n_events"] is None
+            del state[session]
+        else:
+            assert state.get(session) != tuple(r)[4:]
+            state[session] = tuple(r)[4:]
+    assert {(*k, *v) for k, v in map(hashable, state.items())} == {hashable(tuple(r)) for r in sessions.collect()}
+
+
+def hashable(value):
+    return tuple(map(hashable, value)) if isinstance(value, (tuple, list)) else value
 
 
-def _merge_all(spark, base, root, merge):
-    table = upserts.DailyTable(spark, root)
-    days = upserts.landing_dates(spark, base)
+@pytest.mark.parametrize("merge, batch", MERGES)
+def test_merges_equal_batch_and_rerun_is_noop(spark, sf0001, scratch_dir, merge, batch):
+    table = upserts.DailyTable(spark, os.path.join(scratch_dir, "table"))
+    days = upserts.landing_dates(spark, sf0001)
     for day in days:
-        merge(spark, base, table, day)
-    return table, days
+        merge(spark, sf0001, table, day)
+    again = upserts.DailyTable(spark, table.root)
+    merge(spark, sf0001, again, days[len(days) // 2])
+    assert again.days == table.days and again.partitions == table.partitions
+    assert spark_rows(again.sessions()) == spark_rows(batch(spark, sf0001))
+    if merge is upserts.merge_marker_day:
+        check_changes(upserts.change_feed(again), again.sessions())
 
 
-def test_gap_merge_equals_batch_and_rerun_is_noop(spark, sf0001, scratch_dir):
-    root = os.path.join(scratch_dir, "gap")
-    table, days = _merge_all(spark, sf0001, root, upserts.merge_gap_day)
-    before = table.current()
-    upserts.merge_gap_day(spark, sf0001, upserts.DailyTable(spark, root), days[len(days) // 2])
-    assert upserts.DailyTable(spark, root).current() == before
-    got = spark.read.parquet(f"{before}/sessions")
-    assert spark_rows(got) == spark_rows(msg_sessions.sort_gap_sessions(spark, sf0001))
+@pytest.fixture(scope="module")
+def made_up(spark, tmp_path_factory) -> str:
+    """Five days of events, made up for the test. On the last day one row comes three days late."""
+    start, rows = dt.datetime(2025, 6, 2, 12, tzinfo=dt.timezone.utc), []
+
+    def add(day: int, key: str, second: float, marker: bool | None, lag_days: int = 0) -> None:
+        at = start + dt.timedelta(days=day, seconds=second)
+        event = at - dt.timedelta(days=lag_days)
+        rows.append((len(rows), key, len(rows), int(event.timestamp() * 1000), marker, at, None))
+
+    for day in range(4):
+        for key in ("a", "b"):
+            for second in (0, 20, 60, 61, 200, 230, 400):
+                add(day, key, second, second in (61, 230) or None)
+    add(4, "a", 40, None, lag_days=3)  # joins what two gaps kept apart
+    base = str(tmp_path_factory.mktemp("days"))
+    spark.createDataFrame(rows, MSG_EVENTS_SCHEMA).write.parquet(f"{base}/msg_events.parquet")
+    return base
+
+
+@pytest.mark.parametrize("merge, batch", MERGES)
+def test_a_late_row_replaces_one_partition_even_after_a_failure(spark, made_up, scratch_dir, monkeypatch, merge, batch):
+    table = upserts.DailyTable(spark, os.path.join(scratch_dir, "table"))
+    *days, last = upserts.landing_dates(spark, made_up)
+    for day in days:
+        merge(spark, made_up, table, day)
+    before = dict(table.partitions)
+
+    def fail(*_):
+        raise RuntimeError("made up for the test")
+    with monkeypatch.context() as broken:
+        broken.setattr(upserts.DailyTable, "commit", fail)
+        with pytest.raises(RuntimeError):
+            merge(spark, made_up, table, last)
+    table = upserts.DailyTable(spark, table.root)
+    assert table.partitions == before
+    merge(spark, made_up, table, last)
+    # The marker session that the row joins began the evening before.
+    replaced = dt.date(2025, 6, 3 if merge is upserts.merge_gap_day else 2)
+    assert [d for d in before if table.partitions[d] != before[d]] == [replaced]
+    assert spark_rows(table.sessions()) == spark_rows(batch(spark, made_up))
 
 
-def test_marker_merge_equals_batch(spark, sf0001, scratch_dir):
-    root = os.path.join(scratch_dir, "marker")
-    table, _ = _merge_all(spark, sf0001, root, upserts.merge_marker_day)
-    got = spark.read.parquet(f"{table.current()}/sessions")
-    assert spark_rows(got) == spark_rows(msg_sessions.sort_marker_sessions(spark, sf0001))
+    if merge is upserts.merge_marker_day:
+        changes = upserts.change_feed(table)
+        check_changes(changes, table.sessions())
+        on_last_day = changes.filter(F.col("run_date") == F.lit(last)).select("change").collect()
+        assert [r["change"] for r in on_last_day] == ["changed"]
