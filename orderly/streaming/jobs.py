@@ -27,6 +27,7 @@ from orderly.functions.json_events import parse_event_bodies
 from orderly.plans.batches import flatten_batches
 from orderly.operators.sessions import ordered_list
 from orderly.plans.common import GAP_MS, ORDER, event_struct_fields, valid_msg_events
+from orderly.plans.histories import latest_of, merged_latest
 from orderly.plans.raw import split_messages
 from orderly.sources.tables import (
     EVENT_BATCHES_SCHEMA, MSG_EVENTS_SCHEMA, RAW_MESSAGES_SCHEMA, read_event_batches,
@@ -193,6 +194,41 @@ def late_events(valid: DataFrame, sessions: DataFrame) -> DataFrame:
             .select("msg_key", "n_events", (F.col("n_events") - F.coalesce("_emitted", F.lit(0))).alias("dropped_late")))
 
 
+# ---------------------------------------------------------------- latest event per key
+
+
+LATEST_SCHEMA = ("msg_key string, latest struct<event_timestamp:bigint,msg_id:bigint,value:int>, "
+                 "n_events bigint, last_ingest timestamp")
+
+
+def latest_events_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each key's latest event, number of events and last arrival, kept current from the stream.
+
+    Every micro-batch merges its own row per key into the table that the one before it left and
+    writes the next version, so one that is repeated after a failure counts nothing twice. A late
+    event never replaces a later one, however the stream is cut.
+    """
+    rp = _msg_replay(spark, base_dir, "latest-events")
+    table = rp.path("table")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        current = latest_of(batch.filter(is_valid()))
+        if batch_id:
+            left = batch.sparkSession.read.schema(LATEST_SCHEMA).parquet(f"{table}/{batch_id - 1}")
+            current = merged_latest(left.unionByName(current))
+        current.write.mode("overwrite").parquet(f"{table}/{batch_id}")
+        written.append(batch_id)
+
+    def build(df: DataFrame, checkpoint: str):
+        return df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+
+    written: list[int] = []
+    rp.replay({"latest": build}, once={"quarantine": _quarantine(rp.path("quarantine"))})
+    latest = (spark.read.schema(LATEST_SCHEMA).parquet(f"{table}/{max(written)}") if written
+              else spark.createDataFrame([], LATEST_SCHEMA))
+    return latest.select("msg_key", "latest.*", "n_events", "last_ingest")
+
+
 # ---------------------------------------------------------------- counts per minute
 
 
