@@ -103,7 +103,9 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = read(spark, base_dir, "documents").select("doc_id", "text")
     labels = read(spark, base_dir, "labels").filter(~held_out(3, 1) & F.col("toxic").isNotNull())
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    toxic = documents.join(labels.filter("toxic = 1").select("doc_id"), "doc_id", "left_semi")
+    # The sample of confirmed cases is drawn from ids alone, so that texts stay where they are.
+    confirmed = labels.filter("toxic = 1").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.POSITIVE_ROWS)
+    toxic = documents.join(F.broadcast(confirmed), "doc_id", "left_semi")
     model = toxicity.train_toxicity_model(toxic, documents.filter(~held_out(3, 1)), prior)
     return toxicity.with_toxicity(documents, model, output="score").select(
         "doc_id", held_out(3, 1).alias("held_out"), "score",
