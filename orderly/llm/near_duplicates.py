@@ -181,7 +181,7 @@ def _linked_groups(sets: DataFrame, percent: int) -> DataFrame:
               .filter(F.size("shared") >= F.col("least"))
               .select("class_id", "n", (F.col("weight") / F.col("n")).alias("typical"),
                       F.slice("shared", 1, F.size("shared") - F.col("least") + 2).alias("rare"),
-                      (F.size("shared") - F.col("least") + 1).alias("n_rare")))
+                      (F.size("shared") - F.col("least") + 1).alias("n_rare"), F.size("shared").alias("n_shared")))
     shared = stored(shared)
     # Most candidates drop out here; comparisons need the sets of the others only.
     sets = stored(sets.join(shared.select("class_id"), "class_id", "left_semi"))
@@ -247,20 +247,23 @@ def _size_boundary(shared: DataFrame) -> int:
 
 
 def _lists_of(shared: DataFrame, boundary: int) -> DataFrame:
-    """The lists to compare within: ``key``, ``class_id``, ``n``, ``typical``, ``scans``.
+    """The lists to compare within: ``key``, ``class_id``, ``n``, ``typical``, ``scans``, ``reach``.
 
     Every set is in the inverted lists of its rare tokens, where those above ``boundary``
-    scan; sets up to it are also in the lists of their pairs of rare tokens.
+    scan; sets up to it are also in the lists of their pairs of rare tokens. ``reach`` is how
+    many tokens a set can share if the list's are the first shared ones: those and all after.
     """
-    by_token = shared.select("class_id", "n", "typical", (F.col("n") > boundary).alias("scans"),
-                             F.explode(F.slice("rare", 1, F.col("n_rare"))).alias("x")) \
-        .select(F.xxhash64("x.token").alias("key"), "class_id", "n", "typical", "scans")
+    by_token = shared.select("class_id", "n", "typical", (F.col("n") > boundary).alias("scans"), "n_shared",
+                             F.posexplode(F.slice("rare", 1, F.col("n_rare"))).alias("i", "x")) \
+        .select(F.xxhash64("x.token").alias("key"), "class_id", "n", "typical", "scans",
+                (F.col("n_shared") - F.col("i")).alias("reach"))
     token = F.transform("rare", lambda x: x["token"])
     by_pair = (shared.filter(F.col("n") <= boundary)
-               .select("class_id", "n", "typical", token.alias("t"), F.posexplode(token).alias("i", "x"))
-               .select("class_id", "n", "typical", "x", F.explode(F.expr("slice(t, i + 2, size(t))")).alias("y"))
-               .select(F.xxhash64(F.least("x", "y"), F.greatest("x", "y")).alias("key"),
-                       "class_id", "n", "typical", F.lit(True).alias("scans")))
+               .select("class_id", "n", "typical", "n_shared", token.alias("t"), F.posexplode(token).alias("i", "x"))
+               .select("class_id", "n", "typical", "n_shared", "i", "x",
+                       F.posexplode(F.expr("slice(t, i + 2, size(t))")).alias("j", "y"))
+               .select(F.xxhash64(F.least("x", "y"), F.greatest("x", "y")).alias("key"), "class_id", "n", "typical",
+                       F.lit(True).alias("scans"), (F.col("n_shared") - F.col("i") - F.col("j")).alias("reach")))
     lists = by_token.unionByName(by_pair)
     useful = lists.groupBy("key").agg(F.count("*").alias("m"), F.max("scans").alias("any")).filter("m > 1 and any")
     return lists.join(useful.select("key"), "key")
@@ -280,19 +283,21 @@ def _mixed_lists(labelled: DataFrame) -> DataFrame:
 
 
 def _pairs_between_groups(mixed: DataFrame, percent: int) -> DataFrame:
-    """All pairs of one list that are in different groups.
+    """All pairs of one list that are in different groups and may be similar enough.
 
     Each such pair has a member outside the list's largest group, so only those meet the
-    whole list.
+    whole list. Sets that link do so in the list of their first shared tokens, where either
+    has enough tokens left; in later lists most pairs no longer do and are passed over.
     """
     sizes = mixed.groupBy("key", "label").agg(F.count("*").alias("m"))
     largest = sizes.groupBy("key").agg(F.max_by("label", F.struct("m", "label")).alias("main"))
     others = (mixed.join(largest, "key").filter("label <> main")
               .select("key", F.col("class_id").alias("x"), F.col("n").alias("x_n"),
-                      F.col("label").alias("x_label"), F.col("scans").alias("x_scans")))
+                      F.col("label").alias("x_label"), F.col("scans").alias("x_scans"), F.col("reach").alias("x_reach")))
     return (mixed.join(others, "key")
             .filter((F.col("label") != F.col("x_label")) & (F.col("scans") | F.col("x_scans")))
             .filter(_sizes_fit("n", "x_n", percent))
+            .filter(F.least("reach", "x_reach") * (100 + percent) >= (F.col("n") + F.col("x_n")) * percent)
             .select(F.least("class_id", "x").alias("a"), F.greatest("class_id", "x").alias("b")).distinct())
 
 
