@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderly.llm.shared import for_python
-from orderly.llm.words import SLICE_BYTES, mix, ragged_take, split_words, text_slices
+from orderly.llm.words import mix, ragged_take, split_words, text_slices
 
 # Labelled rows that a model is fitted on, at most, over all languages.
 TRAINING_ROWS = 4000
@@ -28,6 +28,8 @@ TRAINING_SEQUENCES = 2000
 PASSAGE_WORDS = 12
 TRAINING_STEPS = 50
 FEATURE_BITS = 17
+# Text bytes labelled at once with up to eight languages; their words take some 50 times that.
+LABELLED_BYTES = 1 << 20
 UNKNOWN = "und"
 
 
@@ -162,7 +164,7 @@ def _labeller(model: LanguageModel):
     def label(texts: pa.Array) -> pa.Array:
         names, scores = [], []
         # A word takes memory for each language.
-        for first, last in text_slices(texts, SLICE_BYTES // max(1, len(languages) // 4)):
+        for first, last in text_slices(texts, LABELLED_BYTES // max(1, len(languages) // 4)):
             offsets, words = split_words(pc.utf8_lower(texts.slice(first, last - first)))
             coded = words.dictionary_encode()
             features, ends = word_features(coded.dictionary)
