@@ -8,12 +8,14 @@ bit-parallel edit distance around it. Case, punctuation and white space don't co
 
 from __future__ import annotations
 
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -64,7 +66,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_column: str =
     return kept
 
 
-def _passes(benchmark: DataFrame) -> Iterator[tuple[list[tuple[int, str]], bool]]:
+def _passes(benchmark: DataFrame) -> Iterator[tuple[Broadcast, bool]]:
     """The items in portions of bounded size, and whether each is the last. A portion is fetched
     when its pass begins; results of the passes before the last are to be stored, so that their
     portions can go."""
@@ -72,9 +74,10 @@ def _passes(benchmark: DataFrame) -> Iterator[tuple[list[tuple[int, str]], bool]
              .filter("item_id is not null and text is not null").distinct())
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-chars // PASS_CHARS) or 1
-    portion = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
+    portion = F.pmod(F.xxhash64("item_id"), F.lit(passes))  # all texts of an item in one
     for k in range(passes):
-        yield [tuple(r) for r in items.filter(portion == k).orderBy("item_id", "text").collect()], k == passes - 1
+        rows = [tuple(r) for r in items.filter(portion == k).orderBy("item_id", "text").collect()]
+        yield benchmark.sparkSession.sparkContext.broadcast(rows), k == passes - 1
 
 
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -152,10 +155,23 @@ def least_edits(text: list[int], places: dict[int, int], size: int) -> tuple[int
     return best
 
 
-def _finder(items: list[tuple[int, str]], edit_percent: int):
+# The index that this Python worker built last, by the name of its portion of the items.
+_built: dict[str, ItemIndex] = {}
+
+
+def _index_of(portion: str, items: Broadcast, edit_percent: int) -> ItemIndex:
+    if portion not in _built:
+        _built.clear()
+        _built[portion] = ItemIndex(items.value, edit_percent)
+    return _built[portion]
+
+
+def _finder(items: Broadcast, edit_percent: int):
+    portion = uuid.uuid4().hex
+
     @F.arrow_udf(HITS)
     def find(texts: pa.Array) -> pa.Array:
-        index = ItemIndex(items, edit_percent)
+        index = _index_of(portion, items, edit_percent)
         rows = []
         for first, last in text_slices(texts):
             for hits in index.find(*plain_words(texts.slice(first, last - first))):

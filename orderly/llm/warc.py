@@ -15,12 +15,12 @@ import uuid
 from collections.abc import Iterator
 from typing import BinaryIO
 
-import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderly.llm.ranges import file_per_task, id_borders, range_of
 from orderly.llm.shared import for_python
 
 # Payload bytes per range of ids, and compressed bytes per file. Ranges are written side by
@@ -29,8 +29,6 @@ RANGE_BYTES = 32 << 20
 ENOUGH_RANGES = 256
 LARGEST_RANGE = 4 << 30
 FILE_BYTES = 256 << 20
-# Ids per range that its borders are taken from.
-SAMPLED_IDS = 50
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NAMES = uuid.uuid5(uuid.NAMESPACE_URL, PROFILE)
 
@@ -59,7 +57,7 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
     size, with_id = F.octet_length("payload"), F.col("page_id").isNotNull()
     total, without_id, ids = source.agg(F.sum(size), F.sum(F.when(~with_id, size)), F.count("page_id")).first()
     range_bytes = max(range_bytes, min(LARGEST_RANGE, (total or 0) // ENOUGH_RANGES))
-    borders = _borders(source.select("page_id").filter(with_id), ids, -(-((total or 0) - (without_id or 0)) // range_bytes))
+    borders = id_borders(source.filter(with_id), "page_id", ids, -(-((total or 0) - (without_id or 0)) // range_bytes))
     spread = F.pmod(F.xxhash64("url", "payload"), F.lit(-(-(without_id or 0) // range_bytes) or 1))
 
     digests = source.filter("page_id is not null").select("page_id", F.sha1("payload").alias("digest"),
@@ -72,28 +70,13 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
     notes = (digests.join(first, "digest").filter("page_id > refers_to")
              .select("page_id", F.lit(None).cast("string").alias("url"), F.unhex("digest").alias("payload"), "refers_to"))
     rows = (source.withColumn("refers_to", F.lit(None).cast("bigint")).unionByName(notes)
-            .withColumn("range", F.when(with_id, _range_of(borders)("page_id")).otherwise(len(borders) + 1 + spread))
+            .withColumn("range", F.when(with_id, range_of(borders)("page_id")).otherwise(len(borders) + 1 + spread))
             .repartition("range").sortWithinPartitions("range", "page_id", F.col("url").isNotNull(), "url", "payload"))
     manifest = f"{folder}/manifest"
     rows.mapInArrow(_writer(folder, date, file_bytes), MANIFEST).write.parquet(manifest)
     return pages.sparkSession.read.parquet(manifest)
 
 
-def _borders(ids: DataFrame, count: int, ranges: int) -> np.ndarray:
-    """Ids that cut the rows into about equal ranges. They come from a sample by hash, which is
-    the same however the rows are partitioned."""
-    every = max(1, count // (SAMPLED_IDS * max(1, ranges)))
-    sample = np.sort(ids.filter(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0).toPandas()["page_id"].to_numpy(np.int64))
-    return np.unique(sample[np.arange(1, ranges) * len(sample) // ranges]) if len(sample) else sample
-
-
-def _range_of(borders: np.ndarray):
-    @F.arrow_udf("bigint")
-    def find(ids: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(borders, ids.fill_null(0).to_numpy(zero_copy_only=False), side="right"), pa.int64())
-    return find
-
-
 def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
     """Records of the files that the manifest in ``folder`` lists.
 
@@ -102,7 +85,7 @@ def read_warc(spark: SparkSession, folder: str, payloads: bool = True) -> DataFr
     Without ``payloads`` that column is null.
     """
     files = for_python(spark.read.parquet(f"{folder}/manifest")).select("file").distinct()
-    return files.repartition("file").mapInArrow(_reader(folder, payloads), RECORDS)
+    return file_per_task(files).mapInArrow(_reader(folder, payloads), RECORDS)
 
 
 def base32_sha1(data: bytes) -> str:
