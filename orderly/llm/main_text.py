@@ -9,6 +9,7 @@ say; blocks beside it stay unless they are mostly links.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -42,6 +43,8 @@ SCOPES = frozenset("table ul ol dl article section main aside nav form".split())
 # parts of the page's frame. Some frames are drawn around the article too.
 BY_OTHERS = frozenset("ad ads advert adverts advertisement comment comments commentlist consent cookie cookies disqus "
                       "newsletter replies sponsor sponsored subscribe".split())
+# Those among them for what readers wrote, which never hold the article itself.
+BY_READERS = frozenset("comment comments commentlist disqus replies".split())
 FRAMES = frozenset("banner breadcrumb breadcrumbs footer header masthead menu modal nav navbar navigation notice notices "
                    "pagination popup promo related share sharing sidebar social toolbar widget".split())
 # Words that may stand beside those in a name. Any other one, as in "has-sidebar", gives it another sense.
@@ -51,7 +54,7 @@ BESIDE = frozenset("area article articles bar block bottom box button buttons co
 # With these, a header is that of the article and holds its title.
 OF_ARTICLE = frozenset("article entry page post".split())
 
-TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-zA-Z][^>]*>", re.S)
 ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 # Share of a paragraph's points that its ancestors get, from the parent upwards.
@@ -98,6 +101,15 @@ def parse(html: str) -> list[Node]:
     """The page's elements, parents before children."""
     root = Node("html", None, False)
     nodes, open_, at = [root], root, 0
+    opened: Counter[str] = Counter()  # open elements by name, so that none is looked for in vain
+
+    def close(tags: tuple[str, ...], stops: frozenset[str]) -> None:
+        nonlocal open_
+        above = _closed(open_, tags, stops) if any(opened[t] for t in tags) else None
+        while above is not None and open_ is not above:
+            opened[open_.tag] -= 1
+            open_ = open_.parent
+
     while tag := TAG.search(html, at):
         if tag.start() > at:
             text = html[at:tag.start()]
@@ -109,14 +121,14 @@ def parse(html: str) -> list[Node]:
         if not name:
             continue
         if tag[1]:
-            open_ = _closed(open_, (name,), frozenset()) or open_
+            close((name,), frozenset())
             continue
         if open_.tag == "head" and name not in IN_HEAD:
             open_ = open_.parent or open_
         if name in BLOCKS:  # a block ends an open paragraph
-            open_ = _closed(open_, ("p",), SCOPES | {"td", "th", "li", "div", "blockquote"}) or open_
+            close(("p",), SCOPES | {"td", "th", "li", "div", "blockquote"})
         if name in CLOSES:
-            open_ = _closed(open_, CLOSES[name], SCOPES - {name}) or open_
+            close(CLOSES[name], SCOPES - {name})
         hidden, around = _described(name, tag[3])
         node = Node(name, open_, open_.dropped or hidden or name in DROPPED or name == "header" and not _inside_article(open_),
                     around)
@@ -127,6 +139,7 @@ def parse(html: str) -> list[Node]:
             at = end.end() if end else len(html)
         elif name not in VOID and not tag[3].endswith("/"):
             open_ = node
+            opened[name] += 1
     if at < len(html):
         if open_.tag == "head":
             open_ = open_.parent or open_
@@ -208,7 +221,7 @@ def drop_around(nodes: list[Node]) -> None:
 
     An element with most of the page's points is the article whatever its names say, unless
     there is one elsewhere: a long enough one marked as such or, beside what others wrote,
-    any that is marked or long enough.
+    any that is marked or long enough. What readers wrote may lie inside the marked one.
     """
     weigh(nodes)
     page, dropped = nodes[0], False
@@ -218,12 +231,21 @@ def drop_around(nodes: list[Node]) -> None:
         elif node.around:
             marked = 0.0 if node.in_article else page.held_in_articles - node.held_in_articles
             node.dropped = (node.held <= page.held / 2 or marked >= LEAST_POINTS or bool(node.around & BY_OTHERS)
-                            and (marked >= 1 or page.held - node.held >= LEAST_POINTS))
+                            and (marked >= 1 or page.held - node.held >= LEAST_POINTS)
+                            or bool(node.around & BY_READERS) and _beside_in_article(node) >= 1)
             dropped |= node.dropped
     if dropped:
         weigh(nodes)
 
 
+def _beside_in_article(node: Node) -> float:
+    """Points that the marked article around an element holds outside it."""
+    above = node.parent
+    while above is not None and above.tag not in ("article", "main"):
+        above = above.parent
+    return above.held - node.held if above is not None else 0.0
+
+
 def score(nodes: list[Node]) -> None:
     """Give every element its points."""
     for node in nodes:

@@ -35,6 +35,8 @@ SECRET_WORDS = "token|secret|password|passwd|pwd|api.?key|key|auth|bearer|creden
 HARMLESS_WORDS = "commit|sha|md5|hash|checksum|version|build|order|invoice|isbn|page|id"
 # Characters before a match that the labelers see.
 CONTEXT_CHARS = 30
+# Parts that are put together at once.
+RUN = 200
 
 KINDS = ("email", "ip", "card", "phone", "secret")
 SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
@@ -98,24 +100,46 @@ def occurrences(text: Column, pattern: str) -> Column:
     marked = F.split(F.regexp_replace(plain, pattern, "\x01$0\x02"), "\x01")
     kind = "array<struct<start: bigint, end: bigint, match: string, before: string>>"
 
-    def add(found: Column, part: Column) -> Column:
-        match = F.substring_index(part, "\x02", 1)
-        end = found["at"] + F.length(match)
-        return F.struct(
-            (found["at"] + F.length(part) - 1).alias("at"),
-            F.right(F.substring_index(part, "\x02", -1), F.lit(CONTEXT_CHARS)).alias("before"),
-            F.concat(found["all"], F.array(F.struct(found["at"].alias("start"), end.alias("end"),
-                                                    match.alias("match"), found["before"].alias("before")))).alias("all"))
-
     def from_parts(parts: Column) -> Column:
-        first = parts[0]
-        start = F.struct(F.length(first).cast("bigint").alias("at"),
-                         F.right(first, F.lit(CONTEXT_CHARS)).alias("before"), F.array().cast(kind).alias("all"))
-        return F.aggregate(F.slice(parts, 2, F.size(parts)), start, add, lambda found: found["all"])
+        """All parts but the first begin with a match and the mark after it."""
+        def found(part: Column, at: Column) -> Column:
+            match = F.substring_index(part, "\x02", 1)
+            before = F.right(F.substring_index(F.get(parts, (at["number"] - 1).cast("int")), "\x02", -1), F.lit(CONTEXT_CHARS))
+            return F.struct(at["start"].alias("start"), (at["start"] + F.length(match)).alias("end"),
+                            match.alias("match"), before.alias("before"))
+
+        lengths = F.transform(parts, lambda p, i: F.length(p) - F.when(i > 0, 1).otherwise(0))
+        places = F.transform(_starts(lengths), lambda start, i: F.struct(start.alias("start"), i.alias("number")))
+        return F.when(F.size(parts) == 1, F.array().cast(kind)).otherwise(F.slice(
+            F.zip_with(parts, places, found), 2, F.size(parts)).cast(kind))
 
     return _once(marked, from_parts)
 
 
+def _runs(values: Column) -> Column:
+    """``values`` in runs. Adding to an array copies it, so long ones are made of short ones."""
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(values) - 1) / RUN).cast("int")),
+                       lambda k: F.slice(values, k * RUN + 1, RUN))
+
+
+def _starts(lengths: Column) -> Column:
+    """Where each of several parts starts that follow one another; there is at least one."""
+    def place(done: Column, length: Column) -> Column:
+        return F.struct((done["at"] + length).alias("at"), F.concat(done["all"], F.array(done["at"])).alias("all"))
+
+    def total(run: Column) -> Column:
+        return F.aggregate(run, F.lit(0).cast("bigint"), lambda done, length: done + length)
+
+    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<bigint>").alias("all"))
+
+    def within(runs: Column) -> Column:
+        firsts = F.aggregate(F.transform(runs, total), begin, place, lambda done: done["all"])
+        inner = F.transform(runs, lambda run: F.aggregate(run, begin, place, lambda done: done["all"]))
+        return F.flatten(F.zip_with(inner, firsts, lambda starts, first: F.transform(starts, lambda start: start + first)))
+
+    return _once(_runs(lengths), within)
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` names it."""
     return F.transform(F.array(value), use)[0]
@@ -148,9 +172,14 @@ def masked(text: Column, spans: Column) -> Column:
         return F.when(span["start"] < done["at"], done).otherwise(
             F.struct(span["end"].alias("at"), F.concat(done["pieces"], F.array(piece)).alias("pieces")))
 
-    begin = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("pieces"))
+    def add_run(done: Column, run: Column) -> Column:
+        begin = F.struct(done["at"].alias("at"), F.array().cast("array<string>").alias("pieces"))
+        return _once(F.aggregate(run, begin, add), lambda part: F.struct(
+            part["at"].alias("at"), F.concat(done["pieces"], F.array(F.array_join(part["pieces"], ""))).alias("pieces")))
+
+    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<string>").alias("pieces"))
     return _once(spans, lambda found: F.when(F.size(found) == 0, text).otherwise(F.aggregate(
-        _ordered(found), begin, add, lambda done: F.concat(
+        _runs(_ordered(found)), start, add_run, lambda done: F.concat(
             F.array_join(done["pieces"], ""), F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
+from orderly.llm.personal_data import find_personal_data, mask_personal_data
 from orderly.llm.queries import personal_data_report
 
 
@@ -19,3 +20,13 @@ def test_personal_data_report_counts_and_lists_spans(spark, scratch_dir):
     assert rows[1]["spans"] == listed
     assert rows[1]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
     assert rows[6]["spans"] == "" and rows[6]["base_sha256"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_personal_data_among_many_matches(spark):
+    text = "a@bc.de, " * 900 + "end"  # made up for the test
+    docs = spark.createDataFrame([(1, text), (2, "none"), (3, None)], "doc_id long, text string")
+    spans = {r["doc_id"]: r["spans"] for r in find_personal_data(docs).collect()}
+    assert [(s["start"], s["end"]) for s in spans[1]] == [(9 * i, 9 * i + 7) for i in range(900)]
+    assert spans[2] == spans[3] == []
+    masked = {r["doc_id"]: r["text"] for r in mask_personal_data(docs).collect()}
+    assert masked == {1: "<EMAIL>, " * 900 + "end", 2: "none", 3: None}

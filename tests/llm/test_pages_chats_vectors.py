@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -122,3 +123,22 @@ def test_top_k_equals_scoring_everything(spark):
         scored = sorted((-sum(a * b for a, b in zip(rows[q], v)), i) for i, v in rows.items() if i != q)
         want |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(scored[:20])}
     assert {tuple(r) for r in top_k(vectors.filter("vec_id % 20 = 0 and vec_id < 700"), vectors).collect()} == want
+
+
+def test_main_text_leaves_out_comments_inside_a_short_article():
+    story, comments = "<p>Short, but all there is.</p>", "<p>" + "Great, great, really great story. " * 20 + "</p>"
+    for names in ('id="comments"', 'class="comment-list"', 'class="disqus thread"'):
+        assert main_text(f"<body><article>{story}<section {names}>{comments}</section></article>") == "Short, but all there is."
+    assert main_text(f'<body><article><h1>Title</h1><div class="ad-container">{comments}</div></article>').startswith("Title\n\nGreat")
+
+
+def test_main_text_of_broken_markup():
+    assert main_text('<p>One <a href="two>three</a> four') == "One three four"
+    begin = time.process_time()
+    assert main_text("<b>" * 20_000 + "</i>" * 20_000 + "<p>x") == "x"
+    assert time.process_time() - begin < 10
+
+
+def test_search_among_vectors_without_components(spark):
+    vectors = spark.createDataFrame([(1, []), (2, []), (3, [])], "vec_id long, vector array<long>")
+    assert [tuple(r) for r in top_k(vectors.filter("vec_id = 1"), vectors, k=2).orderBy("rank").collect()] == [(1, 1, 2, 0), (1, 2, 3, 0)]
