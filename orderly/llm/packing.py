@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderly.llm.shared import for_python
-from orderly.llm.tokenizing import broadcast_definition, piece_tokenizer
+from orderly.llm.tokenizing import ENCODED_BYTES, broadcast_definition, piece_tokenizer
 from orderly.llm.words import text_slices
 
 # Bytes of text and rows per packing group. A group of this size leaves well under a percent of
@@ -93,7 +93,7 @@ def _piece_maker(definition, sequence_length: int, end_id: int):
         tokenizer = piece_tokenizer(definition.value)
         copies: dict[tuple[int | None, int], int] = {}
         for batch in batches:
-            for first, last in text_slices(batch.column("text")):
+            for first, last in text_slices(batch.column("text"), ENCODED_BYTES):
                 part = batch.slice(first, last - first)
                 ids, ends = tokenizer.encode(part.column("text"))
                 rows = []

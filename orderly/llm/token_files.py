@@ -22,9 +22,9 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderly.llm.ranges import file_per_task, id_borders, range_of
+from orderly.llm.ranges import file_per_task, id_borders
 from orderly.llm.shared import for_python
-from orderly.llm.tokenizing import broadcast_definition, piece_tokenizer
+from orderly.llm.tokenizing import ENCODED_BYTES, broadcast_definition, piece_tokenizer
 from orderly.llm.words import text_slices
 
 BLOCK_IDS = 8192
@@ -59,10 +59,9 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
                          -(-((total or 0) - (without_id or 0)) // range_bytes))
     definition = broadcast_definition(docs, tokenizer_file)
     bits = id_bits(definition.value, end_id)
-    rows = source.mapInArrow(_encoder(definition, end_id), "doc_id bigint, token_ids binary")
-    place = F.when(with_id, range_of(borders)("doc_id") + spread).otherwise(
-        F.pmod(F.xxhash64("token_ids"), F.lit(spread)))
-    rows = (rows.withColumn("range", place.cast("int"))
+    # Rows without an id go to the first ranges, by their text.
+    rows = source.withColumn("slot", F.pmod(F.xxhash64("text"), F.lit(spread)).cast("int"))
+    rows = (rows.mapInArrow(_encoder(definition, end_id, borders, spread), "doc_id bigint, token_ids binary, range int")
             .repartitionById(spread + len(borders) + 1, F.col("range"))
             .sortWithinPartitions("range", "doc_id", "token_ids"))
     manifest = f"{folder}/manifest"
@@ -192,16 +191,19 @@ def _binary_rows(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
         None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))])
 
 
-def _encoder(definition, end_id: int):
+def _encoder(definition, end_id: int, borders: np.ndarray, spread: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = piece_tokenizer(definition.value)
         for batch in batches:
-            for first, last in text_slices(batch.column("text")):
+            for first, last in text_slices(batch.column("text"), ENCODED_BYTES):
                 part = batch.slice(first, last - first)
                 ids, ends = tokenizer.encode(part.column("text"))
                 ids = np.insert(ids, ends[1:], end_id)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), _binary_rows(ids, ends + np.arange(len(ends)))],
-                                                 ["doc_id", "token_ids"])
+                doc_ids = part.column("doc_id")
+                place = np.searchsorted(borders, doc_ids.fill_null(0).to_numpy(), side="right") + spread
+                place = np.where(doc_ids.is_valid().to_numpy(zero_copy_only=False), place, part.column("slot").to_numpy())
+                yield pa.RecordBatch.from_arrays([doc_ids, _binary_rows(ids, ends + np.arange(len(ends))), pa.array(place, pa.int32())],
+                                                 ["doc_id", "token_ids", "range"])
     return encode
 
 

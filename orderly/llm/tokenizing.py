@@ -22,7 +22,9 @@ from orderly.llm.words import ragged_take
 
 # Distinct pieces whose token ids a Python worker remembers. When there are more, it keeps
 # the half that was needed most.
-CACHED_PIECES = 500_000
+CACHED_PIECES = 400_000
+# Text bytes to encode at once; their pieces and ids take some 20 times that.
+ENCODED_BYTES = 2 << 20
 
 _BYTES = np.arange(256)
 _SPACE = np.isin(_BYTES, [9, 10, 13, 32])
