@@ -61,7 +61,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, end_id:
     bits = id_bits(definition.value, end_id)
     # Rows without an id go to the first ranges, by their text.
     rows = source.withColumn("slot", F.pmod(F.xxhash64("text"), F.lit(spread)).cast("int"))
-    rows = (rows.mapInArrow(_encoder(definition, end_id, borders, spread), "doc_id bigint, token_ids binary, range int")
+    rows = (rows.mapInArrow(_encoder(definition, end_id, bits, borders, spread), "doc_id bigint, token_ids binary, range int")
             .repartitionById(spread + len(borders) + 1, F.col("range"))
             .sortWithinPartitions("range", "doc_id", "token_ids"))
     manifest = f"{folder}/manifest"
@@ -118,7 +118,7 @@ class TokenFileWriter:
         self.documents.append(doc_ids)
         self.lengths.append(lengths)
         self.tokens += len(ids)
-        ids = np.concatenate([self.waiting, ids])
+        ids = np.concatenate([self.waiting, ids.astype(np.uint32)])
         whole = len(ids) - len(ids) % BLOCK_IDS
         for at in range(0, whole, BLOCK_IDS):
             self._block(ids[at:at + BLOCK_IDS])
@@ -185,13 +185,18 @@ class TokenFile:
         self.stream.close()
 
 
-def _binary_rows(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """A binary value per document, holding its ids."""
+def _binary_rows(ids: np.ndarray, ends: np.ndarray, kind: str = "<u4") -> pa.Array:
+    """A binary value per document, holding its ids as numbers of the given ``kind``."""
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [
-        None, pa.py_buffer((ends * 4).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))])
+        None, pa.py_buffer((ends * np.dtype(kind).itemsize).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(ids, kind))])
 
 
-def _encoder(definition, end_id: int, borders: np.ndarray, spread: int):
+def _shuffled_kind(bits: int) -> str:
+    """The smaller kind of number that holds ids on their way to the files."""
+    return "<u2" if bits <= 16 else "<u4"
+
+
+def _encoder(definition, end_id: int, bits: int, borders: np.ndarray, spread: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = piece_tokenizer(definition.value)
         for batch in batches:
@@ -202,7 +207,7 @@ def _encoder(definition, end_id: int, borders: np.ndarray, spread: int):
                 doc_ids = part.column("doc_id")
                 place = np.searchsorted(borders, doc_ids.fill_null(0).to_numpy(), side="right") + spread
                 place = np.where(doc_ids.is_valid().to_numpy(zero_copy_only=False), place, part.column("slot").to_numpy())
-                yield pa.RecordBatch.from_arrays([doc_ids, _binary_rows(ids, ends + np.arange(len(ends))), pa.array(place, pa.int32())],
+                yield pa.RecordBatch.from_arrays([doc_ids, _binary_rows(ids, ends + np.arange(len(ends)), _shuffled_kind(bits)), pa.array(place, pa.int32())],
                                                  ["doc_id", "token_ids", "range"])
     return encode
 
@@ -220,7 +225,7 @@ def _writer(folder: str, bits: int, file_bytes: int):
                 file = TokenFileWriter(folder, f"tokens-{batch.column('range')[0].as_py():08d}-{number:05d}.bin", bits)
             for first, last in text_slices(batch.column("token_ids")):
                 part = batch.slice(first, last - first)
-                values = [np.frombuffer(v.as_buffer(), "<u4") for v in part.column("token_ids")]
+                values = [np.frombuffer(v.as_buffer(), _shuffled_kind(bits)) for v in part.column("token_ids")]
                 file.add(part.column("doc_id"), np.fromiter(map(len, values), np.int64), np.concatenate(values))
         if file is not None:
             done.append(file.close())
