@@ -133,19 +133,21 @@ def running_values(df: DataFrame, ts: str, tiebreak: Sequence[str],
     when there is no such row; ``sum`` is 0. The per-bucket parts are decomposable
     aggregates of the input; all specs share one row window and one join. With
     ``strictly_earlier`` the "before" side holds only rows whose ``ts`` is strictly
-    smaller (rows tied on ``ts`` with the current row are left out).
+    smaller (rows tied on ``ts`` with the current row are left out). Rows tied in the whole
+    order may each stand before or after the other.
     """
     fns = {"max": F.max, "min": F.min, "sum": F.sum}
     part = [KEY, BUCKET]
-    w = Window.partitionBy(*part).orderBy(F.col(ts), *[F.col(c) for c in tiebreak])
-    frames = {"before": w.rowsBetween(Window.unboundedPreceding, -1),
-              "after": w.rowsBetween(1, Window.unboundedFollowing)}
+    # Both sides grow from an end of the order. A frame that shrinks towards the last row would
+    # be summed up anew for every row.
+    order = [F.col(c) for c in [ts, *tiebreak]]
+    frames = {"before": Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1),
+              "after": Window.partitionBy(*part).orderBy(*[c.desc() for c in order]).rowsBetween(Window.unboundedPreceding, -1)}
     if strictly_earlier:
         frames["before"] = (Window.partitionBy(*part).orderBy(F.col(ts))
                             .rangeBetween(Window.unboundedPreceding, -1))
-    wk = Window.partitionBy(KEY).orderBy(BUCKET)
-    kframes = {"before": wk.rowsBetween(Window.unboundedPreceding, -1),
-               "after": wk.rowsBetween(1, Window.unboundedFollowing)}
+    kframes = {side: Window.partitionBy(KEY).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+               for side, bucket in [("before", F.col(BUCKET)), ("after", F.col(BUCKET).desc())]}
     x = df
     for i, (value, _a, _o, _s) in enumerate(specs):
         x = x.withColumn(f"_rv{i}", F.col(value) if isinstance(value, str) else value)

@@ -19,7 +19,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderly.plans import batches, histories, landing, msg_sessions, raw, repairs, upserts, visits
+from orderly.plans import batches, histories, landing, msg_sessions, purchases, raw, repairs, series, upserts, visits
 from orderly.sources.tables import read_msg_events, read_raw_messages
 
 def _jobs_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -36,7 +36,7 @@ def _jobs_of(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], Da
             if is_job(name, job, module)}
 
 
-JOBS = _jobs_of(visits, msg_sessions, landing, batches, raw, histories, repairs, upserts)
+JOBS = _jobs_of(visits, purchases, msg_sessions, landing, batches, raw, histories, series, repairs, upserts)
 
 # Jobs whose input is the raw message topic; the others validate landed events.
 RAW_INPUT = {"ingest_raw_messages", "raw_message_sessions"}
@@ -45,7 +45,8 @@ NO_QUARANTINE = {"assign_event_time", "key_by", "validate_events", "drop_redeliv
                  "redelivery_report", "key_variants", "disorder_events", "quarantine_reasons",
                  "duplicate_deliveries", "flatten_event_batches", "is_sorted", "sort_events",
                  "batch_order_report", "duplicate_uploads", "visit_sessions",
-                 "purchase_sessions", "user_event_sequence", "visit_transitions"}
+                 "purchase_sessions", "user_event_sequence", "visit_transitions",
+                 "purchase_features", "frequent_paths"}
 
 
 def quarantine_of(spark: SparkSession, job: str, base_dir: str) -> DataFrame | None:

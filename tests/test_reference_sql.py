@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from orderly.plans import batches, histories, landing, msg_sessions, raw, visits
+from orderly.plans import batches, histories, landing, msg_sessions, purchases, raw, series, visits
 from orderly.streaming import jobs
 from tests.compare import assert_same
 from tests.conftest import data_root
@@ -64,6 +64,9 @@ CASES = [
     (histories.missing_events, histories.MISSING_EVENTS_SQL),
     (histories.offline_periods, histories.OFFLINE_PERIODS_SQL),
     (histories.unified_history, histories.UNIFIED_HISTORY_SQL),
+    (purchases.purchase_features, purchases.PURCHASE_FEATURES_SQL),
+    (series.hourly_values, series.HOURLY_VALUES_SQL),
+    (series.ordered_replay_log, series.REPLAY_LOG_SQL),
     (jobs.latest_events_stream, histories.LATEST_EVENTS_SQL),
 ]
 
