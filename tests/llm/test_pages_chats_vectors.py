@@ -120,7 +120,7 @@ def test_top_k_equals_scoring_everything(spark):
                                     "vec_id long, vector array<long>")
     want = set()
     for q in range(0, 700, 20):
-        scored = sorted((-sum(a * b for a, b in zip(rows[q], v)), i) for i, v in rows.items() if i != q)
+        scored = sorted((-sum(a * b for a, b in zip(rows[q], v)), i) for i, v in [*rows.items(), (5, rows[5])] if i != q)
         want |= {(q, n + 1, i, -s) for n, (s, i) in enumerate(scored[:20])}
     assert {tuple(r) for r in top_k(vectors.filter("vec_id % 20 = 0 and vec_id < 700"), vectors).collect()} == want
 
@@ -142,3 +142,9 @@ def test_main_text_of_broken_markup():
 def test_search_among_vectors_without_components(spark):
     vectors = spark.createDataFrame([(1, []), (2, []), (3, [])], "vec_id long, vector array<long>")
     assert [tuple(r) for r in top_k(vectors.filter("vec_id = 1"), vectors, k=2).orderBy("rank").collect()] == [(1, 1, 2, 0), (1, 2, 3, 0)]
+
+
+def test_repeated_vectors_are_candidates_each(spark):
+    vectors = spark.createDataFrame([(20, [1]), (20, [1]), (3, [4]), (3, [4]), (7, [2])], "vec_id long, vector array<long>")
+    found = top_k(vectors.filter("vec_id = 20"), vectors, k=3).orderBy("rank").collect()
+    assert [tuple(r) for r in found] == [(20, 1, 3, 4), (20, 2, 3, 4), (20, 3, 7, 2)]
