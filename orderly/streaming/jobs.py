@@ -33,8 +33,9 @@ from orderly.sources.tables import (
     EVENT_BATCHES_SCHEMA, MSG_EVENTS_SCHEMA, RAW_MESSAGES_SCHEMA, read_event_batches,
     read_msg_events, read_raw_messages)
 from orderly.streaming import processors
+from orderly.streaming.arrivals import FirstCopies
 from orderly.streaming.pieces import PieceTable, as_lists, as_rows, sorted_pieces
-from orderly.streaming.processors import ROW_SCHEMA, ArrivalBufferProcessor, RedeliveryFilter
+from orderly.streaming.processors import ROW_SCHEMA, ArrivalBufferProcessor
 from orderly.streaming.replay import (
     ARRIVAL_BATCH, DAY_US, DRAIN_KEY, Replay, ReplayReport, drain_rows)
 
@@ -94,6 +95,14 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/*")
 
 
+def _each_batch(write: Callable[[DataFrame, int], None]):
+    """A query that hands every micro-batch to ``write``, which replaces what it wrote before if
+    the micro-batch is repeated."""
+    def build(df: DataFrame, checkpoint: str):
+        return df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return build
+
+
 def _quarantine(path: str):
     def build(df: DataFrame, checkpoint: str):
         bad = df.withColumn("reason", reject_reason()).filter(F.col("reason").isNotNull())
@@ -394,25 +403,13 @@ def raw_message_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame
 
 # ---------------------------------------------------------------- redeliveries
 
-# Copies landing within this window of the previous copy are redeliveries: 24 hours.
-REDELIVERY_WINDOW_MS = 24 * 3600 * 1000
+# Copies landing within this window of the previous copy are redeliveries.
+REDELIVERY_WINDOW = dt.timedelta(hours=24)
 
 
 def drop_redeliveries_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed rows without copies that land within 24 hours of the previous copy.
-
-    State is one landing time per message id, forgotten 24 hours after its latest
-    copy. The watermark on landing time allows an hour of disorder between files.
-    """
+    """Landed rows without copies that land within 24 hours of the previous copy."""
     rp = _msg_replay(spark, base_dir, "redeliveries")
-    sink = rp.path("kept")
-    schema = MSG_EVENTS_SCHEMA
-
-    def build(df: DataFrame, checkpoint: str):
-        rows = df.drop(ARRIVAL_BATCH).withWatermark("ingest_ts", "1 hour")
-        out = rows.groupBy("msg_id").transformWithStateInPandas(
-            statefulProcessor=RedeliveryFilter(REDELIVERY_WINDOW_MS), outputStructType=schema,
-            outputMode="Append", timeMode="EventTime")
-        return _parquet_sink(sink)(out, checkpoint)
-    rp.replay({"kept": build})
-    return spark.read.schema(schema).parquet(sink)
+    copies = FirstCopies(rp.path("table"), REDELIVERY_WINDOW)
+    rp.replay({"kept": _each_batch(lambda batch, batch_id: copies.write(batch.drop(ARRIVAL_BATCH), batch_id))})
+    return copies.results(spark, MSG_EVENTS_SCHEMA)

@@ -36,12 +36,9 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/orderly-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def with_arrival_batches(df: DataFrame, arrival: str, span_us: int = DAY_US) -> DataFrame:
-    """Number arrival batches by consecutive ``span_us`` ranges of ``arrival``.
-
-    The first range starts at the earliest arrival, found by one small aggregate.
-    """
-    first = df.agg(F.min(F.unix_micros(arrival))).first()[0] or 0
+def with_arrival_batches(df: DataFrame, arrival: str, first: int, span_us: int = DAY_US) -> DataFrame:
+    """Number arrival batches by consecutive ``span_us`` ranges of ``arrival`` from ``first`` on
+    (epoch microseconds)."""
     return df.withColumn(ARRIVAL_BATCH, F.floor(
         (F.unix_micros(arrival) - F.lit(first)) / F.lit(span_us)).cast("long"))
 
@@ -58,7 +55,9 @@ QueryBuilder = Callable[[DataFrame, str], DataStreamWriter]
 
 
 class Replay:
-    """Land a staged table batch by batch and run streaming queries over it.
+    """Land a stored table batch by batch and run streaming queries over it.
+
+    Each batch is read from the table by its range of ``arrival`` and written once.
 
     ``queries`` maps a name to a builder taking the streaming input and a checkpoint
     folder and returning a configured ``DataStreamWriter``; the replay adds the
@@ -71,11 +70,10 @@ class Replay:
         self.spark = spark
         self.schema = f"{schema}, {ARRIVAL_BATCH} bigint"
         self.report = ReplayReport(new_run_dir(spark, name))
-        self.staging = f"{self.report.run_dir}/staging"
         self.landing = f"{self.report.run_dir}/landing"
-        staged = with_arrival_batches(source, arrival, span_us)
-        staged.write.partitionBy(ARRIVAL_BATCH).parquet(self.staging)
-        ids = (spark.read.parquet(self.staging).select(ARRIVAL_BATCH).distinct()
+        self.source, self.arrival, self.span_us = source, arrival, span_us
+        self.first = source.agg(F.min(F.unix_micros(arrival))).first()[0] or 0
+        ids = (with_arrival_batches(source, arrival, self.first, span_us).select(ARRIVAL_BATCH).distinct()
                .orderBy(ARRIVAL_BATCH).collect())
         self.batch_ids = [int(r[0]) for r in ids]
 
@@ -87,9 +85,11 @@ class Replay:
         return self.spark.readStream.schema(self.schema).parquet(f"{self.landing}/*")
 
     def land(self, batch: int) -> None:
-        rows = self.spark.read.schema(self.schema).parquet(self.staging).filter(
-            F.col(ARRIVAL_BATCH) == batch)
-        rows.write.parquet(f"{self.landing}/{batch:09d}")
+        start = self.first + batch * self.span_us
+        # A plain range of times, which the scan uses to skip what landed before and after.
+        rows = self.source.filter((F.col(self.arrival) >= F.timestamp_micros(F.lit(start)))
+                                  & (F.col(self.arrival) < F.timestamp_micros(F.lit(start + self.span_us))))
+        rows.withColumn(ARRIVAL_BATCH, F.lit(batch).cast("long")).write.parquet(f"{self.landing}/{batch:09d}")
 
     def land_rows(self, rows: DataFrame, label: str) -> None:
         rows.select(*[c.split()[0] for c in self.schema.split(", ")]).write.parquet(
