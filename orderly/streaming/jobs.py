@@ -18,31 +18,23 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderly.functions.events import event_time, is_valid, reject_reason
 from orderly.functions.json_events import parse_event_bodies
 from orderly.plans.batches import flatten_batches
-from orderly.operators.sessions import ordered_list
 from orderly.plans.common import GAP_MS, ORDER, event_struct_fields, valid_msg_events
 from orderly.plans.histories import latest_of, merged_latest
 from orderly.plans.raw import split_messages
 from orderly.sources.tables import (
     EVENT_BATCHES_SCHEMA, MSG_EVENTS_SCHEMA, RAW_MESSAGES_SCHEMA, read_event_batches,
     read_msg_events, read_raw_messages)
-from orderly.streaming import processors
-from orderly.streaming.arrivals import FirstCopies
+from orderly.streaming.arrivals import ArrivalBuffers, FirstCopies
 from orderly.streaming.pieces import PieceTable, as_lists, as_rows, sorted_pieces
-from orderly.streaming.processors import ROW_SCHEMA, ArrivalBufferProcessor
 from orderly.streaming.replay import (
     ARRIVAL_BATCH, DAY_US, DRAIN_KEY, Replay, ReplayReport, drain_rows)
 
-# The worker that sets up a stateful stream doesn't see shipped packages, so the processors
-# travel with the query.
-register_pickle_by_value(processors)
-
 # Watermark delay of the event-time jobs: 48 hours.
 DELAY_MS = 48 * 3600 * 1000
 DELAY = "48 hours"
@@ -83,18 +75,6 @@ def _parquet_sink(path: str) -> Callable[[DataFrame, str], object]:
     return build
 
 
-def _batch_sink(path: str, shape: Callable[[DataFrame, int], DataFrame]):
-    """A ``foreachBatch`` writer: each micro-batch, shaped, overwrites its own folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        shape(batch, batch_id).write.mode("overwrite").parquet(f"{path}/b{batch_id:09d}")
-    return write
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Everything written by a :func:`_batch_sink` below ``path``."""
-    return spark.read.parquet(f"{path}/*")
-
-
 def _each_batch(write: Callable[[DataFrame, int], None]):
     """A query that hands every micro-batch to ``write``, which replaces what it wrote before if
     the micro-batch is repeated."""
@@ -228,11 +208,8 @@ def latest_events_stream(spark: SparkSession, base_dir: str) -> DataFrame:
         current.write.mode("overwrite").parquet(f"{table}/{batch_id}")
         written.append(batch_id)
 
-    def build(df: DataFrame, checkpoint: str):
-        return df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-
     written: list[int] = []
-    rp.replay({"latest": build}, once={"quarantine": _quarantine(rp.path("quarantine"))})
+    rp.replay({"latest": _each_batch(write)}, once={"quarantine": _quarantine(rp.path("quarantine"))})
     latest = (spark.read.schema(LATEST_SCHEMA).parquet(f"{table}/{max(written)}") if written
               else spark.createDataFrame([], LATEST_SCHEMA))
     return latest.select("msg_key", "latest.*", "n_events", "last_ingest")
@@ -261,27 +238,7 @@ def events_by_minute_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------- stateful processors
-
-
-def _arrival_buffers(sink: str):
-    def build(df: DataFrame, checkpoint: str):
-        v = _valid_stream(df).withWatermark("_et", DELAY).select(
-            "msg_key", "msg_id", "value", "event_timestamp", "is_last_msg", "ingest_ts", "_et")
-        out = v.groupBy("msg_key").transformWithStateInPandas(
-            statefulProcessor=ArrivalBufferProcessor(GAP_MS), outputStructType=ROW_SCHEMA,
-            outputMode="Append", timeMode="EventTime")
-        return (out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
-                .foreachBatch(_batch_sink(sink, _as_lists)))
-    return build
-
-
-def _as_lists(batch: DataFrame, batch_id: int) -> DataFrame:
-    return batch.groupBy("msg_key", "session_start").agg(
-        F.max("event_timestamp").alias("_l"), F.count(F.lit(1)).alias("n_events"),
-        ordered_list(["pos"], event_struct_fields()).alias("events")).select(
-        "msg_key", "session_start", event_time("_l").alias("event_time"),
-        event_time(F.col("_l") + GAP_MS).alias("session_end"), "n_events", "events")
+# ---------------------------------------------------------------- marker sessions and order
 
 
 SESSION_COLUMNS = ["msg_key", "session_start", "event_time", "session_end", "n_events", "events"]
@@ -321,11 +278,11 @@ def time_sorted_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def sort_until_marker_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Arrival-order buffers flushed sorted when the gap timer fires after a marker."""
     rp = _msg_replay(spark, base_dir, "until-marker")
-    sink = rp.path("results")
-    rp.replay({"results": _arrival_buffers(sink)},
+    buffers = ArrivalBuffers(rp.path("buffers"), GAP_MS, DELAY_MS)
+    rp.replay({"results": _each_batch(buffers.write)},
               drain=_msg_drain(spark, _latest_valid_ms(valid_msg_events(spark, base_dir))),
               once={"quarantine": _quarantine(rp.path("quarantine"))})
-    return read_batches(spark, sink).filter(F.col("msg_key") != DRAIN_KEY).select(*SESSION_COLUMNS)
+    return buffers.results(spark).filter(F.col("msg_key") != DRAIN_KEY).select(*SESSION_COLUMNS)
 
 
 # ---------------------------------------------------------------- stateless streams

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 
 from orderly.sources.tables import MSG_EVENTS_SCHEMA
-from orderly.streaming.arrivals import FirstCopies
+from orderly.streaming.arrivals import ArrivalBuffers, FirstCopies
 
 START = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
 
@@ -26,3 +26,18 @@ def test_copies_go_while_they_keep_coming_within_the_window(spark, scratch_dir):
                   .selectExpr("msg_id", "(unix_seconds(ingest_ts) - %d) div 3600 as ingest_ts" % START.timestamp()).collect())
     assert kept == [(1, 0), (1, 100), (2, 1), (2, 48), (3, 21), (4, 90)]
     assert {r["msg_id"] for r in spark.read.parquet(f"{scratch_dir}/seen/batch=2").collect()} == {1, 4}
+
+
+def test_buffers_wait_for_a_marker_and_a_quiet_gap(spark, scratch_dir):
+    buffers = ArrivalBuffers(scratch_dir, gap_ms=30_000, delay_ms=3_600_000)
+    batches = [[("a", 2, None), ("a", 1, None), ("b", 1, True)], [("a", 3, True), ("b", 4, None), ("b", 1, None)],
+               [("c", 9, None)], [("a", 20, True), ("c", 21, None), ("a", 2, None)], [("c", 30, None)]]
+    for number, rows in enumerate(batches):
+        batch = spark.createDataFrame([(n, key, n, int(hours(h).timestamp() * 1000), marker, hours(40), None)
+                                       for n, (key, h, marker) in enumerate(rows)], MSG_EVENTS_SCHEMA)
+        for _ in range(2):  # a micro-batch that is repeated replaces what it wrote
+            buffers.write(batch, number)
+    got = sorted((r["msg_key"], [(e["event_timestamp"] / 1000 - START.timestamp()) / 3600 for e in r["events"]])
+                 for r in buffers.results(spark).collect())
+    # What comes later than an hour after its time is dropped: 1 o'clock and the second 2 o'clock.
+    assert got == [("a", [1, 2, 3]), ("a", [20]), ("b", [1, 4])]
