@@ -26,7 +26,7 @@ from orderly.functions.json_events import parse_event_bodies
 from orderly.plans.batches import flatten_batches
 from orderly.plans.common import GAP_MS, ORDER, event_struct_fields, valid_msg_events
 from orderly.plans.histories import latest_of, merged_latest
-from orderly.plans.raw import split_messages
+from orderly.plans.raw import parse_messages, split_messages
 from orderly.sources.tables import (
     EVENT_BATCHES_SCHEMA, MSG_EVENTS_SCHEMA, RAW_MESSAGES_SCHEMA, read_event_batches,
     read_msg_events, read_raw_messages)
@@ -309,15 +309,6 @@ def _parsed(df: DataFrame) -> DataFrame:
     return parse_event_bodies(df.select("delivery_id", "received_ts", "topic", "body"))
 
 
-def _accepted(path: str):
-    def build(df: DataFrame, checkpoint: str):
-        ok = _parsed(df).filter(F.col("reason").isNull()).select(
-            "delivery_id", "received_ts", "topic", "msg_key", "value", "event_timestamp",
-            "is_last_msg")
-        return _parquet_sink(path)(ok, checkpoint)
-    return build
-
-
 def _rejected(path: str):
     def build(df: DataFrame, checkpoint: str):
         bad = _parsed(df).filter(F.col("reason").isNotNull()).select(
@@ -326,12 +317,36 @@ def _rejected(path: str):
     return build
 
 
+PARSED = "delivery_id bigint, received_ts timestamp, topic string, msg_key string, value int, event_timestamp bigint, is_last_msg boolean"
+
+
+class IngestTable:
+    """Deliveries parsed as they arrive, below ``root``: typed rows where ``rejected`` is false, and
+    the quarantine, with body and reason, where it is true. Each body is parsed once for both."""
+
+    def __init__(self, root: str):
+        self.root = root
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        rejected = F.col("reason").isNotNull()
+        rows = parse_messages(batch).withColumn("body", F.when(rejected, F.col("body"))).withColumn("rejected", rejected)
+        rows.write.mode("overwrite").partitionBy("rejected").parquet(f"{self.root}/batch={batch_id}")
+
+    def accepted(self, spark: SparkSession) -> DataFrame:
+        return (spark.read.schema(f"{PARSED}, batch bigint, rejected boolean").parquet(self.root)
+                .filter("not rejected").drop("batch", "rejected"))
+
+    def accepted_stream(self, spark: SparkSession) -> DataFrame:
+        """Typed rows as a stream, for queries that follow the ingest."""
+        return spark.readStream.schema(PARSED).parquet(f"{self.root}/batch=*/rejected=false")
+
+
 def ingest_raw_messages_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """JSON deliveries parsed as they arrive: typed rows appended, rejects quarantined."""
     rp = _raw_replay(spark, base_dir, "ingest")
-    accepted, rejected = rp.path("accepted"), rp.path("quarantine")
-    rp.replay({"accepted": _accepted(accepted), "quarantine": _rejected(rejected)})
-    return spark.read.parquet(accepted)
+    table = IngestTable(rp.path("messages"))
+    rp.replay({"messages": _each_batch(table.write)})
+    return table.accepted(spark)
 
 
 def raw_message_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:

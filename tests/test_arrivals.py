@@ -5,8 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from orderly.sources.tables import MSG_EVENTS_SCHEMA
+from orderly.sources.tables import MSG_EVENTS_SCHEMA, RAW_MESSAGES_SCHEMA
 from orderly.streaming.arrivals import ArrivalBuffers, FirstCopies
+from orderly.streaming.jobs import IngestTable
 
 START = dt.datetime(2025, 6, 2, tzinfo=dt.timezone.utc)
 
@@ -41,3 +42,16 @@ def test_buffers_wait_for_a_marker_and_a_quiet_gap(spark, scratch_dir):
                  for r in buffers.results(spark).collect())
     # What comes later than an hour after its time is dropped: 1 o'clock and the second 2 o'clock.
     assert got == [("a", [1, 2, 3]), ("a", [20]), ("b", [1, 4])]
+
+
+def test_messages_are_parsed_into_typed_rows_and_a_quarantine(spark, scratch_dir):
+    table = IngestTable(scratch_dir)
+    good = '{"msgKey":"k","value":%d,"eventTimestamp":5}'
+    for number, bodies in enumerate([[good % 1, "{", None], [good % 2], ["[]"]]):
+        batch = spark.createDataFrame([(10 * number + i, START, "t", b) for i, b in enumerate(bodies)], RAW_MESSAGES_SCHEMA)
+        for _ in range(2):  # a micro-batch that is repeated replaces what it wrote
+            table.write(batch, number)
+    assert sorted((r["delivery_id"], r["value"]) for r in table.accepted(spark).collect()) == [(0, 1), (10, 2)]
+    quarantine = spark.read.parquet(scratch_dir).filter("reason is not null")
+    assert sorted((r["delivery_id"], r["body"], r["reason"]) for r in quarantine.collect()) == [
+        (1, "{", "malformed"), (2, None, "malformed"), (20, "[]", "malformed")]
