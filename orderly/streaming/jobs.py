@@ -22,11 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderly.functions.events import event_time, is_valid, reject_reason
-from orderly.functions.json_events import parse_event_bodies
 from orderly.plans.batches import flatten_batches
 from orderly.plans.common import GAP_MS, ORDER, event_struct_fields, valid_msg_events
 from orderly.plans.histories import latest_of, merged_latest
-from orderly.plans.raw import parse_messages, split_messages
+from orderly.plans.raw import parse_messages
 from orderly.sources.tables import (
     EVENT_BATCHES_SCHEMA, MSG_EVENTS_SCHEMA, RAW_MESSAGES_SCHEMA, read_event_batches,
     read_msg_events, read_raw_messages)
@@ -305,18 +304,6 @@ def _raw_replay(spark: SparkSession, base_dir: str, name: str) -> Replay:
                   name, REPLAY_SPAN_US)
 
 
-def _parsed(df: DataFrame) -> DataFrame:
-    return parse_event_bodies(df.select("delivery_id", "received_ts", "topic", "body"))
-
-
-def _rejected(path: str):
-    def build(df: DataFrame, checkpoint: str):
-        bad = _parsed(df).filter(F.col("reason").isNotNull()).select(
-            "delivery_id", "received_ts", "topic", "body", "reason")
-        return _parquet_sink(path)(bad, checkpoint)
-    return build
-
-
 PARSED = "delivery_id bigint, received_ts timestamp, topic string, msg_key string, value int, event_timestamp bigint, is_last_msg boolean"
 
 
@@ -352,23 +339,24 @@ def ingest_raw_messages_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def raw_message_sessions_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """From JSON deliveries to marker sessions, each emitted once when it closes."""
     rp = _raw_replay(spark, base_dir, "raw-sessions")
-    table = PieceTable(rp.path("table"), GAP_MS)
+    messages, table = IngestTable(rp.path("messages")), PieceTable(rp.path("table"), GAP_MS)
     fields = ["delivery_id", "value", "event_timestamp", "is_last_msg"]
 
-    def build(df: DataFrame, checkpoint: str):
-        accepted = _parsed(df).filter(F.col("reason").isNull())
-        pieces = sorted_pieces(accepted, ["event_timestamp", "delivery_id"], [F.col(c) for c in fields], GAP_MS, DELAY)
+    def build(_: DataFrame, checkpoint: str):
+        pieces = sorted_pieces(messages.accepted_stream(spark), ["event_timestamp", "delivery_id"], [F.col(c) for c in fields],
+                               GAP_MS, DELAY)
         return table.sessions(pieces, checkpoint, markers=True, shape=as_lists(GAP_MS))
 
-    accepted, _ = split_messages(read_raw_messages(spark, base_dir))
-    latest, count = accepted.agg(F.max("event_timestamp"), F.count(F.lit(1))).first()
+    # No accepted event is later than its receipt.
+    latest = read_raw_messages(spark, base_dir).agg(F.max(F.unix_millis("received_ts"))).first()[0]
     times = _drain_times(latest)
     at = dt.datetime.fromtimestamp(times[-1] / 1000 + 1, dt.timezone.utc)
     columns = [("delivery_id", "bigint"), ("received_ts", "timestamp"), ("topic", "string"), ("body", "string")]
     drain = drain_rows(spark, columns, [{
         "delivery_id": -1, "received_ts": at, "topic": "drain",
         "body": '{"msgKey":"\\u0000drain","value":0,"eventTimestamp":%d}' % t} for t in times])
-    rp.replay({"sessions": build}, drain=drain, once={"quarantine": _rejected(rp.path("quarantine"))})
+    rp.replay({"messages": _each_batch(messages.write), "sessions": build}, drain=drain)
+    count = messages.accepted(spark).filter(F.col("msg_key") != DRAIN_KEY).count()
     rp.record_late(count - table.events(spark, DRAIN_KEY))
     return table.results(spark).filter(F.col("msg_key") != DRAIN_KEY).select(*SESSION_COLUMNS)
 
