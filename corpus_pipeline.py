@@ -1,6 +1,6 @@
 """Prepare a corpus of documents for training, stage by stage.
 
-Documents without an identifiable language go, one of each group of near-duplicates stays,
+Documents that aren't clearly in one language go, one of each group of near-duplicates stays,
 those that contain benchmark items go, personal data is masked, and the rest is tokenised
 and packed into training sequences.
 """
@@ -20,9 +20,14 @@ from orderly.llm.personal_data import mask_personal_data
 from orderly.llm.shared import new_folder
 
 
+# Share of a document's words that must be in its main language.
+LEAST_LANGUAGE_SCORE = 0.65
+
+
 def keep_identified(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents whose text has a language. Null texts and those without a letter go."""
-    return drop_unidentified(docs, train_language_model(docs))
+    """Documents that are clearly in one language. Mixtures of languages, noise that resembles
+    several, null texts and those without a letter go."""
+    return drop_unidentified(docs, train_language_model(docs), least_score=LEAST_LANGUAGE_SCORE)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -22,3 +22,14 @@ def test_unusable_documents_go_and_others_are_packed(spark, sf0001, scratch_dir)
     packed = {r["doc_id"] for r in pieces.select("doc_id").distinct().collect()}
     assert packed and packed <= set(range(last + 1))
     assert pieces.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 4096").isEmpty()
+
+
+def test_documents_in_two_languages_go(spark):
+    # Made up for the test: plain sentences, and one text half of which is in another language.
+    english = "the river runs through the old town and the people walk along its banks "
+    german = "der alte mann geht durch die stadt und kauft brot für seine kinder ein "
+    rows = [(i, (english, german)[i % 2] * (1 + i % 3), ("en", "de")[i % 2]) for i in range(60)]
+    rows.append((100, english * 2 + german * 2, "en"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.keep_identified(spark, docs, "").select("doc_id").collect()}
+    assert kept == set(range(60))
