@@ -115,4 +115,4 @@ class FirstCopies:
          .write.mode("overwrite").parquet(f"{self.root}/seen/batch={batch_id}"))
 
     def results(self, spark: SparkSession, schema: str) -> DataFrame:
-        return spark.read.schema(schema).parquet(f"{self.root}/kept")
+        return spark.read.schema(schema).parquet(f"{self.root}/kept").drop("batch")

@@ -27,6 +27,7 @@ def test_copies_go_while_they_keep_coming_within_the_window(spark, scratch_dir):
                   .selectExpr("msg_id", "(unix_seconds(ingest_ts) - %d) div 3600 as ingest_ts" % START.timestamp()).collect())
     assert kept == [(1, 0), (1, 100), (2, 1), (2, 48), (3, 21), (4, 90)]
     assert {r["msg_id"] for r in spark.read.parquet(f"{scratch_dir}/seen/batch=2").collect()} == {1, 4}
+    assert copies.results(spark, MSG_EVENTS_SCHEMA).columns == batch.columns
 
 
 def test_buffers_wait_for_a_marker_and_a_quiet_gap(spark, scratch_dir):
