@@ -101,3 +101,12 @@ def test_a_late_row_replaces_one_partition_even_after_a_failure(spark, made_up,
         check_changes(changes, table.sessions())
         on_last_day = changes.filter(F.col("run_date") == F.lit(last)).select("change").collect()
         assert [r["change"] for r in on_last_day] == ["changed"]
+
+
+@pytest.mark.parametrize("merge", [upserts.merge_marker_day])
+def test_a_run_writes_only_the_sessions_that_it_forms(spark, made_up, scratch_dir, merge):
+    table = upserts.DailyTable(spark, os.path.join(scratch_dir, "table"))
+    for day in upserts.landing_dates(spark, made_up):
+        merge(spark, made_up, table, day)
+    # The late row's session, and none of the others that began on the same day.
+    assert spark.read.parquet(f"{table.current()}/sessions").count() == 1
