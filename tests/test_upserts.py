@@ -103,7 +103,7 @@ def test_a_late_row_replaces_one_partition_even_after_a_failure(spark, made_up,
         assert [r["change"] for r in on_last_day] == ["changed"]
 
 
-@pytest.mark.parametrize("merge", [upserts.merge_marker_day])
+@pytest.mark.parametrize("merge", [upserts.merge_gap_day, upserts.merge_marker_day])
 def test_a_run_writes_only_the_sessions_that_it_forms(spark, made_up, scratch_dir, merge):
     table = upserts.DailyTable(spark, os.path.join(scratch_dir, "table"))
     for day in upserts.landing_dates(spark, made_up):
