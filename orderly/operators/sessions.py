@@ -32,7 +32,7 @@ def check_gap(gap: int) -> None:
         raise ValueError(f"session gap must be positive, got {gap!r}")
 
 
-def ordered_list(order: Sequence[str | Column], fields: Sequence[Column],
+def ordered_list(order: Sequence[str | Column], fields: Sequence[str | Column],
                  payload_has_map: bool = False) -> Column:
     """Aggregate: the group's rows as an array of ``struct(*fields)`` sorted by ``order``.
 
@@ -41,6 +41,11 @@ def ordered_list(order: Sequence[str | Column], fields: Sequence[Column],
     orderable, so a payload holding one is sorted with ``array_sort`` and a
     comparator that looks at the sort key only.
     """
+    names = [c for c in order if isinstance(c, str)]
+    if all(isinstance(f, str) and f in names for f in fields):
+        # The sort key holds the whole payload, so rows are shuffled without a second copy of it.
+        return F.transform(F.sort_array(F.collect_list(F.struct(*order))),
+                           lambda p: F.struct(*[p[f].alias(f) for f in fields]))
     o = F.struct(*[F.col(c) if isinstance(c, str) else c for c in order])
     packed = F.collect_list(F.struct(o.alias("o"), F.struct(*fields).alias("e")))
     return F.transform(_sorted_by(packed, "o", payload_has_map), lambda p: p["e"])
@@ -161,7 +166,7 @@ def label_marker_sessions(df: DataFrame, keys: Sequence[str], ts: str,
 
 
 def collect_sessions(rows: DataFrame, buckets: DataFrame, session_col: str, ts: str,
-                     order: Sequence[str], fields: Sequence[Column],
+                     order: Sequence[str], fields: Sequence[str | Column],
                      sums: dict[str, Column] | None = None,
                      keep: Column | None = None) -> DataFrame:
     """One row per (key, session): first and last time, row count and ordered list.

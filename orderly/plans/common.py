@@ -23,8 +23,8 @@ BUCKET_MS = DEFAULT_BUCKET_MS
 EVENT_FIELDS = ["msg_id", "value", "event_timestamp", "is_last_msg", "ingest_ts"]
 
 
-def event_struct_fields() -> list[Column]:
-    return [F.col(c) for c in EVENT_FIELDS]
+def event_struct_fields() -> list[str]:
+    return list(EVENT_FIELDS)
 
 
 def valid_rows(df: DataFrame) -> DataFrame:

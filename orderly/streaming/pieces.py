@@ -37,7 +37,7 @@ TOTALS_SCHEMA = f"{KEY} struct<msg_key:string>, total bigint"
 Shape = Callable[[DataFrame], DataFrame]
 
 
-def sorted_pieces(events: DataFrame, order: Sequence[str], fields: Sequence[Column], gap_ms: int,
+def sorted_pieces(events: DataFrame, order: Sequence[str], fields: Sequence[str | Column], gap_ms: int,
                   delay: str) -> DataFrame:
     """One row per key and window of ``gap_ms``, emitted when the watermark has passed it.
 
