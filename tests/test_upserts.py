@@ -110,3 +110,7 @@ def test_a_run_writes_only_the_sessions_that_it_forms(spark, made_up, scratch_di
         merge(spark, made_up, table, day)
     # The late row's session, and none of the others that began on the same day.
     assert spark.read.parquet(f"{table.current()}/sessions").count() == 1
+    tables = [spark.read.parquet(f"{table.current()}/{name}") for name in os.listdir(table.current())]
+    replaced = spark.read.parquet(f"{table.current()}/touched").count()
+    # Each session once as it was and once as it is now, for the table and its change feed alike.
+    assert sum(t.count() for t in tables if "events" in t.columns) == replaced + 1
