@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orderly.llm import near_duplicates
 from orderly.llm.decontamination import benchmark_matches, drop_contaminated, least_edits
 from orderly.llm.language import drop_unidentified, train_language_model, with_language
 from orderly.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -73,6 +74,17 @@ def test_near_duplicate_groups_equal_brute_force(spark, copies):
     assert kept == {k for k in copies if want[k] == k}
 
 
+def test_lists_meet_the_groups_once_however_often_they_are_read(spark, copies, monkeypatch):
+    read = []
+    pairs = near_duplicates._pairs_between_groups
+    monkeypatch.setattr(near_duplicates, "_pairs_between_groups", lambda lists, *a: read.append(lists) or pairs(lists, *a))
+    monkeypatch.setattr(near_duplicates, "FEW_COMPARISONS", -1)  # compare with typical members first
+    df = spark.createDataFrame([(k, t, 0) for k, t in copies.items()], EMPTY)
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicate_groups(df).collect()}
+    assert got == groups(copies)
+    assert "Join" not in read[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_myers_distance_equals_dynamic_programming():
     rng = random.Random(2)
     for _ in range(500):
