@@ -114,3 +114,14 @@ def test_a_run_writes_only_the_sessions_that_it_forms(spark, made_up, scratch_di
     replaced = spark.read.parquet(f"{table.current()}/touched").count()
     # Each session once as it was and once as it is now, for the table and its change feed alike.
     assert sum(t.count() for t in tables if "events" in t.columns) == replaced + 1
+
+
+def test_a_run_reads_only_the_files_of_its_date(spark, made_up, scratch_dir):
+    landed = upserts.landed_by_date(spark, made_up, scratch_dir)
+    days = upserts.landing_dates(spark, landed)
+    assert days == upserts.landing_dates(spark, made_up)
+    for day in days:
+        rows, plain = (upserts._day_rows(spark, base, day, scratch_dir) for base in (landed, made_up))
+        assert spark_rows(rows) == spark_rows(plain)
+        files = {r[0] for r in rows.select(F.input_file_name()).distinct().collect()}
+        assert files and all(f"landing_date={day}" in f for f in files)
