@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 import re
+import weakref
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderly.llm import near_duplicates
+from orderly.llm import language, near_duplicates
 from orderly.llm.decontamination import benchmark_matches, drop_contaminated, least_edits
 from orderly.llm.language import drop_unidentified, train_language_model, with_language
 from orderly.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from orderly.llm.packing import first_fit_decreasing, pack_documents
 from orderly.llm.personal_data import find_personal_data, mask_personal_data, train_secret_model
+from orderly.llm.tokenizing import piece_tokenizer
 from orderly.llm.toxicity import train_toxicity_model, with_toxicity
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -217,6 +221,18 @@ def test_language_of_unseen_and_switching_texts(spoken):
     assert with_language(spoken.limit(0), nothing).count() == 0
 
 
+def test_a_worker_gives_up_its_tokenizer_for_the_next_step(spoken):
+    """A job's steps share Python workers, whose memory what each step keeps would fill."""
+    with open(TOKENIZER, encoding="utf-8") as file:
+        definition = file.read()
+    tokenizer = weakref.ref(piece_tokenizer(definition))
+    assert piece_tokenizer(definition) is tokenizer()  # kept from task to task
+    label = language._labeller(train_language_model(spoken)).func
+    assert label(pa.array(["abcde", None])).field("language").to_pylist() == ["x", "und"]
+    gc.collect()
+    assert tokenizer() is None
+
+
 def test_every_language_that_occurs_is_learned(spark):
     """Made-up languages of five words each; the last has a single text."""
     rng = random.Random(12)
